@@ -123,7 +123,6 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", single_file: bo
         .option("encoding", "ISO-8859-1" if cp850 else encoding)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", '""')
         .csv(path)
     )
     return path
