@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lendflow.functions.text import normalize_product
 from lendflow.plans.borrowers import application_borrower_link
 from lendflow.plans.payments import loan_payment_totals
-from lendflow.sources.parquet import read_raw
+from lendflow.sources.parquet import cut_lineage, read_raw
 from lendflow.sources.tables import APPLICATIONS, BORROWERS, DECISIONS, PAYMENTS
 
 NO_PRODUCT = "(none)"
@@ -63,7 +63,8 @@ def approval_model(decisions: DataFrame, applications: DataFrame) -> DataFrame:
     """
     feats = application_features(applications)
     examples = decisions.select(F.col("solicitud_id").alias("id"), "respuesta").join(feats, "id", "inner")
-    examples = examples.withColumn("label", F.col("respuesta").cast("double"))
+    # Materialised once: the estimators make several passes over the examples.
+    examples = cut_lineage(examples.withColumn("label", F.col("respuesta").cast("double")))
     stages = _product_encoding() + [
         VectorAssembler(inputCols=["product_vec", "taza_filled", "taza_missing", "log_monto"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -91,6 +92,7 @@ def rate_model(applications: DataFrame) -> DataFrame:
             F.log1p(F.greatest(F.col("monto").cast("double"), F.lit(0.0))).alias("log_monto"),
         )
     )
+    examples = cut_lineage(examples)
     stages = _product_encoding() + [
         VectorAssembler(inputCols=["product_vec", "log_monto"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="taza", predictionCol="predicted", regParam=0.0),
@@ -143,7 +145,7 @@ def borrower_segments(
     applications: DataFrame, decisions: DataFrame, payments: DataFrame, borrowers: DataFrame, k: int = 4
 ) -> DataFrame:
     """K-means segments of borrowers on standardised borrowing and repayment figures."""
-    behaviour = borrower_behaviour(applications, decisions, payments, borrowers)
+    behaviour = cut_lineage(borrower_behaviour(applications, decisions, payments, borrowers))
     stages = [
         VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
