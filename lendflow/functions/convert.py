@@ -40,9 +40,13 @@ def parse_int(col) -> Column:
 
 
 def parse_date(col) -> Column:
-    """Text as a date only when it is exactly ``yyyy-MM-dd`` naming a real day."""
+    """Text as a date only when it is exactly ``yyyy-MM-dd`` naming a real day.
+
+    The pattern guard fixes the shape, so the plain cast (much cheaper than a
+    formatter) only has to reject impossible days such as ``2019-02-29``.
+    """
     text = as_column(col)
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
 def parse_float(col) -> Column:

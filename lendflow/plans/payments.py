@@ -4,8 +4,8 @@ The feed redelivers some slips: rows that share a ``folio`` are exact
 copies. Reports that count payments first keep one row per folio with
 ``dropDuplicates``, which Spark plans as a partial aggregate in every task
 followed by a final one after the shuffle, so even a slip delivered millions
-of times costs one row per task. Filters that only read a row's own fields
-run before the deduplication, since copies agree on every field.
+of times costs one row per task. Loan references and dates are parsed after
+the deduplication: once per slip, in the parallel tasks after the shuffle.
 
 The revolving credit line that receives a large share of all payments is
 never gathered into one task: per-loan numbers come from partial aggregates,
@@ -28,26 +28,29 @@ from lendflow.sources.tables import APPLICATIONS, CURATED, PAYMENTS
 
 
 def typed_payments(payments: DataFrame) -> DataFrame:
-    """Raw payments with the parsed loan id, payment date and amount added."""
-    return payments.select(
-        "folio",
-        "fecha",
-        "cantidad",
-        "prestamo",
-        "canal",
-        "recibido",
-        parse_loan_id("prestamo").alias("loan_id"),
-        parse_date("fecha").alias("paid_on"),
-        F.col("cantidad").alias("amount"),
-    )
+    """Payments with the parsed loan id, payment date and amount added, where their sources exist."""
+    derived = {
+        "loan_id": ("prestamo", lambda: parse_loan_id("prestamo")),
+        "paid_on": ("fecha", lambda: parse_date("fecha")),
+        "amount": ("cantidad", lambda: F.col("cantidad")),
+    }
+    added = {name: make() for name, (source, make) in derived.items() if source in payments.columns}
+    return payments.withColumns(added)
+
 
+DEFAULT_FIELDS = ("fecha", "cantidad", "prestamo")
 
-def distinct_payments(payments: DataFrame, keep: Column | None = None) -> DataFrame:
-    """One row per folio of the raw feed, typed, optionally filtered first by ``keep``."""
-    typed = typed_payments(payments)
-    if keep is not None:
-        typed = typed.filter(keep)
-    return typed.dropDuplicates(["folio"])
+
+def distinct_payments(payments: DataFrame, keep: Column | None = None, fields=DEFAULT_FIELDS) -> DataFrame:
+    """One row per folio of the raw feed with the given raw ``fields``, typed, then filtered by ``keep``.
+
+    Rows sharing a folio are exact copies, so the distinct rows of
+    ``(folio, *fields)`` are one row per folio. ``distinct`` plans as a hash
+    aggregate on those columns only, partial in every task before the shuffle.
+    """
+    one = payments.select("folio", *fields).distinct()
+    typed = typed_payments(one)
+    return typed if keep is None else typed.filter(keep)
 
 
 def has_loan() -> Column:
@@ -89,13 +92,17 @@ def cumulative_payments_per_loan(payments: DataFrame) -> DataFrame:
 
 def payment_gaps(payments: DataFrame) -> DataFrame:
     """Days between consecutive payments of the same loan; NULL for its first payment."""
-    dp = distinct_payments(payments, has_loan_and_date()).select("folio", "loan_id", "paid_on")
+    dp = distinct_payments(payments, has_loan_and_date(), fields=("fecha", "prestamo")).select("folio", "loan_id", "paid_on")
     return gap_days(dp, ["loan_id"], "paid_on", "folio", "gap_days").select("folio", "loan_id", "paid_on", "gap_days")
 
 
 def payment_counts_per_loan(payments: DataFrame) -> DataFrame:
     """Distinct payments per readable loan id."""
-    return distinct_payments(payments, has_loan()).groupBy("loan_id").agg(F.count(F.lit(1)).alias("payments"))
+    return (
+        distinct_payments(payments, has_loan(), fields=("prestamo",))
+        .groupBy("loan_id")
+        .agg(F.count(F.lit(1)).alias("payments"))
+    )
 
 
 def heavy_hitter_loans(payments: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -119,7 +126,7 @@ def top_loans_by_payment_count(payments: DataFrame, n: int = 10) -> DataFrame:
 def orphan_payments(payments: DataFrame, applications: DataFrame) -> DataFrame:
     """Distinct payments whose loan reference is unreadable or names no application."""
     ids = applications.select(F.col("id").alias("app_id")).distinct()
-    dp = distinct_payments(payments).select("folio", "prestamo", "loan_id")
+    dp = distinct_payments(payments, fields=("prestamo",)).select("folio", "prestamo", "loan_id")
     joined = dp.join(ids, dp["loan_id"] == ids["app_id"], "left")
     return joined.filter(F.col("app_id").isNull()).select(
         "folio",
@@ -131,7 +138,7 @@ def orphan_payments(payments: DataFrame, applications: DataFrame) -> DataFrame:
 def payments_by_channel_month(payments: DataFrame) -> DataFrame:
     """Distinct payments and amount per channel and month of arrival."""
     return (
-        distinct_payments(payments)
+        distinct_payments(payments, fields=("cantidad", "canal", "recibido"))
         .groupBy("canal", month_text("recibido").alias("month"))
         .agg(F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
     )
@@ -158,7 +165,7 @@ def monthly_payments_by_product(payments: DataFrame, applications: DataFrame) ->
 
 def payment_amount_quantiles(payments: DataFrame) -> DataFrame:
     """Count, median, 90th and 99th percentile of the amounts of distinct payments."""
-    dp = distinct_payments(payments).select("amount")
+    dp = distinct_payments(payments, fields=("cantidad",)).select("amount")
     return grouped_quantiles(dp, [], "amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], count_name="n")
 
 
@@ -213,7 +220,7 @@ def payment_anomaly_scores(payments: DataFrame, applications: DataFrame) -> Data
     exists), so higher means more unusual. Loan and channel statistics are
     aggregates joined back; the channel table is tiny and broadcast.
     """
-    dp = distinct_payments(payments).select("folio", "loan_id", "canal", "amount")
+    dp = distinct_payments(payments, fields=("cantidad", "prestamo", "canal")).select("folio", "loan_id", "canal", "amount")
     loan_stats = (
         dp.filter(has_loan())
         .groupBy("loan_id")
