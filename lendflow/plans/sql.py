@@ -108,6 +108,11 @@ PLAZA_NAMES_EXPR = f"""
     FROM plazas
     GROUP BY 1"""
 
+BANK_NAMES_EXPR = f"""
+    SELECT {strict_int("replace(digitos, '''', '')")} AS code,
+           {fold(f"replace(replace(replace(replace(replace(banco, '''', ''), 'BAJ{chr(0xFFFD)}O', 'BAJÍO'), 'VALU{chr(0xFFFD)}', 'VALUÉ'), '{chr(0xFFFD)}NICA', 'ÚNICA'), 'CONSULTOR{chr(0xFFFD)}A', 'CONSULTORÍA')")} AS BANCO
+    FROM bancos"""
+
 BORROWERS_EXPANDED_EXPR = f"""
     SELECT {long_to_int('b.id')} AS ID_SOLICITANTE,
            {untitle(fold("replace(b.nombre, chr(10), '')"))} AS NOMBRE_SOLICITANTE,
@@ -118,9 +123,5 @@ BORROWERS_EXPANDED_EXPR = f"""
            {long_to_int('b.banco')} AS ID_BANCO,
            k.BANCO AS NOMBRE_BANCO, b.clabe AS CLABE
     FROM destinatarios b
-    LEFT JOIN (
-        SELECT {strict_int("replace(digitos, '''', '')")} AS code,
-               {fold(f"replace(replace(replace(replace(replace(banco, '''', ''), 'BAJ{chr(0xFFFD)}O', 'BAJÍO'), 'VALU{chr(0xFFFD)}', 'VALUÉ'), '{chr(0xFFFD)}NICA', 'ÚNICA'), 'CONSULTOR{chr(0xFFFD)}A', 'CONSULTORÍA')")} AS BANCO
-        FROM bancos
-    ) k ON {long_to_int('b.banco')} = k.code
+    LEFT JOIN ({BANK_NAMES_EXPR}) k ON {long_to_int('b.banco')} = k.code
     LEFT JOIN ({PLAZA_NAMES_EXPR}) p ON {long_to_int('b.plaza')} = p.ID_PLAZA"""
