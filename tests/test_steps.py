@@ -47,3 +47,20 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
     root = f"{data_dir}/{folder}"
     run, query = CASES[name]
     assert_same_rows(run(spark, root), root, query)
+
+
+def test_number_rows_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from lendflow.operators.windows import number_rows
+
+    # One key with most rows, a NULL key and a small key.
+    rows = [(1, i) for i in range(500)] + [(None, 3), (None, 1), (2, 7)]
+    df = spark.createDataFrame(rows, "k int, v int").repartition(4)
+    got = number_rows(df, ["k"], [F.col("v").desc()], "n").collect()
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r["k"], []).append((r["v"], r["n"]))
+    assert sorted(by_key[1], key=lambda t: -t[0]) == [(499 - i, i + 1) for i in range(500)]
+    assert sorted(by_key[None]) == [(1, 2), (3, 1)]
+    assert by_key[2] == [(7, 1)]
