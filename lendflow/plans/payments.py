@@ -124,15 +124,20 @@ def top_loans_by_payment_count(payments: DataFrame, n: int = 10) -> DataFrame:
 
 
 def orphan_payments(payments: DataFrame, applications: DataFrame) -> DataFrame:
-    """Distinct payments whose loan reference is unreadable or names no application."""
-    ids = applications.select(F.col("id").alias("app_id")).distinct()
+    """Distinct payments whose loan reference is unreadable or names no application.
+
+    The loan ids without an application are found on the per-loan level
+    (one row per loan id, from partial aggregates); payments then meet only
+    that set, broadcast when a bounded count proves it small, so the hot loan
+    is never shuffled against the application ids.
+    """
     dp = distinct_payments(payments, fields=("prestamo",)).select("folio", "prestamo", "loan_id")
-    joined = dp.join(ids, dp["loan_id"] == ids["app_id"], "left")
-    return joined.filter(F.col("app_id").isNull()).select(
-        "folio",
-        "prestamo",
-        F.when(F.col("loan_id").isNull(), F.lit("unreadable")).otherwise(F.lit("unknown")).alias("reason"),
-    )
+    loans = dp.filter(has_loan()).select("loan_id").distinct()
+    ids = applications.select(F.col("id").alias("app_id")).distinct()
+    unknown = loans.join(ids, loans["loan_id"] == ids["app_id"], "left_anti")
+    unreadable = dp.filter(F.col("loan_id").isNull()).withColumn("reason", F.lit("unreadable"))
+    unmatched = dp.join(broadcast_if_small(unknown), "loan_id", "left_semi").withColumn("reason", F.lit("unknown"))
+    return unreadable.unionByName(unmatched).select("folio", "prestamo", "reason")
 
 
 def payments_by_channel_month(payments: DataFrame) -> DataFrame:
