@@ -7,11 +7,16 @@ Spark's overwrite removes anything the stopped run left half-written.
 
 The functions return one row per written table with its row count, counted
 from the written Parquet.
+
+Tables of one step do not depend on each other, so their jobs are submitted
+together from a small thread pool; Spark runs them side by side, which keeps
+the cluster busy while a small table (the bank list, the plazas) finishes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +60,17 @@ def row_counts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def run_together(tasks: Iterable[Callable[[], object]], max_parallel: int = 8) -> list:
+    """Run independent Spark actions concurrently and return their results in order.
+
+    The first failure is raised once every task has finished.
+    """
+    tasks = list(tasks)
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tasks)))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def stage_path(lake_root: str, table: str) -> str:
     """Stage-layer path of a raw table: the same ``<table>.parquet`` layout as a raw folder."""
     return layer_path(lake_root, STAGE, f"{table}.parquet")
@@ -66,19 +82,22 @@ def stage_sources(spark: SparkSession, source_files: Mapping[str, str], lake_roo
     The plaza file is decoded from code page 850; the borrower file keeps the
     line breaks inside its quoted addresses. Returns ``(table, rows)``.
     """
-    written = {}
-    for table, path in source_files.items():
-        df = read_csv(
-            spark,
-            path,
-            schema=RAW_SCHEMAS[table],
-            multiline=table in MULTILINE_SOURCES,
-            encoding=CSV_ENCODINGS.get(table, "UTF-8"),
-        )
-        out = stage_path(lake_root, table)
-        df.write.mode("overwrite").parquet(out)
-        written[table] = out
-    return row_counts(spark, written)
+
+    def stage_one(table: str, path: str) -> Callable[[], None]:
+        def run() -> None:
+            df = read_csv(
+                spark,
+                path,
+                schema=RAW_SCHEMAS[table],
+                multiline=table in MULTILINE_SOURCES,
+                encoding=CSV_ENCODINGS.get(table, "UTF-8"),
+            )
+            df.write.mode("overwrite").parquet(stage_path(lake_root, table))
+
+        return run
+
+    run_together(stage_one(table, path) for table, path in source_files.items())
+    return row_counts(spark, {table: stage_path(lake_root, table) for table in source_files})
 
 
 def curate_all_tables(spark: SparkSession, stage_root: str, lake_root: str) -> DataFrame:
@@ -86,11 +105,13 @@ def curate_all_tables(spark: SparkSession, stage_root: str, lake_root: str) -> D
 
     Returns ``(table, rows)`` with the curated names.
     """
-    written = {}
-    for table in RAW_TABLES:
-        curate.curate(spark, stage_root, table, lake_root)
-        written[CURATED_NAMES[table]] = layer_path(lake_root, CURATED, CURATED_NAMES[table])
-    return row_counts(spark, written)
+    return row_counts(spark, curate_tables(spark, stage_root, lake_root))
+
+
+def curate_tables(spark: SparkSession, stage_root: str, lake_root: str) -> dict[str, str]:
+    """Clean and publish the six raw tables concurrently; returns the curated paths."""
+    run_together(lambda table=table: curate.curate(spark, stage_root, table, lake_root) for table in RAW_TABLES)
+    return {CURATED_NAMES[t]: layer_path(lake_root, CURATED, CURATED_NAMES[t]) for t in RAW_TABLES}
 
 
 def derive_tables(spark: SparkSession, lake_root: str) -> dict[str, str]:
@@ -105,8 +126,7 @@ def derive_tables(spark: SparkSession, lake_root: str) -> dict[str, str]:
         PAYMENTS_TYPED: enrich.payments_typed(cur(PAYMENTS)),
         PRODUCT_RATES: enrich.product_rate_range(cur(APPLICATIONS)),
     }
-    for name, df in derived.items():
-        publish(df, lake_root, name)
+    run_together(lambda name=name, df=df: publish(df, lake_root, name) for name, df in derived.items())
     return {name: layer_path(lake_root, CURATED, name) for name in derived}
 
 
@@ -117,10 +137,7 @@ def full_refresh(spark: SparkSession, source_files: Mapping[str, str], lake_root
     """
     stage_sources(spark, source_files, lake_root)
     stage_root = layer_path(lake_root, STAGE, "").rstrip("/")
-    written = {}
-    for table in RAW_TABLES:
-        curate.curate(spark, stage_root, table, lake_root)
-        written[CURATED_NAMES[table]] = layer_path(lake_root, CURATED, CURATED_NAMES[table])
+    written = curate_tables(spark, stage_root, lake_root)
     written.update(derive_tables(spark, lake_root))
     return row_counts(spark, written)
 
