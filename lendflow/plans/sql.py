@@ -108,9 +108,17 @@ PLAZA_NAMES_EXPR = f"""
     FROM plazas
     GROUP BY 1"""
 
+REPAIRED_BANK = (
+    f"replace(replace(replace(replace(replace(banco, '''', ''), 'BAJ{chr(0xFFFD)}O', 'BAJÍO'), "
+    f"'VALU{chr(0xFFFD)}', 'VALUÉ'), '{chr(0xFFFD)}NICA', 'ÚNICA'), 'CONSULTOR{chr(0xFFFD)}A', 'CONSULTORÍA')"
+)
+
+REPAIRED_BANKS_EXPR = f"""
+    SELECT {strict_int("replace(digitos, '''', '')")} AS code, {REPAIRED_BANK} AS banco
+    FROM bancos"""
+
 BANK_NAMES_EXPR = f"""
-    SELECT {strict_int("replace(digitos, '''', '')")} AS code,
-           {fold(f"replace(replace(replace(replace(replace(banco, '''', ''), 'BAJ{chr(0xFFFD)}O', 'BAJÍO'), 'VALU{chr(0xFFFD)}', 'VALUÉ'), '{chr(0xFFFD)}NICA', 'ÚNICA'), 'CONSULTOR{chr(0xFFFD)}A', 'CONSULTORÍA')")} AS BANCO
+    SELECT {strict_int("replace(digitos, '''', '')")} AS code, {fold(REPAIRED_BANK)} AS BANCO
     FROM bancos"""
 
 BORROWERS_EXPANDED_EXPR = f"""

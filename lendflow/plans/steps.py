@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.functions.columns import map_columns, uppercase_columns
-from lendflow.functions.convert import coerce, parse_date, to_int
+from lendflow.functions.convert import coerce, parse_date, parse_int, to_int
 from lendflow.functions.text import (
     BRACKETS,
+    SINGLE_QUOTE,
     TITLES,
     drop_last_segment,
     fold_accents,
     last_segment,
+    repair_words,
     strip_chars,
     strip_honorific,
 )
@@ -159,6 +161,20 @@ def top_payments(spark: SparkSession, root: str) -> DataFrame:
 # Text, arrays and conversions.
 
 
+def repaired_bank_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each borrower's bank name as listed, quotes deleted and damaged words repaired (accents kept)."""
+    banks = (
+        _raw(spark, root, BANKS)
+        .select(
+            parse_int(strip_chars("digitos", SINGLE_QUOTE)).alias("code"),
+            repair_words(strip_chars("banco", SINGLE_QUOTE)).alias("banco"),
+        )
+        .filter(F.col("code").isNotNull())
+    )
+    people = _raw(spark, root, BORROWERS).select("id", to_int("banco").alias("code"))
+    return lookup_join(people, banks, "code").select("id", "code", "banco")
+
+
 def strip_brackets(spark: SparkSession, root: str) -> DataFrame:
     return _raw(spark, root, PAYMENTS).select("folio", strip_chars("prestamo", BRACKETS).alias("prestamo"))
 
@@ -276,7 +292,12 @@ KEEP_FIRST_PER_KEY_SQL = f"""
 SELECT id, fecha, fecha_lim, monto, taza FROM ({_VERSIONS})
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_VERSION_ORDER}) = 1"""
 TOP_PAYMENTS_SQL = "SELECT folio, cantidad, prestamo FROM pagos ORDER BY cantidad DESC NULLS LAST, folio LIMIT 10"
-STRIP_BRACKETS_SQL = "SELECT folio, replace(replace(prestamo, '[', ''), ']', '') AS prestamo FROM pagos"
+REPAIRED_BANK_NAMES_SQL = f"""
+SELECT d.id, {sql.long_to_int('d.banco')} AS code, b.banco
+FROM destinatarios d
+LEFT JOIN (SELECT * FROM ({sql.REPAIRED_BANKS_EXPR}) WHERE code IS NOT NULL) b
+  ON {sql.long_to_int('d.banco')} = b.code"""
+STRIP_BRACKETS_SQL ="SELECT folio, replace(replace(prestamo, '[', ''), ']', '') AS prestamo FROM pagos"
 FOLD_APPLICANT_ACCENTS_SQL = f"SELECT id, {sql.fold('solicitante')} AS solicitante FROM solicitudes"
 TRIM_PRODUCTS_SQL = "SELECT id, trim(producto, ' ') AS producto FROM solicitudes"
 UNTITLED_NAMES_SQL = f"SELECT id, {sql.untitle('nombre')} AS nombre FROM destinatarios"

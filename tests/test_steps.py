@@ -25,6 +25,7 @@ CASES = {
     "keep_first_per_key": (steps.keep_first_per_key, steps.KEEP_FIRST_PER_KEY_SQL),
     "limit_rows": (steps.top_payments, steps.TOP_PAYMENTS_SQL),
     "strip_chars": (steps.strip_brackets, steps.STRIP_BRACKETS_SQL),
+    "repair_words": (steps.repaired_bank_names, steps.REPAIRED_BANK_NAMES_SQL),
     "fold_accents": (steps.fold_applicant_accents, steps.FOLD_APPLICANT_ACCENTS_SQL),
     "trim_spaces": (steps.trim_products, steps.TRIM_PRODUCTS_SQL),
     "strip_honorific": (steps.untitled_names, steps.UNTITLED_NAMES_SQL),
