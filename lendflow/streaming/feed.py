@@ -25,7 +25,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lendflow.operators.merge import BATCH, latest_versions, read_batches
 from lendflow.sources.tables import RAW_SCHEMAS
@@ -85,6 +85,14 @@ def run_to_completion(writer: DataStreamWriter, checkpoint_dir: str, path: str |
         raise query.exception()
 
 
+def start_continuous(
+    writer: DataStreamWriter, checkpoint_dir: str, path: str | None = None, interval: str = "1 minute"
+) -> StreamingQuery:
+    """Start a writer as a long-running query that picks up new files every ``interval``."""
+    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(processingTime=interval)
+    return writer.start(path) if path else writer.start()
+
+
 def append_files(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> DataFrame:
     """Append the stream's rows to a Parquet file sink and return everything it holds."""
     run_to_completion(stream.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir)
