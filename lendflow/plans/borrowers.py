@@ -17,8 +17,9 @@ from lendflow.operators.joins import broadcast_if_small
 from lendflow.plans import sql
 from lendflow.plans.curate import clean_borrowers
 from lendflow.plans.enrich import borrowers_expanded_from, curated
+from lendflow.plans.loans import loan_balances
 from lendflow.sources.parquet import read_raw
-from lendflow.sources.tables import APPLICATIONS, BANKS, BORROWERS
+from lendflow.sources.tables import APPLICATIONS, BANKS, BORROWERS, DECISIONS, PAYMENTS
 
 # HyperLogLog++ relative standard deviation for the approximate counts: a
 # 5% tolerance is five standard deviations away.
@@ -199,3 +200,56 @@ links AS (SELECT DISTINCT a.id AS solicitud_id, b.id AS borrower_id FROM a JOIN
 SELECT e.ESTADO, count(DISTINCT l.solicitud_id) AS applications
 FROM links l JOIN (SELECT DISTINCT ID_SOLICITANTE, ESTADO FROM expanded) e ON l.borrower_id = e.ID_SOLICITANTE
 GROUP BY e.ESTADO"""
+
+
+# Exposure.
+
+
+def borrower_exposure(applications: DataFrame, decisions: DataFrame, payments: DataFrame, borrowers: DataFrame) -> DataFrame:
+    """Granted loans, approved money, money paid and outstanding balance per registered borrower.
+
+    Loans reach borrowers through the name link; a loan whose applicant name
+    matches several borrowers counts for each of them. Balances are one row
+    per loan before the join, so the hot loan is one row like any other.
+    """
+    links = application_borrower_link(applications, borrowers)
+    balances = loan_balances(decisions, payments)
+    joined = links.join(balances, links["solicitud_id"] == balances["loan_id"])
+    return joined.groupBy("borrower_id").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("approved").alias("approved"),
+        F.sum("paid").alias("paid"),
+        F.sum("balance").alias("balance"),
+    )
+
+
+def run_borrower_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return borrower_exposure(
+        read_raw(spark, root, APPLICATIONS),
+        read_raw(spark, root, DECISIONS),
+        read_raw(spark, root, PAYMENTS),
+        read_raw(spark, root, BORROWERS),
+    )
+
+
+BORROWER_EXPOSURE_SQL = f"""
+WITH {sql.DISTINCT_PAYMENTS_CTE.strip()},
+granted AS (
+    SELECT solicitud_id AS loan_id,
+           max(CASE WHEN respuesta AND monto_aprobado IS NOT NULL THEN monto_aprobado END) AS approved
+    FROM solicitudes_procesadas GROUP BY solicitud_id HAVING approved IS NOT NULL
+),
+paid AS (
+    SELECT loan_id, coalesce(sum(cantidad), 0.0) AS paid FROM distinct_payments
+    WHERE loan_id IS NOT NULL GROUP BY loan_id
+),
+balances AS (
+    SELECT g.loan_id, g.approved, coalesce(p.paid, 0.0) AS paid, g.approved - coalesce(p.paid, 0.0) AS balance
+    FROM granted g LEFT JOIN paid p ON g.loan_id = p.loan_id
+),
+a AS (SELECT id, {sql.person_key('solicitante')} AS k FROM solicitudes),
+b AS (SELECT id, {sql.person_key('nombre')} AS k FROM destinatarios),
+links AS (SELECT DISTINCT a.id AS solicitud_id, b.id AS borrower_id FROM a JOIN b ON a.k = b.k WHERE a.k IS NOT NULL)
+SELECT l.borrower_id, count(*) AS loans, sum(x.approved) AS approved, sum(x.paid) AS paid, sum(x.balance) AS balance
+FROM links l JOIN balances x ON l.solicitud_id = x.loan_id
+GROUP BY l.borrower_id"""

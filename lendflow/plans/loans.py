@@ -484,3 +484,48 @@ SELECT id,
 FROM solicitudes
 WHERE {sql.strict_date('fecha')} IS NULL OR producto IS NULL OR trim(producto, ' ') = ''
    OR taza IS NULL OR NOT (taza > 0)"""
+
+
+# Portfolio quality.
+
+
+def product_delinquency_rate(
+    decisions: DataFrame, payments: DataFrame, applications: DataFrame, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Per normalised product: granted loans, loans overdue as of ``as_of`` and their share.
+
+    A loan is overdue when it still owes money after its approved limit date
+    (as in :func:`overdue_loans`); the overdue balance is summed. Loans without
+    an application row form the NULL product.
+    """
+    day = F.lit(as_of)
+    balances = loan_balances(decisions, payments)
+    products = application_products(applications)
+    joined = balances.join(products, balances["loan_id"] == products["app_id"], "left")
+    overdue = (F.col("balance") > 0) & (F.col("limit_date") < day)
+    return (
+        joined.groupBy("product")
+        .agg(
+            F.count(F.lit(1)).alias("granted"),
+            F.count_if(overdue).alias("overdue"),
+            F.coalesce(F.sum(F.when(overdue, F.col("balance"))), F.lit(0.0)).alias("overdue_balance"),
+        )
+        .withColumn("overdue_share", F.col("overdue") / F.col("granted"))
+    )
+
+
+def run_product_delinquency_rate(spark: SparkSession, root: str) -> DataFrame:
+    return product_delinquency_rate(
+        read_raw(spark, root, DECISIONS), read_raw(spark, root, PAYMENTS), read_raw(spark, root, APPLICATIONS)
+    )
+
+
+PRODUCT_DELINQUENCY_RATE_SQL = f"""
+WITH {sql.DISTINCT_PAYMENTS_CTE.strip()}, {_GRANTED.strip()}, {_PRODUCTS}
+SELECT p.product, count(*) AS granted,
+       count(*) FILTER (WHERE b.balance > 0 AND b.limit_date < DATE '2021-12-31') AS overdue,
+       coalesce(sum(b.balance) FILTER (WHERE b.balance > 0 AND b.limit_date < DATE '2021-12-31'), 0.0)
+           AS overdue_balance,
+       count(*) FILTER (WHERE b.balance > 0 AND b.limit_date < DATE '2021-12-31') / count(*) AS overdue_share
+FROM balances b LEFT JOIN products p ON b.loan_id = p.id
+GROUP BY p.product"""

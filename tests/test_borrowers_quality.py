@@ -15,6 +15,7 @@ CASES = {
     "email_domain_counts": (borrowers.run_email_domain_counts, borrowers.EMAIL_DOMAIN_COUNTS_SQL),
     "application_borrower_link": (borrowers.run_application_borrower_link, borrowers.APPLICATION_BORROWER_LINK_SQL),
     "loans_per_state": (borrowers.run_loans_per_state, borrowers.LOANS_PER_STATE_SQL),
+    "borrower_exposure": (borrowers.run_borrower_exposure, borrowers.BORROWER_EXPOSURE_SQL),
     "column_profile": (quality.run_column_profile, quality.COLUMN_PROFILE_SQL),
     "duplicate_rows_report": (quality.run_duplicate_rows_report, quality.DUPLICATE_ROWS_REPORT_SQL),
     "repeated_key_report": (quality.run_repeated_key_report, quality.REPEATED_KEY_REPORT_SQL),

@@ -24,6 +24,7 @@ CASES = {
     "undecided_applications": (loans.run_undecided_applications, loans.UNDECIDED_APPLICATIONS_SQL),
     "orphan_decisions": (loans.run_orphan_decisions, loans.ORPHAN_DECISIONS_SQL),
     "validate_applications": (loans.run_validate_applications, loans.VALIDATE_APPLICATIONS_SQL),
+    "product_delinquency_rate": (loans.run_product_delinquency_rate, loans.PRODUCT_DELINQUENCY_RATE_SQL),
 }
 
 
