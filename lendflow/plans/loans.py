@@ -25,7 +25,7 @@ from lendflow.operators.joins import broadcast_if_small
 from lendflow.operators.sampling import keep_with_probability
 from lendflow.plans import sql
 from lendflow.plans.enrich import applications_expanded_from
-from lendflow.plans.payments import application_products, loan_payment_totals
+from lendflow.plans.payments import application_products, loan_payment_totals, smallest_text
 from lendflow.sources.parquet import new_workspace, read_raw, read_table, write_table
 from lendflow.sources.tables import APPLICATIONS, CURATED, DECISIONS, PAYMENTS
 
@@ -239,7 +239,7 @@ def stratified_application_sample(applications: DataFrame, fraction: float = 0.0
     and for every row of an id; rows are filtered before anything is shuffled.
     """
     kept = applications.filter(keep_with_probability(F.col("id"), fraction, seed))
-    return kept.groupBy("id").agg(F.min(normalize_product("producto")).alias("product"))
+    return kept.groupBy("id").agg(smallest_text(normalize_product("producto")).alias("product"))
 
 
 def undecided_applications(applications: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -61,10 +61,21 @@ def has_loan_and_date() -> Column:
     return F.col("loan_id").isNotNull() & F.col("paid_on").isNotNull()
 
 
+def smallest_text(col: Column) -> Column:
+    """Aggregate: the smallest non-NULL text of a group, in binary order.
+
+    For columns with a handful of distinct values per group (products), the
+    set of distinct values stays tiny however many rows the group has, and
+    collecting it keeps the aggregate hash-based; a plain ``min`` on text
+    makes Spark sort the whole input instead.
+    """
+    return F.array_min(F.collect_set(col))
+
+
 def application_products(applications: DataFrame) -> DataFrame:
     """Product of each application id: the smallest normalised product over its rows."""
     return applications.groupBy(F.col("id").alias("app_id")).agg(
-        F.min(normalize_product("producto")).alias("product")
+        smallest_text(normalize_product("producto")).alias("product")
     )
 
 
