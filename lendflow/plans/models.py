@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lendflow.functions.text import normalize_product
 from lendflow.plans.borrowers import application_borrower_link
-from lendflow.plans.payments import loan_payment_totals
+from lendflow.plans.payments import loan_payment_totals, smallest_text
 from lendflow.sources.parquet import cut_lineage, read_raw
 from lendflow.sources.tables import APPLICATIONS, BORROWERS, DECISIONS, PAYMENTS
 
@@ -37,7 +37,7 @@ def application_features(applications: DataFrame) -> DataFrame:
     return applications.groupBy("id").agg(
         F.max("monto").alias("monto"),
         F.max("taza").alias("taza"),
-        F.coalesce(F.min(normalize_product("producto")), F.lit(NO_PRODUCT)).alias("product"),
+        F.coalesce(smallest_text(normalize_product("producto")), F.lit(NO_PRODUCT)).alias("product"),
     ).select(
         "id",
         "product",
