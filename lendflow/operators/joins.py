@@ -42,3 +42,40 @@ def lookup_join(
     keys never match, and a key listed twice in the lookup doubles its rows.
     """
     return fact.join(broadcast_if_small(lookup, max_broadcast_rows), on, how)
+
+
+def hot_keys(counts: DataFrame, key: str, n: str = "n", min_share: float = 0.01) -> DataFrame:
+    """Keys of ``counts`` (one row per key) holding at least ``min_share`` of all rows.
+
+    At most ``1 / min_share`` keys can pass, so the result is small by
+    construction. The total is a scalar subquery over the same counts.
+    """
+    total = counts.select(F.sum(n)).scalar()
+    return counts.filter(F.col(n) >= F.lit(min_share) * total).select(key)
+
+
+def join_splitting_hot_keys(
+    fact: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str = "left",
+    min_share: float = 0.01,
+    other_has_unique_keys: bool = False,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Equi-join on ``key`` where a few keys may hold a large share of ``fact``.
+
+    Keys with at least ``min_share`` of the fact rows are joined by
+    broadcasting their rows of ``other``, so their fact rows never move; all
+    other keys go through a shuffle join. When ``other`` has one row per key,
+    its hot rows number at most ``1 / min_share`` and are broadcast as they
+    are; otherwise a bounded count checks them first. Same result as
+    ``fact.join(other, key, how)`` for inner and left joins.
+    """
+    counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    hot = F.broadcast(hot_keys(counts, key, "__n", min_share))
+    hot_fact = fact.join(hot, key, "left_semi")
+    cold_fact = fact.join(hot, key, "left_anti")
+    hot_other = other.join(hot, key, "left_semi")
+    hot_other = F.broadcast(hot_other) if other_has_unique_keys else broadcast_if_small(hot_other, max_broadcast_rows)
+    return hot_fact.join(hot_other, key, how).unionByName(cold_fact.join(other, key, how))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lendflow.functions.convert import month_text, parse_date, parse_loan_id
 from lendflow.functions.text import normalize_product
 from lendflow.operators.aggregates import grouped_quantiles
-from lendflow.operators.joins import broadcast_if_small
+from lendflow.operators.joins import broadcast_if_small, join_splitting_hot_keys
 from lendflow.operators.sequences import gap_days, running_total
 from lendflow.plans import sql
 from lendflow.sources.parquet import new_workspace, read_raw, read_table, write_table
@@ -234,7 +234,9 @@ def payment_anomaly_scores(payments: DataFrame, applications: DataFrame) -> Data
     ``share_of_request`` relates the amount to the largest amount requested
     for the loan. ``score`` is the larger absolute z-score (NULL when neither
     exists), so higher means more unusual. Loan and channel statistics are
-    aggregates joined back; the channel table is tiny and broadcast.
+    aggregates joined back; the channel table is tiny and broadcast, and loans
+    holding a large share of the payments are joined by broadcast so their
+    payments never move.
     """
     dp = distinct_payments(payments, fields=("cantidad", "prestamo", "canal")).select("folio", "loan_id", "canal", "amount")
     loan_stats = (
@@ -243,11 +245,10 @@ def payment_anomaly_scores(payments: DataFrame, applications: DataFrame) -> Data
         .agg(F.avg("amount").alias("loan_mean"), F.stddev_samp("amount").alias("loan_sd"))
     )
     channel_stats = dp.groupBy("canal").agg(F.avg("amount").alias("channel_mean"), F.stddev_samp("amount").alias("channel_sd"))
-    requested = applications.groupBy(F.col("id").alias("app_id")).agg(F.max("monto").alias("requested"))
-    scored = (
-        dp.join(loan_stats, "loan_id", "left")
-        .join(broadcast_if_small(channel_stats, 10_000), "canal", "left")
-        .join(requested, F.col("loan_id") == F.col("app_id"), "left")
+    requested = applications.groupBy(F.col("id").cast("int").alias("loan_id")).agg(F.max("monto").alias("requested"))
+    per_loan = loan_stats.join(requested, "loan_id", "left")
+    scored = join_splitting_hot_keys(dp, per_loan, "loan_id", other_has_unique_keys=True).join(
+        broadcast_if_small(channel_stats, 10_000), "canal", "left"
     )
 
     def z(mean: str, sd: str) -> Column:

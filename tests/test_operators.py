@@ -73,3 +73,19 @@ def test_components_match_union_find(spark, rows):
             else:
                 first[key] = row[0]
     assert got == {i: find(i) for i in parent}
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from lendflow.operators.joins import join_splitting_hot_keys
+
+    # Key 17 holds most fact rows; key 5 has two rows in the other table; NULL keys never match.
+    fact = spark.createDataFrame([(i, 17) for i in range(300)] + [(1000 + i, i % 7) for i in range(40)] + [(2000, None)], "f long, k int")
+    other = spark.createDataFrame([(17, "hot"), (5, "a"), (5, "b"), (3, "c"), (None, "null")], "k int, v string")
+    for how in ("left", "inner"):
+        want = sorted(map(repr, fact.join(other, "k", how).collect()))
+        got = sorted(map(repr, join_splitting_hot_keys(fact, other, "k", how).collect()))
+        assert got == want, how
+    unique = other.dropDuplicates(["k"])
+    want = sorted(map(repr, fact.join(unique, "k", "left").collect()))
+    got = sorted(map(repr, join_splitting_hot_keys(fact, unique, "k", "left", other_has_unique_keys=True).collect()))
+    assert got == want
