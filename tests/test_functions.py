@@ -128,3 +128,25 @@ def test_keep_first_ignores_partitioning(spark, rows, parts):
     b = sorted(tuple(r) for r in keep_first(df.repartition(parts), ["k"], order).collect())
     assert a == b
     assert len({k for k, _ in a}) == len(a)
+
+
+def test_lookup_join_keeps_unmatched_and_multiplies_duplicates(spark):
+    from lendflow.operators.joins import lookup_join
+
+    fact = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, f string")
+    lookup = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "k int, name string")
+    got = sorted(map(repr, lookup_join(fact, lookup, "k").select("f", "name").collect()))
+    assert got == sorted(map(repr, [("a", "x"), ("a", "y"), ("b", None), ("c", None)]))
+    rows = lookup_join(fact, lookup, "k").select("f", "name").collect()
+    assert sorted((r.f, r.name or "") for r in rows) == [("a", "x"), ("a", "y"), ("b", ""), ("c", "")]
+
+
+def test_rate_is_narrowed_before_the_mean(spark):
+    from lendflow.plans.enrich import product_rate_range
+
+    apps = spark.createDataFrame([("basico", 4.1), ("basico", None), (None, 5.0), ("vacio", None)], "PRODUCTO string, TAZA double")
+    got = {r.PRODUCTO: (r.MINIMO, r.MAXIMO, r.PROMEDIO) for r in product_rate_range(apps).collect()}
+    assert got["basico"][2] == 4.099999904632568
+    assert abs(got["basico"][0] - 4.1) < 1e-6
+    assert got[None][2] == 5.0
+    assert got["vacio"] == (None, None, None)
