@@ -135,8 +135,6 @@ def test_lookup_join_keeps_unmatched_and_multiplies_duplicates(spark):
 
     fact = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, f string")
     lookup = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "k int, name string")
-    got = sorted(map(repr, lookup_join(fact, lookup, "k").select("f", "name").collect()))
-    assert got == sorted(map(repr, [("a", "x"), ("a", "y"), ("b", None), ("c", None)]))
     rows = lookup_join(fact, lookup, "k").select("f", "name").collect()
     assert sorted((r.f, r.name or "") for r in rows) == [("a", "x"), ("a", "y"), ("b", ""), ("c", "")]
 
