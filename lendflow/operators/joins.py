@@ -61,15 +61,17 @@ def join_splitting_hot_keys(
     how: str = "left",
     min_share: float = 0.01,
     other_has_unique_keys: bool = False,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    salts: int = 16,
 ) -> DataFrame:
     """Equi-join on ``key`` where a few keys may hold a large share of ``fact``.
 
-    Keys with at least ``min_share`` of the fact rows are joined by
-    broadcasting their rows of ``other``, so their fact rows never move; all
-    other keys go through a shuffle join. When ``other`` has one row per key,
-    its hot rows number at most ``1 / min_share`` and are broadcast as they
-    are; otherwise a bounded count checks them first. Same result as
+    Keys with at least ``min_share`` of the fact rows (at most ``1 / min_share``
+    keys) are split off. When ``other`` has one row per key, their rows of
+    ``other`` are at most ``1 / min_share`` and are broadcast, so the hot fact
+    rows never move. Otherwise the hot fact rows are spread over ``salts``
+    buckets by a hash of the row, and the hot rows of ``other`` are copied to
+    every bucket, so no single task receives a whole hot key. All other keys
+    go through a plain shuffle join. Same result as
     ``fact.join(other, key, how)`` for inner and left joins.
     """
     counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
@@ -77,5 +79,11 @@ def join_splitting_hot_keys(
     hot_fact = fact.join(hot, key, "left_semi")
     cold_fact = fact.join(hot, key, "left_anti")
     hot_other = other.join(hot, key, "left_semi")
-    hot_other = F.broadcast(hot_other) if other_has_unique_keys else broadcast_if_small(hot_other, max_broadcast_rows)
-    return hot_fact.join(hot_other, key, how).unionByName(cold_fact.join(other, key, how))
+    if other_has_unique_keys:
+        hot_joined = hot_fact.join(F.broadcast(hot_other), key, how)
+    else:
+        salt = "__salt"
+        spread = hot_fact.withColumn(salt, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), F.lit(salts)))
+        copied = hot_other.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+        hot_joined = spread.join(copied, [key, salt], how).drop(salt)
+    return hot_joined.unionByName(cold_fact.join(other, key, how))

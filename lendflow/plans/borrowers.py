@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lendflow.functions.convert import parse_int
 from lendflow.functions.text import SINGLE_QUOTE, email_domain, last_segment, person_key, strip_chars
 from lendflow.operators.components import connected_components, star_links
-from lendflow.operators.joins import broadcast_if_small
+from lendflow.operators.joins import broadcast_if_small, join_splitting_hot_keys
 from lendflow.plans import sql
 from lendflow.plans.curate import clean_borrowers
 from lendflow.plans.enrich import borrowers_expanded_from, curated
@@ -89,11 +89,13 @@ def application_borrower_link(applications: DataFrame, borrowers: DataFrame) ->
     """Distinct (application, borrower) pairs whose name keys are equal.
 
     Names are compared after accent folding, removing one title, trimming and
-    lower-casing; empty names never link.
+    lower-casing; empty names never link. A name carried by a large share of
+    the applications (a prolific applicant) is spread over several tasks.
     """
     apps = name_keys(applications, "id", "solicitante", "solicitud_id")
     people = name_keys(borrowers, "id", "nombre", "borrower_id")
-    return apps.join(people, "__key").select("solicitud_id", "borrower_id").distinct()
+    linked = join_splitting_hot_keys(apps, people, "__key", "inner")
+    return linked.select("solicitud_id", "borrower_id").distinct()
 
 
 def loans_per_state(applications: DataFrame, borrowers: DataFrame) -> DataFrame:

@@ -83,8 +83,9 @@ def test_hot_key_join_equals_plain_join(spark):
     other = spark.createDataFrame([(17, "hot"), (5, "a"), (5, "b"), (3, "c"), (None, "null")], "k int, v string")
     for how in ("left", "inner"):
         want = sorted(map(repr, fact.join(other, "k", how).collect()))
-        got = sorted(map(repr, join_splitting_hot_keys(fact, other, "k", how).collect()))
-        assert got == want, how
+        for salts in (1, 4, 16):
+            got = sorted(map(repr, join_splitting_hot_keys(fact, other, "k", how, salts=salts).collect()))
+            assert got == want, (how, salts)
     unique = other.dropDuplicates(["k"])
     want = sorted(map(repr, fact.join(unique, "k", "left").collect()))
     got = sorted(map(repr, join_splitting_hot_keys(fact, unique, "k", "left", other_has_unique_keys=True).collect()))
