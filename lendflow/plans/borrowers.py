@@ -101,8 +101,10 @@ def application_borrower_link(applications: DataFrame, borrowers: DataFrame) ->
 def loans_per_state(applications: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Applications per borrower state through the name link; one application may count in several states."""
     links = application_borrower_link(applications, borrowers)
-    states = borrower_states(clean_borrowers(borrowers))
-    joined = links.join(states, links["borrower_id"] == states["ID_SOLICITANTE"])
+    states = borrower_states(clean_borrowers(borrowers)).select(
+        F.col("ID_SOLICITANTE").cast("long").alias("borrower_id"), "ESTADO"
+    )
+    joined = join_splitting_hot_keys(links, states, "borrower_id", "inner")
     return joined.groupBy("ESTADO").agg(F.count_distinct("solicitud_id").alias("applications"))
 
 
@@ -215,8 +217,8 @@ def borrower_exposure(applications: DataFrame, decisions: DataFrame, payments: D
     per loan before the join, so the hot loan is one row like any other.
     """
     links = application_borrower_link(applications, borrowers)
-    balances = loan_balances(decisions, payments)
-    joined = links.join(balances, links["solicitud_id"] == balances["loan_id"])
+    balances = loan_balances(decisions, payments).withColumnRenamed("loan_id", "solicitud_id")
+    joined = join_splitting_hot_keys(links, balances, "solicitud_id", "inner", other_has_unique_keys=True)
     return joined.groupBy("borrower_id").agg(
         F.count(F.lit(1)).alias("loans"),
         F.sum("approved").alias("approved"),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.functions.text import normalize_product
+from lendflow.operators.joins import join_splitting_hot_keys
 from lendflow.plans.borrowers import application_borrower_link
 from lendflow.plans.payments import loan_payment_totals, smallest_text
 from lendflow.sources.parquet import cut_lineage, read_raw
@@ -117,8 +118,9 @@ def borrower_behaviour(applications: DataFrame, decisions: DataFrame, payments:
     per_app = applications.groupBy("id").agg(F.max("monto").alias("monto"), F.max("taza").alias("taza"))
     loans = per_app.join(per_loan_decision, "id", "left").join(per_loan_paid, "id", "left")
     links = application_borrower_link(applications, borrowers)
+    loans = loans.withColumnRenamed("id", "solicitud_id")
     per_borrower = (
-        links.join(loans, links["solicitud_id"] == loans["id"])
+        join_splitting_hot_keys(links, loans, "solicitud_id", "inner", other_has_unique_keys=True)
         .groupBy("borrower_id")
         .agg(
             F.count(F.lit(1)).alias("applications"),
