@@ -1,11 +1,12 @@
 """Payment reports over the raw payment feed.
 
 The feed redelivers some slips: rows that share a ``folio`` are exact
-copies. Reports that count payments first keep one row per folio with
-``dropDuplicates``, which Spark plans as a partial aggregate in every task
-followed by a final one after the shuffle, so even a slip delivered millions
-of times costs one row per task. Loan references and dates are parsed after
-the deduplication: once per slip, in the parallel tasks after the shuffle.
+copies. Reports that count payments first keep one row per folio with a
+``distinct`` over the folio and the fields they need, which Spark plans as a
+partial hash aggregate in every task followed by a final one after the
+shuffle, so even a slip delivered millions of times costs one row per task.
+Loan references and dates are parsed after the deduplication unless a filter
+on them can run first.
 
 The revolving credit line that receives a large share of all payments is
 never gathered into one task: per-loan numbers come from partial aggregates,
