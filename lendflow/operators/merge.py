@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendflow.operators.joins import broadcast_if_small
+
 BATCH = "batch"
 
 
@@ -42,14 +44,21 @@ def insert_new_keys(table_path: str, batch: DataFrame, batch_id: int, keys: Sequ
 
     Keys already present in earlier batches are skipped, and a key repeated
     within the batch is written once. The batch's own partition is excluded
-    from the comparison, so a rerun rewrites the same rows.
+    from the comparison, so a rerun rewrites the same rows. The table's keys
+    are first cut to those of the batch with a semi-join that broadcasts the
+    batch's keys when they are few, so the table is scanned but not shuffled.
     """
     spark = batch.sparkSession
     keys = list(keys)
     fresh = batch.dropDuplicates(keys)
     existing = read_batches(spark, table_path)
     if existing is not None:
-        held = existing.filter(F.col(BATCH) != F.lit(int(batch_id))).select(*keys)
+        batch_keys = broadcast_if_small(fresh.select(*keys))
+        held = (
+            existing.filter(F.col(BATCH) != F.lit(int(batch_id)))
+            .select(*keys)
+            .join(batch_keys, keys, "left_semi")
+        )
         fresh = fresh.join(held, keys, "left_anti")
     fresh.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
     return spark.read.parquet(_batch_path(table_path, batch_id))
