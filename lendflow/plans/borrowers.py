@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lendflow.functions.convert import parse_int
 from lendflow.functions.text import SINGLE_QUOTE, email_domain, last_segment, person_key, strip_chars
 from lendflow.operators.components import connected_components, star_links
-from lendflow.operators.joins import broadcast_if_small, join_splitting_hot_keys
+from lendflow.operators.joins import broadcast_if_small
 from lendflow.plans import sql
 from lendflow.plans.curate import clean_borrowers
 from lendflow.plans.enrich import borrowers_expanded_from, curated
@@ -89,13 +89,13 @@ def application_borrower_link(applications: DataFrame, borrowers: DataFrame) ->
     """Distinct (application, borrower) pairs whose name keys are equal.
 
     Names are compared after accent folding, removing one title, trimming and
-    lower-casing; empty names never link. A name carried by a large share of
-    the applications (a prolific applicant) is spread over several tasks.
+    lower-casing; empty names never link. Both sides are first reduced to
+    distinct (id, name) pairs; a name carried by very many applications is a
+    skewed partition of the shuffle join, which adaptive execution splits.
     """
     apps = name_keys(applications, "id", "solicitante", "solicitud_id")
     people = name_keys(borrowers, "id", "nombre", "borrower_id")
-    linked = join_splitting_hot_keys(apps, people, "__key", "inner")
-    return linked.select("solicitud_id", "borrower_id").distinct()
+    return apps.join(people, "__key").select("solicitud_id", "borrower_id").distinct()
 
 
 def loans_per_state(applications: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def loans_per_state(applications: DataFrame, borrowers: DataFrame) -> DataFrame:
     states = borrower_states(clean_borrowers(borrowers)).select(
         F.col("ID_SOLICITANTE").cast("long").alias("borrower_id"), "ESTADO"
     )
-    joined = join_splitting_hot_keys(links, states, "borrower_id", "inner")
+    joined = links.join(states, "borrower_id")
     return joined.groupBy("ESTADO").agg(F.count_distinct("solicitud_id").alias("applications"))
 
 
@@ -218,7 +218,7 @@ def borrower_exposure(applications: DataFrame, decisions: DataFrame, payments: D
     """
     links = application_borrower_link(applications, borrowers)
     balances = loan_balances(decisions, payments).withColumnRenamed("loan_id", "solicitud_id")
-    joined = join_splitting_hot_keys(links, balances, "solicitud_id", "inner", other_has_unique_keys=True)
+    joined = links.join(balances, "solicitud_id")
     return joined.groupBy("borrower_id").agg(
         F.count(F.lit(1)).alias("loans"),
         F.sum("approved").alias("approved"),

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.functions.text import normalize_product
-from lendflow.operators.joins import join_splitting_hot_keys
 from lendflow.plans.borrowers import application_borrower_link
 from lendflow.plans.payments import loan_payment_totals, smallest_text
 from lendflow.sources.parquet import cut_lineage, read_raw
@@ -120,7 +119,7 @@ def borrower_behaviour(applications: DataFrame, decisions: DataFrame, payments:
     links = application_borrower_link(applications, borrowers)
     loans = loans.withColumnRenamed("id", "solicitud_id")
     per_borrower = (
-        join_splitting_hot_keys(links, loans, "solicitud_id", "inner", other_has_unique_keys=True)
+        links.join(loans, "solicitud_id")
         .groupBy("borrower_id")
         .agg(
             F.count(F.lit(1)).alias("applications"),
