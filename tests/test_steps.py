@@ -65,3 +65,20 @@ def test_number_rows_spreads_a_hot_key(spark):
     assert sorted(by_key[1], key=lambda t: -t[0]) == [(499 - i, i + 1) for i in range(500)]
     assert sorted(by_key[None]) == [(1, 2), (3, 1)]
     assert by_key[2] == [(7, 1)]
+
+
+def test_deduplicated_lookup_keeps_row_count(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        root = f"{data_dir}/{folder}"
+        borrowers = spark.read.parquet(f"{root}/destinatarios.parquet").count()
+        assert steps.lookup_join_deduped(spark, root).count() == borrowers
+
+
+def test_title_removal_is_applied_once(spark):
+    from lendflow.functions import strip_honorific
+
+    df = spark.createDataFrame([("Dr. Lic. Ana",)], "v string")
+    once = df.select(strip_honorific("v").alias("v"))
+    twice = once.select(strip_honorific("v").alias("v"))
+    assert once.first().v == "Lic. Ana"
+    assert twice.first().v == "Ana"
