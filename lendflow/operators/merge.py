@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from lendflow.operators.joins import broadcast_if_small
 
 BATCH = "batch"
+# Batch keys are broadcast to filter the table's keys when there are at most
+# this many; a key column of longs stays within a few tens of MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def _batch_path(table_path: str, batch_id: int) -> str:
@@ -53,7 +56,7 @@ def insert_new_keys(table_path: str, batch: DataFrame, batch_id: int, keys: Sequ
     fresh = batch.dropDuplicates(keys)
     existing = read_batches(spark, table_path)
     if existing is not None:
-        batch_keys = broadcast_if_small(fresh.select(*keys))
+        batch_keys = broadcast_if_small(fresh.select(*keys), MAX_BROADCAST_KEYS)
         held = (
             existing.filter(F.col(BATCH) != F.lit(int(batch_id)))
             .select(*keys)
