@@ -21,8 +21,6 @@ in the newest batch (:func:`latest_changes`).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -36,7 +34,8 @@ DEFAULT_COPY_TOLERANCE = "1 day"
 
 
 def _epoch() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    # Text cast to timestamp_ntz involves no time zone, unlike a Python datetime literal.
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def arrival_instant(col) -> Column:
