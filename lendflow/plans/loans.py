@@ -529,3 +529,43 @@ SELECT p.product, count(*) AS granted,
        count(*) FILTER (WHERE b.balance > 0 AND b.limit_date < DATE '2021-12-31') / count(*) AS overdue_share
 FROM balances b LEFT JOIN products p ON b.loan_id = p.id
 GROUP BY p.product"""
+
+
+def collections_by_vintage(decisions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Granted loans per month of first approval: money lent, money collected and the collected share.
+
+    A loan's vintage is the earliest valid approval date among its approving
+    decisions (NULL when none is valid); amounts follow :func:`loan_balances`.
+    """
+    approved = F.col("respuesta")
+    firsts = decisions.groupBy(F.col("solicitud_id").alias("v_loan")).agg(
+        F.min(F.when(approved, parse_date("fecha_aprobado"))).alias("first_approved")
+    )
+    balances = loan_balances(decisions, payments)
+    joined = balances.join(firsts, balances["loan_id"] == firsts["v_loan"], "left")
+    return (
+        joined.groupBy(month_text("first_approved").alias("vintage"))
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            F.sum("approved").alias("approved"),
+            F.sum("paid").alias("collected"),
+        )
+        .withColumn("collected_share", F.when(F.col("approved") != 0, F.col("collected") / F.col("approved")))
+    )
+
+
+def run_collections_by_vintage(spark: SparkSession, root: str) -> DataFrame:
+    return collections_by_vintage(read_raw(spark, root, DECISIONS), read_raw(spark, root, PAYMENTS))
+
+
+COLLECTIONS_BY_VINTAGE_SQL = f"""
+WITH {sql.DISTINCT_PAYMENTS_CTE.strip()}, {_GRANTED.strip()},
+firsts AS (
+    SELECT solicitud_id, min(CASE WHEN respuesta THEN {sql.strict_date('fecha_aprobado')} END) AS first_approved
+    FROM solicitudes_procesadas GROUP BY solicitud_id
+)
+SELECT strftime(f.first_approved, '%Y-%m') AS vintage, count(*) AS loans, sum(b.approved) AS approved,
+       sum(b.paid) AS collected,
+       CASE WHEN sum(b.approved) <> 0 THEN sum(b.paid) / sum(b.approved) END AS collected_share
+FROM balances b LEFT JOIN firsts f ON b.loan_id = f.solicitud_id
+GROUP BY 1"""

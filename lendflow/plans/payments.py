@@ -376,3 +376,41 @@ SELECT folio,
             WHEN cantidad IS NULL THEN 'amount' END AS reason
 FROM pagos
 WHERE {sql.loan_id('prestamo')} IS NULL OR {sql.strict_date('fecha')} IS NULL OR cantidad IS NULL"""
+
+
+def payment_channel_mix_by_product(payments: DataFrame, applications: DataFrame) -> DataFrame:
+    """Distinct payments and amount per product, year of payment and channel, with each channel's share.
+
+    Payments are reduced to one row per (loan, year, channel) before they meet
+    the products; the share is taken over the small per-(product, year) table.
+    """
+    per_loan = (
+        distinct_payments(payments, has_loan_and_date(), fields=("fecha", "cantidad", "prestamo", "canal"))
+        .groupBy("loan_id", F.year("paid_on").alias("year"), "canal")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+    )
+    products = application_products(applications)
+    mix = (
+        per_loan.join(products, per_loan["loan_id"] == products["app_id"], "left")
+        .groupBy("product", "year", "canal")
+        .agg(F.sum("payments").alias("payments"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
+    )
+    in_product_year = Window.partitionBy("product", "year")
+    return mix.withColumn("share", F.col("payments") / F.sum("payments").over(in_product_year))
+
+
+def run_payment_channel_mix_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return payment_channel_mix_by_product(read_raw(spark, root, PAYMENTS), read_raw(spark, root, APPLICATIONS))
+
+
+PAYMENT_CHANNEL_MIX_BY_PRODUCT_SQL = f"""
+WITH {sql.DISTINCT_PAYMENTS_CTE.strip()},
+products AS (SELECT id, min({sql.product_key('producto')}) AS product FROM solicitudes GROUP BY id),
+mix AS (
+    SELECT a.product, CAST(year(p.paid_on) AS INTEGER) AS year, p.canal, count(*) AS payments,
+           coalesce(sum(p.cantidad), 0.0) AS amount
+    FROM distinct_payments p LEFT JOIN products a ON p.loan_id = a.id
+    WHERE p.loan_id IS NOT NULL AND p.paid_on IS NOT NULL
+    GROUP BY 1, 2, 3
+)
+SELECT *, payments / sum(payments) OVER (PARTITION BY product, year) AS share FROM mix"""

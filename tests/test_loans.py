@@ -25,6 +25,7 @@ CASES = {
     "orphan_decisions": (loans.run_orphan_decisions, loans.ORPHAN_DECISIONS_SQL),
     "validate_applications": (loans.run_validate_applications, loans.VALIDATE_APPLICATIONS_SQL),
     "product_delinquency_rate": (loans.run_product_delinquency_rate, loans.PRODUCT_DELINQUENCY_RATE_SQL),
+    "collections_by_vintage": (loans.run_collections_by_vintage, loans.COLLECTIONS_BY_VINTAGE_SQL),
 }
 
 

@@ -17,6 +17,7 @@ CASES = {
     "payments_by_channel_month": (payments.run_payments_by_channel_month, payments.PAYMENTS_BY_CHANNEL_MONTH_SQL),
     "monthly_payments_by_product": (payments.run_monthly_payments_by_product, payments.MONTHLY_PAYMENTS_BY_PRODUCT_SQL),
     "validate_payments": (payments.run_validate_payments, payments.VALIDATE_PAYMENTS_SQL),
+    "payment_channel_mix_by_product": (payments.run_payment_channel_mix_by_product, payments.PAYMENT_CHANNEL_MIX_BY_PRODUCT_SQL),
 }
 
 
