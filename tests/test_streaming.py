@@ -69,3 +69,34 @@ def test_late_audit_and_hourly_arrivals(spark, scratch):
     by_hour = {r.hour_start: (r.rows, r.folios) for r in hours}
     assert by_hour[dt.datetime(2019, 1, 2, 10)] == (2, 1)
     assert sum(v[0] for v in by_hour.values()) == 6
+
+
+def test_decisions_enriched_on_arrival(spark, scratch):
+    from lendflow.streaming.decisions import land_enriched_decisions
+
+    # Made-up applications: id 10 appears twice (an amendment); decision 99 names no application.
+    apps = spark.createDataFrame(
+        [
+            (10, "2017-01-03", "2017-01-04", "2018-01-03", 50000, "básico", 4.1, "3", "2018-01-03", "Dr. Ana"),
+            (10, "2017-01-03", "2017-01-04", "2018-02-03", 50000, "básico", 4.1, "3", "2018-02-03", "Dr. Ana"),
+            (11, "2017-02-01", "2017-02-02", "2018-02-01", 20000, "pyme", 9.5, None, "2018-02-01", "Luis"),
+        ],
+        RAW_SCHEMAS["solicitudes"],
+    )
+    first = [("2017-01-10", "2017-01-05", "2018-01-03", 50000.7, 50000.0, 10, True)]
+    second = [
+        ("2017-02-30", "2017-02-03", "2018-02-01", 20000.0, 0.0, 11, False),
+        ("2017-01-11", "2017-01-05", "2018-01-03", 1.0, 1.0, 99, True),
+    ]
+    source, sink, ck = f"{scratch}/src", f"{scratch}/sink", f"{scratch}/ck"
+    spark.createDataFrame(first, RAW_SCHEMAS["solicitudes_procesadas"]).write.mode("append").parquet(source)
+    assert land_enriched_decisions(spark, source, apps, sink, ck).count() == 2
+    spark.createDataFrame(second, RAW_SCHEMAS["solicitudes_procesadas"]).write.mode("append").parquet(source)
+    rows = land_enriched_decisions(spark, source, apps, sink, ck).collect()
+    got = sorted((r.SOLICITUD_ID, r.PRODUCTO, r.NOMBRE_SOLICITANTE, r.FECHA_APROBADO, r.MONTO_SOLICITADO) for r in rows)
+    assert got == [
+        (10, "basico", "Ana", dt.date(2017, 1, 10), 50000),
+        (10, "basico", "Ana", dt.date(2017, 1, 10), 50000),
+        (11, "pyme", "Luis", None, 20000),
+        (99, None, None, dt.date(2017, 1, 11), 1),
+    ]
