@@ -16,16 +16,17 @@ micro-batch through its metadata log: a restarted query neither loses nor
 repeats rows. Aggregates run in update mode and each micro-batch's changed
 groups are written to ``<sink>/batch=<id>``, replacing that folder if the
 batch is replayed after a failure; the current value of a group is its row
-in the newest batch (:func:`latest_changes`).
+in the newest batch (:func:`latest_changes`). :func:`compact_changes` writes
+a snapshot of all current values, after which reads start from it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lendflow.operators.merge import BATCH, latest_versions, read_batches
+from lendflow.operators.merge import BATCH, read_batches
 from lendflow.sources.tables import RAW_SCHEMAS
 
 EVENT_TIME = "arrived"
@@ -113,8 +114,57 @@ def update_changes(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> Non
     run_to_completion(writer, checkpoint_dir)
 
 
-def latest_changes(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame:
-    """The current value of every group recorded by :func:`update_changes`."""
-    if read_batches(spark, sink_dir) is None:
+SNAPSHOTS = "snapshot"
+UPTO = "upto"
+
+
+def _snapshot_root(sink_dir: str) -> str:
+    return f"{sink_dir.rstrip('/')}/{SNAPSHOTS}"
+
+
+def _newest_snapshot(spark: SparkSession, sink_dir: str) -> int | None:
+    try:
+        snaps = spark.read.parquet(_snapshot_root(sink_dir))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    newest = snaps.agg(F.max(UPTO)).first()[0]
+    return None if newest is None else int(newest)
+
+
+def _current(spark: SparkSession, sink_dir: str, keys: list[str], through: int | None = None) -> DataFrame:
+    versions = read_batches(spark, sink_dir)
+    if versions is None:
         raise FileNotFoundError(f"no micro-batch has been recorded under {sink_dir}")
-    return latest_versions(spark, sink_dir, keys)
+    if through is not None:
+        versions = versions.filter(F.col(BATCH) <= F.lit(through))
+    upto = _newest_snapshot(spark, sink_dir)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{_snapshot_root(sink_dir)}/{UPTO}={upto}").withColumn(BATCH, F.lit(upto))
+        versions = versions.filter(F.col(BATCH) > F.lit(upto)).unionByName(snapshot)
+    order = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
+    return versions.withColumn("__rn", F.row_number().over(order)).filter(F.col("__rn") == 1).drop("__rn", BATCH)
+
+
+def latest_changes(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame:
+    """The current value of every group recorded by :func:`update_changes`.
+
+    When a snapshot exists (:func:`compact_changes`), only the newest snapshot
+    and the micro-batches after it are read.
+    """
+    return _current(spark, sink_dir, keys)
+
+
+def compact_changes(spark: SparkSession, sink_dir: str, keys: list[str]) -> int:
+    """Write the current value of every group as a snapshot; returns the last batch it covers.
+
+    Later reads start from the newest snapshot, so their cost no longer grows
+    with the number of micro-batches. Recorded batches are left in place, and
+    batches recorded while the snapshot is written are read after it.
+    """
+    newest = int(read_batches(spark, sink_dir).agg(F.max(BATCH)).first()[0])
+    _current(spark, sink_dir, keys, through=newest).write.mode("overwrite").parquet(
+        f"{_snapshot_root(sink_dir)}/{UPTO}={newest}"
+    )
+    return newest

@@ -100,3 +100,19 @@ def test_decisions_enriched_on_arrival(spark, scratch):
         (11, "pyme", "Luis", None, 20000),
         (99, None, None, dt.date(2017, 1, 11), 1),
     ]
+
+
+def test_compacted_changes_read_the_same(spark, scratch):
+    from lendflow.streaming.feed import compact_changes, latest_changes
+
+    source, sink, ck = f"{scratch}/src", f"{scratch}/loans", f"{scratch}/ck"
+    _land(spark, FIRST, source)
+    jobs.land_loan_running_totals(spark, source, sink, ck)
+    assert compact_changes(spark, sink, ["loan_id"]) == 0
+    _land(spark, SECOND, source)
+    after = sorted(tuple(r) for r in jobs.land_loan_running_totals(spark, source, sink, ck).collect())
+    assert after == [(8, 2, 70.0), (17, 2, 150.0)]
+    compact_changes(spark, sink, ["loan_id"])
+    compact_changes(spark, sink, ["loan_id"])
+    again = sorted(tuple(r) for r in latest_changes(spark, sink, ["loan_id"]).select("loan_id", "payments", "paid").collect())
+    assert again == after
