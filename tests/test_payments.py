@@ -57,3 +57,19 @@ def test_running_total_brute_force(spark):
     assert got == {6: 2.0, 1: 12.0, 2: 12.0, 3: 17.0, 4: 0.0, 5: 1.5}
     gaps = {r.folio: r.gap_days for r in gap_days(df, ["loan_id"], "paid_on", "folio").collect()}
     assert gaps == {6: None, 1: 1, 2: 0, 3: 1, 4: None, 5: 2}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validation_accounts_for_every_row(spark, data_dir, folder, scratch):
+    from lendflow.plans import loans
+
+    root = f"{data_dir}/{folder}"
+    quarantine = payments.run_validate_payments(spark, root, scratch).count()
+    passed = spark.read.parquet(f"{scratch}/curated/prestamos_pagos_validados")
+    assert passed.count() + quarantine == spark.read.parquet(f"{root}/pagos.parquet").count()
+    assert passed.filter("SOLICITUD_ID IS NULL OR FECHA_PAGO IS NULL OR CANTIDAD IS NULL").count() == 0
+
+    quarantine = loans.run_validate_applications(spark, root, scratch).count()
+    valid = spark.read.parquet(f"{scratch}/curated/prestamos_solicitudes_validas")
+    assert valid.count() + quarantine == spark.read.parquet(f"{root}/solicitudes.parquet").count()
+    assert valid.columns == spark.read.parquet(f"{root}/solicitudes.parquet").columns
