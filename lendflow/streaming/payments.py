@@ -16,6 +16,7 @@ from lendflow.functions.convert import parse_date, parse_loan_id
 from lendflow.streaming.feed import (
     EVENT_TIME,
     append_files,
+    compact_changes,
     distinct_slips,
     instant_to_wall_clock,
     latest_changes,
@@ -108,19 +109,33 @@ def land_typed_payments(spark: SparkSession, source_dir: str, sink_dir: str, che
     return append_files(typed_payments_stream(stream), sink_dir, checkpoint_dir)
 
 
-def land_daily_payment_totals(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Keep per-day totals current; returns the totals after everything available."""
+def land_daily_payment_totals(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger=None, compact=False
+) -> DataFrame:
+    """Keep per-day totals current; returns the totals after everything available.
+
+    With ``compact`` the run ends by writing a snapshot of the totals.
+    """
     stream = read_payment_stream(spark, source_dir, max_files_per_trigger)
     update_changes(daily_totals_stream(stream), sink_dir, checkpoint_dir)
+    if compact:
+        compact_changes(spark, sink_dir, ["paid_on"])
     return latest_changes(spark, sink_dir, ["paid_on"]).select(
         "paid_on", "payments", F.coalesce("amount", F.lit(0.0)).alias("amount")
     )
 
 
-def land_loan_running_totals(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Keep per-loan totals current; returns the totals after everything available."""
+def land_loan_running_totals(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger=None, compact=False
+) -> DataFrame:
+    """Keep per-loan totals current; returns the totals after everything available.
+
+    With ``compact`` the run ends by writing a snapshot of the totals.
+    """
     stream = read_payment_stream(spark, source_dir, max_files_per_trigger)
     update_changes(loan_totals_stream(stream), sink_dir, checkpoint_dir)
+    if compact:
+        compact_changes(spark, sink_dir, ["loan_id"])
     return latest_changes(spark, sink_dir, ["loan_id"]).select(
         "loan_id", "payments", F.coalesce("paid", F.lit(0.0)).alias("paid")
     )

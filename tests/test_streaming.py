@@ -49,8 +49,8 @@ def test_loan_and_daily_totals(spark, scratch):
     jobs.land_loan_running_totals(spark, source, f"{scratch}/loans", f"{scratch}/ck1")
     jobs.land_daily_payment_totals(spark, source, f"{scratch}/days", f"{scratch}/ck2")
     _land(spark, SECOND, source)
-    loans = jobs.land_loan_running_totals(spark, source, f"{scratch}/loans", f"{scratch}/ck1")
-    days = jobs.land_daily_payment_totals(spark, source, f"{scratch}/days", f"{scratch}/ck2")
+    loans = jobs.land_loan_running_totals(spark, source, f"{scratch}/loans", f"{scratch}/ck1", compact=True)
+    days = jobs.land_daily_payment_totals(spark, source, f"{scratch}/days", f"{scratch}/ck2", compact=True)
     assert sorted(tuple(r) for r in loans.collect()) == [(8, 2, 70.0), (17, 2, 150.0)]
     assert sorted(tuple(r) for r in days.collect()) == [
         (dt.date(2018, 12, 14), 1, 70.0),
