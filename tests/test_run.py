@@ -22,3 +22,15 @@ def test_writing_job_uses_the_lake(spark, sf0001, scratch):
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         run.find_job("no_such_job")
+
+
+def test_runs_a_streaming_job_twice(spark, sf0001, scratch):
+    landing = f"{scratch}/landing"
+    spark.read.parquet(f"{sf0001}/pagos.parquet").write.parquet(landing)
+    args = ["land_loan_running_totals", "--landing", landing, "--sink", f"{scratch}/sink",
+            "--checkpoint", f"{scratch}/chk", "--out", f"{scratch}/out"]
+    run.main(args)
+    first = sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect()))
+    run.main(args)
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect())) == first
+    assert len(first) > 0
