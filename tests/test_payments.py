@@ -73,3 +73,46 @@ def test_validation_accounts_for_every_row(spark, data_dir, folder, scratch):
     valid = spark.read.parquet(f"{scratch}/curated/prestamos_solicitudes_validas")
     assert valid.count() + quarantine == spark.read.parquet(f"{root}/solicitudes.parquet").count()
     assert valid.columns == spark.read.parquet(f"{root}/solicitudes.parquet").columns
+
+
+def test_anomaly_scores_brute_force(spark):
+    import datetime as dt
+    import statistics
+
+    from lendflow.sources.tables import RAW_SCHEMAS
+
+    # Made-up feed: loan 17 takes 100 payments (a hot key), loans 1000-1149 one or two each,
+    # one unreadable reference and one redelivered copy.
+    t = dt.datetime(2020, 1, 2, 9)
+    rows = [(i, "2020-01-01", 100.0 + (i % 7) * 10, "[17]", "cajero", t) for i in range(100)]
+    rows += [(1000 + i, "2020-01-01", 50.0 + i, f"[{1000 + i}]", "web", t) for i in range(150)]
+    rows += [(2000, "2020-01-01", 500.0, "[1000]", "web", t), (2001, "2020-01-01", 5.0, "[]", "web", t)]
+    rows += [rows[0]]
+    pagos = spark.createDataFrame(rows, RAW_SCHEMAS["pagos"])
+    apps = spark.createDataFrame([(17, 10000), (1000, 2000)], "id long, monto long")
+    got = {r.folio: r for r in payments.payment_anomaly_scores(pagos, apps).collect()}
+
+    distinct = {r[0]: r for r in rows}
+    assert sorted(got) == sorted(distinct)
+    by_loan, by_channel = {}, {}
+    for folio, _, amount, ref, canal, _ in distinct.values():
+        loan = ref.strip("[]")
+        if loan:
+            by_loan.setdefault(int(loan), []).append(amount)
+        by_channel.setdefault(canal, []).append(amount)
+
+    def z(values, x):
+        if len(values) < 2 or statistics.stdev(values) == 0:
+            return None
+        return (x - statistics.mean(values)) / statistics.stdev(values)
+
+    for folio, (_, _, amount, ref, canal, _) in distinct.items():
+        loan = int(ref.strip("[]")) if ref.strip("[]") else None
+        expect_loan = z(by_loan[loan], amount) if loan is not None else None
+        r = got[folio]
+        assert (r.loan_z is None) == (expect_loan is None), folio
+        if expect_loan is not None:
+            assert abs(r.loan_z - expect_loan) < 1e-9
+        assert abs(r.channel_z - z(by_channel[canal], amount)) < 1e-9
+    assert abs(got[0].share_of_request - 100.0 / 10000) < 1e-12
+    assert got[1001].share_of_request is None
