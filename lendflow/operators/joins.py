@@ -1,10 +1,14 @@
-"""Joins against lookup tables, broadcast only behind a size check.
+"""Joins against lookup tables and joins on keys that may be hot.
 
 A lookup side is broadcast when a bounded count proves it has at most
 ``max_broadcast_rows`` rows; otherwise the join is left to Spark's shuffle
 join (sort-merge, re-planned by adaptive execution). The check reads at most
 ``max_broadcast_rows + 1`` rows of the lookup, so it stays cheap even when the
 lookup turns out to be large.
+
+:func:`join_splitting_hot_keys` handles a fact table where a few keys hold a
+large share of the rows: those keys are found from per-key counts and joined
+apart from the rest, by broadcast or over salted buckets.
 """
 
 from __future__ import annotations
