@@ -83,3 +83,15 @@ def test_components_on_a_chain(spark):
     df = spark.createDataFrame(rows, "id long, clabe long, correo string")
     got = {r["id"]: r["cluster_id"] for r in borrowers.borrower_identity_clusters(df).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 9: 9}
+
+
+def test_profile_counts_nan_once_and_text_exactly(spark):
+    # Made-up table: two NaN amounts, a NULL, and texts differing only in case or spaces.
+    df = spark.createDataFrame(
+        [(float("nan"), "Ana"), (float("nan"), "ana"), (None, " Ana"), (1.5, None), (1.5, "Ana")],
+        "amount double, name string",
+    )
+    got = {r.column: (r.rows, r.nulls, r.distinct) for r in quality.column_profile({"t": df}).collect()}
+    assert got == {"amount": (5, 1, 2), "name": (5, 1, 3)}
+    dup = quality.duplicate_rows_report({"t": df.union(df.limit(1))}).first()
+    assert (dup.rows, dup.distinct_rows, dup.extra_copies) == (6, 5, 1)
