@@ -34,21 +34,38 @@ EVENT_TIME = "arrived"
 DEFAULT_COPY_TOLERANCE = "1 day"
 
 
-def _epoch() -> Column:
-    # Text cast to timestamp_ntz involves no time zone, unlike a Python datetime literal.
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_DAY_MICROS = 86_400_000_000
 
 
 def arrival_instant(col) -> Column:
-    """A ``timestamp_ntz`` wall-clock value as a ``timestamp`` instant, read as UTC."""
+    """A ``timestamp_ntz`` wall-clock value as a ``timestamp`` instant, read as UTC.
+
+    Built from the value's date and time fields, so no session time zone is
+    involved: a wall-clock time that a daylight-saving change skips in the
+    session's zone still maps to its own instant.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), c))
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.extract(F.lit("SECOND"), c), F.lit("UTC")
+    )
 
 
 def instant_to_wall_clock(col) -> Column:
-    """Inverse of :func:`arrival_instant`."""
+    """Inverse of :func:`arrival_instant`, by arithmetic on UTC microseconds."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
+    micros = F.unix_micros(c)
+    days = F.floor(micros / F.lit(_DAY_MICROS))
+    rest = micros - days * F.lit(_DAY_MICROS)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    seconds = (F.pmod(rest, F.lit(60_000_000)).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(
+        F.year(day),
+        F.month(day),
+        F.dayofmonth(day),
+        F.floor(rest / F.lit(3_600_000_000)).cast("int"),
+        F.pmod(F.floor(rest / F.lit(60_000_000)), F.lit(60)).cast("int"),
+        seconds,
+    )
 
 
 def read_table_stream(

@@ -16,6 +16,7 @@ from lendflow.functions.convert import parse_date, parse_loan_id
 from lendflow.streaming.feed import (
     EVENT_TIME,
     append_files,
+    arrival_instant,
     compact_changes,
     distinct_slips,
     instant_to_wall_clock,
@@ -73,7 +74,7 @@ def loan_totals_stream(stream: DataFrame) -> DataFrame:
 def late_payments_stream(stream: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Slips that arrived more than ``after_days`` days after their payment date."""
     slips = typed_slips(stream).filter(F.col("paid_on").isNotNull())
-    lateness = F.timestamp_diff("MICROSECOND", F.col("paid_on").cast("timestamp_ntz"), F.col("recibido"))
+    lateness = F.unix_micros(F.col(EVENT_TIME)) - F.unix_micros(arrival_instant(F.col("paid_on").cast("timestamp_ntz")))
     return slips.filter(lateness > F.lit(after_days * _DAY_MICROS)).select(
         "folio",
         "loan_id",

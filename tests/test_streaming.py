@@ -116,3 +116,28 @@ def test_compacted_changes_read_the_same(spark, scratch):
     compact_changes(spark, sink, ["loan_id"])
     again = sorted(tuple(r) for r in latest_changes(spark, sink, ["loan_id"]).select("loan_id", "payments", "paid").collect())
     assert again == after
+
+
+def test_event_time_ignores_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from lendflow.streaming.feed import arrival_instant, instant_to_wall_clock
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        # 02:30 on 2017-04-02 does not exist in that zone (clocks moved forward).
+        values = [dt.datetime(2017, 4, 2, 2, 30, 0, 123456), dt.datetime(2017, 10, 29, 1, 30), dt.datetime(1969, 12, 31, 23, 59, 59, 1)]
+        df = spark.createDataFrame([(v,) for v in values], "t timestamp_ntz")
+        rows = df.select(
+            "t",
+            F.unix_micros(arrival_instant("t")).alias("micros"),
+            instant_to_wall_clock(arrival_instant("t")).alias("back"),
+            instant_to_wall_clock(F.window(arrival_instant("t"), "1 hour").start).alias("hour"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for r in rows:
+        assert r.micros == round(r.t.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+        assert r.back == r.t
+        assert r.hour == r.t.replace(minute=0, second=0, microsecond=0)
