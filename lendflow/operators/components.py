@@ -5,17 +5,20 @@ sharing one value is turned into a star - every id linked to the group's
 smallest id - instead of all pairs, so a value shared by a million ids gives
 a million links, not a trillion.
 
-Components are found by min-label propagation with pointer jumping: every
-node takes the smallest label among itself and its neighbours, then the label
-of its label. The number of rounds grows with the logarithm of a component's
-diameter rather than the diameter itself. Each round's labels are
-checkpointed to the shared checkpoint folder, which keeps plans small and
-lets a lost executor recompute one round instead of all of them.
+Components are found by alternating two steps that rewire links towards small
+ids: the large-star step links every larger neighbour of a node to the node's
+smallest neighbour, the small-star step does the same for the node itself and
+its smaller neighbours. Links end as one star per component. The number of
+rounds grows with the logarithm of a component's size, also for long chains,
+and there is no limit on it. Each round's links are checkpointed to the shared
+checkpoint folder, which keeps plans small and lets a lost executor recompute
+one round instead of all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,34 +36,34 @@ def star_links(df: DataFrame, node: str, attribute: Column) -> DataFrame:
     return pairs.join(roots, "__value").filter(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(nodes: DataFrame, links: Iterable[DataFrame], max_rounds: int = 100) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every larger neighbour of a node linked to the smallest of the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("root"))
+    return both.join(smallest, "src").filter(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours linked to the smallest of them."""
+    down = links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    smallest = down.groupBy("src").agg(F.min("dst").alias("root"))
+    moved = down.join(smallest, "src").filter(F.col("dst") != F.col("root")).select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+    return moved.unionByName(smallest.select("src", F.col("root").alias("dst")))
+
+
+def connected_components(nodes: DataFrame, links: Iterable[DataFrame]) -> DataFrame:
     """``(id, component)`` for every node; ``component`` is the smallest id in its component.
 
     ``nodes`` has one column ``id``; each links frame has ``src`` and ``dst``.
+    Links from a node to itself or with a NULL end join nothing.
     """
-    spark = nodes.sparkSession
-    link_list = list(links)
-    edges = link_list[0]
-    for more in link_list[1:]:
-        edges = edges.unionByName(more)
-    edges = edges.select("src", "dst")
-    edges = cut_lineage(
-        edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    )
-    labels = cut_lineage(nodes.select("id").distinct().select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        offers = edges.join(labels, edges["dst"] == labels["id"]).select(edges["src"].alias("id"), labels["label"])
-        merged = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("id").alias("p_id"), F.col("label").alias("p_label"))
-        jumped = merged.join(parent, merged["label"] == parent["p_id"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label")
-        )
-        jumped = cut_lineage(jumped, spark)
-        old = labels.select("id", F.col("label").alias("old_label"))
-        changed = jumped.join(old, "id").filter(F.col("label") != F.col("old_label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    stars = reduce(DataFrame.unionByName, [x.select("src", "dst") for x in links]).filter(F.col("src") != F.col("dst"))
+    stars, before = cut_lineage(stars.distinct()), None
+    while True:
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("id", F.col("label").alias("component"))
+        before = state
+        stars = cut_lineage(_small_star(_large_star(stars).distinct()).distinct())
+    roots = stars.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    return nodes.select("id").distinct().join(roots, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
