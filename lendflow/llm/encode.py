@@ -38,6 +38,7 @@ class ChunkEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.old: dict[bytes, bytes] = {}
 
     def __missing__(self, chunk: bytes) -> bytes:
@@ -53,8 +54,8 @@ class ChunkEncoder(dict):
     def _encode(self, chunk: bytes) -> bytes:
         if parts := _TRAILING.fullmatch(chunk):
             return self[parts[1]] + self[parts[2]]
-        if chunk.isalpha() and not chunk.islower():
-            return self[chunk.lower()]
+        if chunk.isalpha():  # letters of ASCII only: a single word, which the model takes as it is
+            return np.array([t.id for t in self.model.tokenize(chunk.decode())], "<u4").tobytes() if chunk.islower() else self[chunk.lower()]
         ids = self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 

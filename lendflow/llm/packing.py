@@ -51,7 +51,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
 
 
 def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Empties sequences by exchanges between underfull ones.
+    """Empties sequences by exchanges between underfull ones, until none can go or no exchange is left.
 
     Taking the least filled bin first, its documents move to fuller bins, alone
     or in exchange for a shorter document; two of them may replace one. Every
@@ -62,36 +62,41 @@ def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[l
     home = np.empty(len(lengths), np.int64)
     for at, members in enumerate(bins):
         home[members] = at
-    for victim in np.argsort(fill, kind="stable").tolist():
-        if fill[victim] >= capacity:
-            break
-        moved = True
-        while moved and fill[victim]:
-            moved = False
-            items = np.flatnonzero((fill[home] < capacity) & (fill[home] >= fill[victim]) & (home != victim))
-            room = capacity - fill
-            own = sorted(bins[victim], key=lambda i: -lengths[i])
-            for group in [[i] for i in own] + [own[k : k + 2] for k in range(len(own) - 1)]:
-                size = int(lengths[group].sum())
-                fits = np.flatnonzero((room >= size) & (room < capacity) & (fill >= fill[victim]))
-                fits = fits[fits != victim]
-                if len(fits):
-                    target, back = int(fits[np.argmin(room[fits])]), []
-                else:
-                    gain = size - lengths[items]
-                    good = np.flatnonzero((gain > 0) & (gain <= room[home[items]]))
-                    if not len(good):
-                        continue
-                    swapped = int(items[good[np.argmax(gain[good])]])
-                    target, back = int(home[swapped]), [swapped]
-                bins[victim] = [i for i in bins[victim] if i not in group] + back
-                bins[target] = [i for i in bins[target] if i not in back] + group
-                home[group], home[back] = target, victim
-                change = size - int(lengths[back].sum())
-                fill[victim] -= change
-                fill[target] += change
+    fewest = -(-int(lengths.sum()) // capacity)
+
+    def exchange(victim: int) -> bool:
+        room = capacity - fill
+        fuller = (room > 0) & (fill >= fill[victim])
+        fuller[victim] = False
+        items = np.flatnonzero(fuller[home])
+        own = sorted(bins[victim], key=lambda i: -lengths[i])
+        for group in [[i] for i in own] + [own[k : k + 2] for k in range(len(own) - 1)]:
+            size = int(lengths[group].sum())
+            fits = np.flatnonzero(fuller & (room >= size))
+            if len(fits):
+                target, back = int(fits[np.argmin(room[fits])]), []
+            else:
+                gain = size - lengths[items]
+                good = np.flatnonzero((gain > 0) & (gain <= room[home[items]]))
+                if not len(good):
+                    continue
+                swapped = int(items[good[np.argmax(gain[good])]])
+                target, back = int(home[swapped]), [swapped]
+            bins[victim] = [i for i in bins[victim] if i not in group] + back
+            bins[target] = [i for i in bins[target] if i not in back] + group
+            home[group], home[back] = target, victim
+            change = size - int(lengths[back].sum())
+            fill[victim] -= change
+            fill[target] += change
+            return True
+        return False
+
+    moved = True
+    while moved and np.count_nonzero(fill) > fewest:
+        moved = False
+        for victim in np.argsort(fill, kind="stable").tolist():
+            while 0 < fill[victim] < capacity and exchange(victim):
                 moved = True
-                break
     return [b for b in bins if b]
 
 

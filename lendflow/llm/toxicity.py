@@ -27,6 +27,7 @@ from lendflow.sources.parquet import read_raw
 
 MOST_LABELLED = 20_000  # labelled documents that the classifier is fitted on
 MOST_FEATURES = 1024
+LEAST_CHI_SQUARE = 11.0  # of a feature and the label; chance reaches it once in a thousand features
 BEGINNINGS = (4, 5)  # letters of a word's beginning that count as features
 THRESHOLD = 0.3
 RIDGE = 0.1
@@ -123,7 +124,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, penalty: float = SWAP_PEN
     counted = texts.mapInArrow(count, "feature string, clean bigint, bad bigint")
     best = (
         counted.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad"))
-        .filter(seen >= 3).orderBy(chi.desc(), "feature").limit(MOST_FEATURES).collect()
+        .filter((seen >= 3) & (chi >= LEAST_CHI_SQUARE)).orderBy(chi.desc(), "feature").limit(MOST_FEATURES).collect()
     )
     features = [r["feature"] for r in best]
     places = {f: i for i, f in enumerate(features)}
