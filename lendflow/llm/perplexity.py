@@ -131,11 +131,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``text_key`` tells texts of equal ids apart.
     """
     spark = docs.sparkSession
-    model = kneser_ney(count_grams(docs.select("text"), ORDER, bytes))
-    place = f"{new_workspace(spark, 'perplexity')}/measures"
+    place = new_workspace(spark, "perplexity")
+    count_grams(docs.select("text"), ORDER, bytes).write.parquet(f"{place}/grams")
+    model = kneser_ney(spark.read.parquet(f"{place}/grams"))
     keyed = docs.select("doc_id", "lang", F.xxhash64("text").alias("text_key"), "text")
-    measure_texts(keyed, model, ["doc_id", "lang", "text_key"]).write.parquet(place)
-    measured = spark.read.parquet(place).withColumn(
+    measure_texts(keyed, model, ["doc_id", "lang", "text_key"]).write.parquet(f"{place}/measures")
+    measured = spark.read.parquet(f"{place}/measures").withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     )
     usable = measured.filter(~F.col("base_failed"))
