@@ -25,13 +25,13 @@ from lendflow.llm.words import chunks
 from lendflow.sources.parquet import read_raw
 
 SPAN_WORDS = 64
-DOCS_PER_LANGUAGE = 500
-TRAINING_BYTES = 3000  # of each training document
+DOCS_PER_LANGUAGE = 300
+TRAINING_BYTES = 2000  # of each training document
 MOST_LANGUAGES = 100
 TABLE_BITS = 18
 GRAMS = (1, 2, 3, 4)
-EPOCHS = 5
-BATCH_SPANS = 384
+EPOCHS = 8
+BATCH_SPANS = 192
 CACHED_WORDS = 400_000
 UNKNOWN = "und"
 
