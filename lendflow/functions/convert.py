@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from lendflow.functions.columns import as_column
 from lendflow.functions.text import BRACKETS, strip_chars
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_FLOAT_TEXT = r"^(NaN|[+-]?Infinity)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+SPECIAL_FLOAT_TEXT = r"^(NaN|[+-]?Infinity)\z"
 
 
 def coerce(col, to: str) -> Column:

@@ -101,9 +101,8 @@ def application_borrower_link(applications: DataFrame, borrowers: DataFrame) ->
 def loans_per_state(applications: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Applications per borrower state through the name link; one application may count in several states."""
     links = application_borrower_link(applications, borrowers)
-    states = borrower_states(clean_borrowers(borrowers)).select(
-        F.col("ID_SOLICITANTE").cast("long").alias("borrower_id"), "ESTADO"
-    )
+    cleaned = clean_borrowers(borrowers.withColumn("borrower_id", F.col("id")))  # ids beyond 32 bits stay whole
+    states = cleaned.select(F.col("borrower_id").alias("borrower_id"), last_segment("DIRECCION").alias("ESTADO")).distinct()
     joined = links.join(states, "borrower_id")
     return joined.groupBy("ESTADO").agg(F.count_distinct("solicitud_id").alias("applications"))
 

@@ -20,6 +20,10 @@ from lendflow.plans.curate import clean_borrowers
 from lendflow.plans.payments import typed_payments
 
 
+# The borrower id as delivered, beside the curated 32-bit ``ID``, which is NULL for larger ids.
+SOURCE_ID = "SOURCE_ID"
+
+
 def typed_payment_rows(payments: DataFrame) -> DataFrame:
     """Raw payments as the curated typed payment rows, keyed by slip number."""
     typed = typed_payments(payments)
@@ -43,7 +47,7 @@ def merged_payments(spark: SparkSession, table_path: str) -> DataFrame:
 
 def merge_borrower_extract(table_path: str, extract: DataFrame, extract_id: int) -> None:
     """Store a cleaned borrower extract as version ``extract_id`` of the borrower table."""
-    append_versions(table_path, clean_borrowers(extract), extract_id)
+    append_versions(table_path, clean_borrowers(extract.withColumn(SOURCE_ID, F.col("id"))), extract_id)
 
 
 def current_borrowers(spark: SparkSession, table_path: str) -> DataFrame:
@@ -54,4 +58,4 @@ def current_borrowers(spark: SparkSession, table_path: str) -> DataFrame:
     """
     versions = read_batches(spark, table_path)
     columns = [c for c in versions.columns if c != BATCH]
-    return latest_versions(spark, table_path, ["ID"], [F.struct(*columns).desc()])
+    return latest_versions(spark, table_path, [SOURCE_ID], [F.struct(*columns).desc()]).drop(SOURCE_ID)

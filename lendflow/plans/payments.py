@@ -24,7 +24,7 @@ from lendflow.operators.aggregates import grouped_quantiles
 from lendflow.operators.joins import broadcast_if_small, join_splitting_hot_keys
 from lendflow.operators.sequences import gap_days, running_total
 from lendflow.plans import sql
-from lendflow.sources.parquet import new_workspace, read_raw, read_table, write_table
+from lendflow.sources.parquet import cut_lineage, new_workspace, read_raw, read_table, write_table
 from lendflow.sources.tables import APPLICATIONS, CURATED, PAYMENTS
 
 
@@ -146,7 +146,7 @@ def orphan_payments(payments: DataFrame, applications: DataFrame) -> DataFrame:
     dp = distinct_payments(payments, fields=("prestamo",)).select("folio", "prestamo", "loan_id")
     loans = dp.filter(has_loan()).select("loan_id").distinct()
     ids = applications.select(F.col("id").alias("app_id")).distinct()
-    unknown = loans.join(ids, loans["loan_id"] == ids["app_id"], "left_anti")
+    unknown = cut_lineage(loans.join(ids, loans["loan_id"] == ids["app_id"], "left_anti"))
     unreadable = dp.filter(F.col("loan_id").isNull()).withColumn("reason", F.lit("unreadable"))
     unmatched = dp.join(broadcast_if_small(unknown), "loan_id", "left_semi").withColumn("reason", F.lit("unknown"))
     return unreadable.unionByName(unmatched).select("folio", "prestamo", "reason")
@@ -240,13 +240,14 @@ def payment_anomaly_scores(payments: DataFrame, applications: DataFrame) -> Data
     payments never move.
     """
     dp = distinct_payments(payments, fields=("cantidad", "prestamo", "canal")).select("folio", "loan_id", "canal", "amount")
+    dp = cut_lineage(dp)
     loan_stats = (
         dp.filter(has_loan())
         .groupBy("loan_id")
         .agg(F.avg("amount").alias("loan_mean"), F.stddev_samp("amount").alias("loan_sd"))
     )
     channel_stats = dp.groupBy("canal").agg(F.avg("amount").alias("channel_mean"), F.stddev_samp("amount").alias("channel_sd"))
-    requested = applications.groupBy(F.col("id").cast("int").alias("loan_id")).agg(F.max("monto").alias("requested"))
+    requested = applications.groupBy(F.col("id").alias("loan_id")).agg(F.max("monto").alias("requested"))
     per_loan = loan_stats.join(requested, "loan_id", "left")
     scored = join_splitting_hot_keys(dp, per_loan, "loan_id", other_has_unique_keys=True).join(
         broadcast_if_small(channel_stats, 10_000), "canal", "left"

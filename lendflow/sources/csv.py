@@ -21,12 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendflow.functions.convert import DECIMAL_TEXT, INTEGER_TEXT
+
 # Bytes 0x80-0xFF as ISO-8859-1 sees them, and as code page 850 defines them.
 # Both strings come from Python's standard codecs.
 _HIGH_BYTES = bytes(range(0x80, 0x100))
 LATIN1_HIGH = _HIGH_BYTES.decode("latin-1")
 CP850_HIGH = _HIGH_BYTES.decode("cp850")
 
+# Timestamps are written with all their microseconds.
+TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 _SPARK_CHARSETS = {"utf-8", "utf8", "iso-8859-1", "latin1", "us-ascii", "utf-16", "utf-16le", "utf-16be", "utf-32"}
 
 
@@ -51,13 +56,15 @@ def read_csv(
     multiline: bool = False,
     encoding: str = "UTF-8",
     null_tokens: Iterable[str] = (),
+    infer: bool = False,
 ) -> DataFrame:
     """Read headed CSV file(s), binding ``schema`` columns by header name.
 
     ``multiline`` keeps line breaks inside quoted fields; such files cannot be
     split, so give a folder of several files to read them in parallel.
     ``null_tokens`` lists extra texts that mean NULL; an empty unquoted field
-    is always NULL. Without ``schema`` every column is returned as text.
+    is always NULL. Without ``schema`` every column is returned as text, or,
+    with ``infer``, as :func:`infer_numbers` types it.
     """
     enc = encoding.lower()
     cp850 = enc in {"cp850", "ibm850", "850"}
@@ -83,7 +90,8 @@ def read_csv(
 
     header = {(_decode_name(n) if cp850 else n): n for n in raw.columns}
     if schema is None:
-        return raw.select(*[text(raw_name).alias(name) for name, raw_name in header.items()])
+        texts = raw.select(*[text(raw_name).alias(name) for name, raw_name in header.items()])
+        return infer_numbers(texts) if infer else texts
     by_lower = {name.lower(): raw_name for name, raw_name in header.items()}
     cols = []
     for field in schema.fields:
@@ -97,6 +105,25 @@ def read_csv(
     return raw.select(*cols)
 
 
+def infer_numbers(df: DataFrame) -> DataFrame:
+    """Text columns as bigint where every value is a whole number, as double where every value is a number.
+
+    NULLs do not count, so gaps do not change a column's type. Dates, columns
+    without values and everything else stay text. Reads ``df`` once more.
+    """
+    values = {name: F.trim(F.col(f"`{name}`")) for name in df.columns}
+    fits = df.agg(*[
+        F.bool_and(F.when(value.isNotNull(), value.rlike(pattern) & value.try_cast(kind).isNotNull())).alias(f"{i} {kind}")
+        for i, value in enumerate(values.values())
+        for kind, pattern in (("bigint", INTEGER_TEXT), ("double", DECIMAL_TEXT))
+    ]).first().asDict()
+    kinds = [next((k for k in ("bigint", "double") if fits[f"{i} {k}"]), None) for i in range(len(values))]
+    return df.select(*[
+        (value.try_cast(kind) if kind else F.col(f"`{name}`")).alias(name)
+        for (name, value), kind in zip(values.items(), kinds, strict=True)
+    ])
+
+
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", single_file: bool = False) -> str:
     """Write headed CSV that :func:`read_csv` reads back to the same rows.
 
@@ -121,6 +148,7 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", single_file: bo
         .option("header", True)
         .option("escape", '"')
         .option("encoding", "ISO-8859-1" if cp850 else encoding)
+        .option("timestampNTZFormat", TIMESTAMP_TEXT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

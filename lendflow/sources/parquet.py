@@ -52,6 +52,7 @@ def write_sample(df: DataFrame, path: str, n: int = 10, order_by: Sequence[str]
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -5,11 +5,11 @@ watermarks need a ``timestamp``. :func:`arrival_instant` reads the stored
 wall-clock value as UTC microseconds, which is the same in every session
 time zone, and :func:`instant_to_wall_clock` turns window bounds back.
 
-Deduplication. A redelivered slip is an exact copy of the original, so it has
-the same arrival time. ``dropDuplicatesWithinWatermark`` keeps each folio's
-first row and forgets the folio once the watermark has passed its arrival
-time plus the tolerance, so the dedup state holds only recent folios instead
-of every folio ever seen.
+Deduplication. A redelivered slip is an exact copy of the original and may
+come at any later time, as may files that were held up. Money must not vanish,
+so no watermark discards rows: the state remembers every folio. It grows by a
+few bytes per slip; long-running deployments keep it on disk with Spark's
+RocksDB state store.
 
 Sinks. Row-level results go to a Parquet file sink, which commits each
 micro-batch through its metadata log: a restarted query neither loses nor
@@ -30,8 +30,6 @@ from lendflow.operators.merge import BATCH, read_batches
 from lendflow.sources.tables import RAW_SCHEMAS
 
 EVENT_TIME = "arrived"
-# How far behind the newest arrival a redelivered copy may still arrive.
-DEFAULT_COPY_TOLERANCE = "1 day"
 
 
 _DAY_MICROS = 86_400_000_000
@@ -84,9 +82,9 @@ def read_payment_stream(spark: SparkSession, source_dir: str, max_files_per_trig
     return stream.withColumn(EVENT_TIME, arrival_instant("recibido"))
 
 
-def distinct_slips(stream: DataFrame, tolerance: str = DEFAULT_COPY_TOLERANCE) -> DataFrame:
-    """Each folio's first row; copies arriving within ``tolerance`` are dropped."""
-    return stream.withWatermark(EVENT_TIME, tolerance).dropDuplicatesWithinWatermark(["folio"])
+def distinct_slips(stream: DataFrame) -> DataFrame:
+    """Each folio's first row, however late it or its copies arrive."""
+    return stream.dropDuplicates(["folio"])
 
 
 def run_to_completion(writer: DataStreamWriter, checkpoint_dir: str, path: str | None = None) -> None:

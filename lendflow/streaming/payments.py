@@ -84,11 +84,10 @@ def late_payments_stream(stream: DataFrame, after_days: int = LATE_AFTER_DAYS) -
     )
 
 
-def hourly_rows_stream(stream: DataFrame, tolerance: str = "1 hour") -> DataFrame:
-    """Rows arriving per hour, copies included."""
+def hourly_rows_stream(stream: DataFrame) -> DataFrame:
+    """Rows arriving per hour, copies included, also those landed much later."""
     return (
-        stream.withWatermark(EVENT_TIME, tolerance)
-        .groupBy(F.window(EVENT_TIME, "1 hour"))
+        stream.groupBy(F.window(EVENT_TIME, "1 hour"))
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(instant_to_wall_clock("window.start").alias("hour_start"), "rows")
     )
@@ -152,8 +151,7 @@ def land_hourly_arrivals(spark: SparkSession, source_dir: str, sink_dir: str, ch
     """Rows and distinct folios per arrival hour.
 
     Two small aggregating queries share the source: one counts every row,
-    the other counts folios after deduplication. Their state is one row per
-    open hour and is dropped once the watermark passes the hour.
+    the other counts folios after deduplication.
     """
     rows = hourly_rows_stream(read_payment_stream(spark, source_dir, max_files_per_trigger))
     folios = hourly_folios_stream(read_payment_stream(spark, source_dir, max_files_per_trigger))

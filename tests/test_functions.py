@@ -148,3 +148,10 @@ def test_rate_is_narrowed_before_the_mean(spark):
     assert abs(got["basico"][0] - 4.1) < 1e-6
     assert got[None][2] == 5.0
     assert got["vacio"] == (None, None, None)
+
+
+def test_strict_parsers_reject_a_trailing_line_feed(spark):
+    row = spark.range(1).select(
+        parse_date(F.lit("2019-01-02\n")).alias("a"), parse_loan_id(F.lit("[12\n]")).alias("b"), parse_float(F.lit("3\n")).alias("c")
+    ).first()
+    assert tuple(row) == (None, None, None)

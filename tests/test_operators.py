@@ -90,3 +90,10 @@ def test_hot_key_join_equals_plain_join(spark):
     want = sorted(map(repr, fact.join(unique, "k", "left").collect()))
     got = sorted(map(repr, join_splitting_hot_keys(fact, unique, "k", "left", other_has_unique_keys=True).collect()))
     assert got == want
+
+
+def test_components_of_a_long_descending_chain(spark):
+    ids = [0, *range(150, 0, -1)]
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "src bigint, dst bigint")
+    got = connected_components(spark.range(152).toDF("id"), [links]).collect()
+    assert {r.id: r.component for r in got} == {k: 0 if k < 151 else k for k in range(152)}

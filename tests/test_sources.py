@@ -72,3 +72,17 @@ def test_publish_writes_table_and_sample(spark, scratch):
     sample = read_sample(spark, f"{scratch}/samples/demo", written.schema)
     assert _rows(sample) == _rows(df.filter("id < 10"))
     assert len(glob.glob(f"{scratch}/samples/demo/*.csv")) == 1
+
+
+def test_csv_keeps_microseconds(spark, scratch):
+    df = spark.sql("select 1 id, timestamp_ntz'2020-01-02 03:04:05.123456' at")
+    write_csv(df, f"{scratch}/csv")
+    assert read_csv(spark, f"{scratch}/csv", df.schema).collect() == df.collect()
+
+
+def test_csv_type_inference(spark, scratch):
+    rows = [("1", "1.5", "2020-01-02", "x", None), (None, "2", None, "3", None), ("-7", "NA", "2020-01-03", None, None)]
+    write_csv(spark.createDataFrame(rows, "a string, b string, c string, d string, e string"), f"{scratch}/csv")
+    got = read_csv(spark, f"{scratch}/csv", null_tokens=["NA"], infer=True)
+    assert [t for _, t in got.dtypes] == ["bigint", "double", "string", "string", "string"]
+    assert {r.a for r in got.collect()} == {1, None, -7}

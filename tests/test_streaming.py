@@ -141,3 +141,16 @@ def test_event_time_ignores_the_session_zone(spark):
         assert r.micros == round(r.t.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
         assert r.back == r.t
         assert r.hour == r.t.replace(minute=0, second=0, microsecond=0)
+
+
+def test_files_held_up_for_days_are_counted_and_replays_change_nothing(spark, scratch):
+    """Made-up feed: a newest slip first, then one received four days earlier, then a copy of it."""
+    source, held_up = f"{scratch}/src", (7, "2019-01-15", 30.0, "[17]", "cajero", _ts(16))
+    totals = []
+    for rows in ([(6, "2019-01-19", 20.0, "[17]", "cajero", _ts(20))], [held_up], [held_up], []):
+        if rows:
+            _land(spark, rows, source)
+        loans = jobs.land_loan_running_totals(spark, source, f"{scratch}/loans", f"{scratch}/ck1").first()
+        hours = jobs.land_hourly_arrivals(spark, source, f"{scratch}/hours", f"{scratch}/ck2").collect()
+        totals.append((loans.payments, loans.paid, sum(r.rows for r in hours), sum(r.folios for r in hours)))
+    assert totals == [(1, 20.0, 1, 1), (2, 50.0, 2, 2), (2, 50.0, 3, 2), (2, 50.0, 3, 2)]
