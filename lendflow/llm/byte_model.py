@@ -18,7 +18,8 @@ from lendflow.llm.encode import utf8
 from lendflow.llm.hash_array import HashArray
 from lendflow.llm.words import chunks
 
-MERGED_GRAMS = 4_000_000
+MERGED_GRAMS = 2_000_000
+COUNTED_BYTES = 2 << 20
 
 
 def pack_grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +59,7 @@ def count_grams(docs: DataFrame, order: int, prepare: Callable[[bytes], bytes])
             return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "c"])
 
         for batch in batches:
-            for texts in chunks(utf8(batch.column(0)), 8 << 20):
+            for texts in chunks(utf8(batch.column(0)), COUNTED_BYTES):
                 parts.append(np.unique(pack_grams([prepare(t) for t in texts], order)[0], return_counts=True))
                 held += len(parts[-1][0])
                 if held > MERGED_GRAMS:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 CACHED_CHUNKS = 500_000
+COPIED_TEXTS = 256
 
 # A chunk that ends in plain punctuation after a letter: both parts are encoded on their own.
 _TRAILING = re.compile(rb"(.*[A-Za-z])([.,;:!?*$%&#|]+)", re.DOTALL)
@@ -70,6 +72,8 @@ def chunk_encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
-def utf8(column: pa.Array) -> list[bytes | None]:
-    """A text column as UTF-8 bytes."""
-    return column.cast(pa.binary()).to_pylist()
+def utf8(column: pa.Array) -> Iterator[bytes | None]:
+    """The texts of a column as UTF-8 bytes, a few hundred at a time so that a batch is not held twice."""
+    texts = column.cast(pa.binary())
+    for at in range(0, len(texts), COPIED_TEXTS):
+        yield from texts.slice(at, COPIED_TEXTS).to_pylist()

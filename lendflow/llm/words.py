@@ -6,12 +6,12 @@ bytes of a buffer gives the hash of any span as a difference of two sums.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -36,7 +36,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
 
 
-def chunks(texts: list[bytes | None], size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+def chunks(texts: Iterable[bytes | None], size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     """Runs of consecutive texts of about ``size`` bytes; a null text becomes an empty one."""
     part, held = [], 0
     for text in texts:
@@ -52,7 +52,7 @@ def chunks(texts: list[bytes | None], size: int = CHUNK_BYTES) -> Iterator[list[
 def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin, with the end as last entry."""
     data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-    powers, inverses = _powers(max(20, len(data).bit_length()))
+    powers, inverses = _powers(max(19, len(data).bit_length()))
     blank = _SPACE[data]
     before = np.concatenate(([True], blank[:-1]))
     starts, ends = np.flatnonzero(~blank & before), np.flatnonzero(blank & ~before)
