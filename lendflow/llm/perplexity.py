@@ -5,8 +5,9 @@ documents. Grams below a share of one in a million are left to the shorter
 ones, so each level holds a million grams at most and the model can be
 broadcast at any corpus size. A document's perplexity per letter or digit is
 compared with the band of its language: text far above it is noise or spends
-its surprise on symbols, far below it is repetition or boilerplate. Bands are the median plus and minus a multiple of
-the median deviation, so a language without odd documents loses none.
+its surprise on symbols, far below it is repetition or boilerplate. Bands are
+the median plus and minus a multiple of the median deviation, so a language
+without odd documents loses none.
 """
 
 from __future__ import annotations
