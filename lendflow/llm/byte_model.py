@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendflow.llm.batches import map_batches
 from lendflow.llm.encode import utf8
 from lendflow.llm.hash_array import HashArray
 from lendflow.llm.words import chunks
@@ -71,7 +72,7 @@ def count_grams(docs: DataFrame, order: int, prepare: Callable[[bytes], bytes])
         if parts:
             yield emit()
 
-    return docs.mapInArrow(count, "gram bigint, c bigint").groupBy("gram").agg(F.sum("c").alias("c"))
+    return map_batches(docs, count, "gram bigint, c bigint").groupBy("gram").agg(F.sum("c").alias("c"))
 
 
 def context_of(gram: Column) -> Column:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendflow.llm.batches import map_batches
 from lendflow.llm.encode import chunk_encoder, utf8, vocabulary_path
 from lendflow.sources.parquet import read_raw
 
@@ -35,7 +36,7 @@ def length_histogram(docs: DataFrame, tokenizer: str | None = None, text: str =
             [pa.array(list(lengths), pa.int64()), pa.array(list(lengths.values()), pa.int64())], ["length", "documents"]
         )
 
-    counts = docs.select(F.col(text)).mapInArrow(count, "length bigint, documents bigint")
+    counts = map_batches(docs.select(F.col(text)), count, "length bigint, documents bigint")
     return counts.groupBy("length").agg(F.sum("documents").alias("documents"))
 
 

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.llm.batches import map_batches
 from lendflow.llm.encode import utf8
 from lendflow.llm.selection import drop_documents, keep_one_row
 from lendflow.llm.words import chunks, hash_words, mix, windows
@@ -99,7 +100,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in SIGNATURES.split(", ")])
                 at += len(sets)
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(sign, SIGNATURES)
+    return map_batches(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), sign, SIGNATURES)
 
 
 def likely_forest(sketches: np.ndarray, most_bits: int) -> list[tuple[int, int]]:
@@ -144,7 +145,7 @@ def likely_links(nodes: DataFrame, most_bits: int) -> DataFrame:
             pairs = np.array(list(links), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["src", "dst"])
 
-    return buckets.select("members").mapInArrow(link, "src bigint, dst bigint").distinct()
+    return map_batches(buckets.select("members"), link, "src bigint, dst bigint").distinct()
 
 
 class SetIndex:
@@ -269,7 +270,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     )
     same = F.col("d.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.xxhash64("d.text") == F.col("b.text_key"))
     texts = docs.select("doc_id", "text").alias("d").join(broadcast_if_small(bearers, 1_000_000).alias("b"), same).select("node", "text")
-    texts.mapInArrow(to_sets, "node bigint, shingles binary").dropDuplicates(["node"]).write.parquet(f"{place}/sets")
+    map_batches(texts, to_sets, "node bigint, shingles binary").dropDuplicates(["node"]).write.parquet(f"{place}/sets")
 
     links = confirmed_links(spark.read.parquet(f"{place}/sets"), zones, percent)
     groups = connected_components(zones.select(F.col("node").alias("id")), [links])

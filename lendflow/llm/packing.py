@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.llm.batches import map_batches
 from lendflow.llm.encode import chunk_encoder, utf8, vocabulary_path
 from lendflow.sources.parquet import new_workspace, read_raw
 
@@ -120,7 +121,7 @@ def document_pieces(docs: DataFrame, tokenizer: str | None, capacity: int, end_i
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return map_batches(docs.select("doc_id", "text"), cut, PIECES)
 
 
 def pack_documents(

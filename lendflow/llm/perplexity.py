@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.llm.batches import map_batches
 from lendflow.llm.byte_model import BackoffModel, context_of, count_grams, last_bytes
 from lendflow.llm.encode import utf8
 from lendflow.llm.words import chunks, hash_words, windows
@@ -120,7 +121,7 @@ def measure_texts(docs: DataFrame, model: BackoffModel, keys: list[str]) -> Data
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], *columns], [*keys, *names])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.select(*keys).schema)
-    return docs.select(*keys, "text").mapInArrow(measure, f"{fields}, {MEASURES}")
+    return map_batches(docs.select(*keys, "text"), measure, f"{fields}, {MEASURES}")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

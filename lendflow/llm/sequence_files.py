@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendflow.llm.batches import map_batches
 from lendflow.llm.encode import chunk_encoder, utf8, vocabulary_path
 from lendflow.sources.parquet import new_workspace, read_raw
 
@@ -128,7 +129,7 @@ def write_sequences(
             writer.close()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(write, INDEX).write.parquet(f"{path}/index")
+    map_batches(ordered, write, INDEX).write.parquet(f"{path}/index")
     return docs.sparkSession.read.parquet(f"{path}/index")
 
 

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.llm.batches import map_batches
 from lendflow.llm.encode import utf8
 from lendflow.llm.folds import fold
 from lendflow.llm.hash_array import HashArray
@@ -34,6 +35,7 @@ ROOT_SHARE = 4_000_000  # words rarer than one in so many are joined, not broadc
 HELD_SHARE = 2_000_000
 DIVERGENCE = 8.0  # least log-likelihood gain, in nats, that makes a context a state
 DISCOUNT = 0.7
+COUNTED_BYTES = 32 << 20  # texts whose counts a task adds up before it passes them on
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 
 
@@ -72,22 +74,21 @@ def count_runs(docs: DataFrame, held: list[HashArray]) -> DataFrame:
     shorter = docs.sparkSession.sparkContext.broadcast(held)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in chunks(utf8(batch.column(0)), 32 << 20):
-                pairs = []
-                for part in chunks(texts):
-                    *_, (_, context, suffix, known) = runs_of(*tokens_of(part), shorter.value)
-                    pairs.append(np.stack([context[known], suffix[known]]))
-                context, suffix = np.concatenate(pairs, axis=1)
-                order = np.lexsort((suffix, context))
-                context, suffix = context[order], suffix[order]
-                changes = (context[1:] != context[:-1]) | (suffix[1:] != suffix[:-1])
-                new = np.flatnonzero(np.append(True, changes)[: len(order)])
-                counts = np.diff(np.append(new, len(order)))
-                columns = [pa.array(context[new].view(np.int64)), pa.array(suffix[new].view(np.int64)), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["context", "suffix", "c"])
-
-    counted = docs.mapInArrow(count, "context bigint, suffix bigint, c bigint")
+        for texts in chunks((t for batch in batches for t in utf8(batch.column(0))), COUNTED_BYTES):
+            pairs = []
+            for part in chunks(texts):
+                *_, (_, context, suffix, known) = runs_of(*tokens_of(part), shorter.value)
+                pairs.append(np.stack([context[known], suffix[known]]))
+            context, suffix = np.concatenate(pairs, axis=1)
+            order = np.lexsort((suffix, context))
+            context, suffix = context[order], suffix[order]
+            changes = (context[1:] != context[:-1]) | (suffix[1:] != suffix[:-1])
+            new = np.flatnonzero(np.append(True, changes)[: len(order)])
+            counts = np.diff(np.append(new, len(order)))
+            columns = [pa.array(context[new].view(np.int64)), pa.array(suffix[new].view(np.int64)), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["context", "suffix", "c"])
+
+    counted = map_batches(docs, count, "context bigint, suffix bigint, c bigint")
     return counted.groupBy("context", "suffix").agg(F.sum("c").alias("c"))
 
 
@@ -151,13 +152,12 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``(word, c)``: hash and count of each distinct token of the only column of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in chunks(utf8(batch.column(0)), 32 << 20):
-                tokens = np.concatenate([tokens_of(part)[0] for part in chunks(texts)])
-                words, counts = np.unique(tokens, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "c"])
+        for texts in chunks((t for batch in batches for t in utf8(batch.column(0))), COUNTED_BYTES):
+            tokens = np.concatenate([tokens_of(part)[0] for part in chunks(texts)])
+            words, counts = np.unique(tokens, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "c"])
 
-    return docs.mapInArrow(count, "word bigint, c bigint").groupBy("word").agg(F.sum("c").alias("c"))
+    return map_batches(docs, count, "word bigint, c bigint").groupBy("word").agg(F.sum("c").alias("c"))
 
 
 SCORES = (
@@ -205,7 +205,7 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in SCORES.split(", ")])
                 row, at = row + n, at + n
 
-    docs.select("doc_id", "held_out", "text").mapInArrow(score, SCORES).write.parquet(f"{place}/scores")
+    map_batches(docs.select("doc_id", "held_out", "text"), score, SCORES).write.parquet(f"{place}/scores")
     scored = spark.read.parquet(f"{place}/scores")
     rare = (
         scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left")

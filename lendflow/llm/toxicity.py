@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.llm.batches import map_batches
 from lendflow.llm.folds import fold
 from lendflow.sources.parquet import read_raw
 
@@ -121,7 +122,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, penalty: float = SWAP_PEN
     seen = F.col("clean") + F.col("bad")
     surplus = F.col("bad") - seen * bad / (clean + bad)
     chi = surplus * surplus / (seen * (clean * bad / (clean + bad) ** 2)) / (1 - seen / (clean + bad + 1))
-    counted = texts.mapInArrow(count, "feature string, clean bigint, bad bigint")
+    counted = map_batches(texts, count, "feature string, clean bigint, bad bigint")
     best = (
         counted.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad"))
         .filter((seen >= 3) & (chi >= LEAST_CHI_SQUARE)).orderBy(chi.desc(), "feature").limit(MOST_FEATURES).collect()
@@ -142,7 +143,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, penalty: float = SWAP_PEN
             if rows:
                 yield pa.RecordBatch.from_arrays(columns, ["toxic", "own", "copy"])
 
-    rows = texts.mapInArrow(encode, "toxic int, own array<int>, copy array<int>").toArrow().to_pylist()
+    rows = map_batches(texts, encode, "toxic int, own array<int>, copy array<int>").toArrow().to_pylist()
     x = np.zeros((len(rows), len(features) + 1), np.float32)
     x[:, -1] = 1
     swaps = []
@@ -170,7 +171,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores = [held.value.score(t) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double")
+    return map_batches(docs.select("doc_id", "text"), score, "doc_id bigint, score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -181,7 +182,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
         for batch in batches:
             yield batch.filter(pa.array([held.value.score(t) < threshold for t in batch.column(text).to_pylist()], pa.bool_()))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return map_batches(docs, clean, docs.schema)
 
 
 def run_score_toxicity(spark: SparkSession, root: str) -> DataFrame:
