@@ -8,7 +8,7 @@ its words' chances. Chains run over spans of at most ``SPAN_WORDS`` words, all
 spans of a batch side by side.
 
 Training sees a bounded number of documents per language (``DOCS_PER_LANGUAGE``)
-and joins pieces of them into texts that switch languages.
+and joins passages of them into texts that switch languages.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.llm.batches import map_batches
 from lendflow.llm.folds import fold
 from lendflow.llm.words import chunks
 from lendflow.sources.parquet import read_raw
 
 SPAN_WORDS = 64
 DOCS_PER_LANGUAGE = 300
-TRAINING_BYTES = 2000  # of each training document
+PASSAGE_LETTERS = 2000  # of each training document, from a place picked by hash
 MOST_LANGUAGES = 100
 TABLE_BITS = 18
 GRAMS = (1, 2, 3, 4)
@@ -192,7 +193,9 @@ def train_language(docs: DataFrame) -> LanguageModel | None:
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     picked = labelled.join(F.broadcast(sizes), "lang").filter(draw * F.col("count") < DOCS_PER_LANGUAGE)
-    rows = picked.select("lang", F.substring("text", 1, TRAINING_BYTES).alias("text")).orderBy(draw).collect()
+    start = F.pmod(F.xxhash64("text", "doc_id"), F.greatest(F.length("text") - PASSAGE_LETTERS, F.lit(1))) + 1
+    passage = F.substr("text", start.cast("int"), F.lit(PASSAGE_LETTERS))
+    rows = picked.select("lang", passage.alias("text")).orderBy(draw).collect()
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})
@@ -227,7 +230,7 @@ def detect_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             columns = [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(detect, "doc_id bigint, lang_pred string, score double")
+    return map_batches(docs.select("doc_id", "text"), detect, "doc_id bigint, lang_pred string, score double")
 
 
 def run_detect_language(spark: SparkSession, root: str) -> DataFrame:
