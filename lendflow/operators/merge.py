@@ -42,7 +42,9 @@ def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame
         raise
 
 
-def insert_new_keys(table_path: str, batch: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
+def insert_new_keys(
+    table_path: str, batch: DataFrame, batch_id: int, keys: Sequence[str], period: str | None = None
+) -> DataFrame:
     """Add the rows of ``batch`` whose key the table does not hold; return the new rows written.
 
     Keys already present in earlier batches are skipped, and a key repeated
@@ -50,6 +52,10 @@ def insert_new_keys(table_path: str, batch: DataFrame, batch_id: int, keys: Sequ
     from the comparison, so a rerun rewrites the same rows. The table's keys
     are first cut to those of the batch with a semi-join that broadcasts the
     batch's keys when they are few, so the table is scanned but not shuffled.
+
+    ``period`` names a column, such as the month of arrival, that is the same
+    in all rows of a key and has few values. The table is then laid out by it,
+    and only folders of the batch's own periods are read.
     """
     spark = batch.sparkSession
     keys = list(keys)
@@ -57,13 +63,14 @@ def insert_new_keys(table_path: str, batch: DataFrame, batch_id: int, keys: Sequ
     existing = read_batches(spark, table_path)
     if existing is not None:
         batch_keys = broadcast_if_small(fresh.select(*keys), MAX_BROADCAST_KEYS)
-        held = (
-            existing.filter(F.col(BATCH) != F.lit(int(batch_id)))
-            .select(*keys)
-            .join(batch_keys, keys, "left_semi")
-        )
+        others = existing.filter(F.col(BATCH) != F.lit(int(batch_id)))
+        if period:
+            periods = [r[0] for r in batch.select(period).distinct().collect()]
+            others = others.filter(F.col(period).isin(periods) | F.col(period).isNull())
+        held = others.select(*keys).join(batch_keys, keys, "left_semi")
         fresh = fresh.join(held, keys, "left_anti")
-    fresh.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
+    writer = fresh.hint("rebalance", period).write.partitionBy(period) if period else fresh.write
+    writer.mode("overwrite").parquet(_batch_path(table_path, batch_id))
     return spark.read.parquet(_batch_path(table_path, batch_id))
 
 

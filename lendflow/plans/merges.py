@@ -20,29 +20,35 @@ from lendflow.plans.curate import clean_borrowers
 from lendflow.plans.payments import typed_payments
 
 
+# Month in which a slip was received, which its copies share.
+ARRIVAL_MONTH = "arrival_month"
 # The borrower id as delivered, beside the curated 32-bit ``ID``, which is NULL for larger ids.
 SOURCE_ID = "SOURCE_ID"
 
 
 def typed_payment_rows(payments: DataFrame) -> DataFrame:
-    """Raw payments as the curated typed payment rows, keyed by slip number."""
+    """Raw payments as the curated typed payment rows, keyed by slip number, with their month of arrival."""
     typed = typed_payments(payments)
     return typed.select(
         "folio",
         F.col("paid_on").alias("FECHA_PAGO"),
         F.col("amount").cast("float").alias("CANTIDAD"),
         F.col("loan_id").alias("SOLICITUD_ID"),
+        F.trunc("recibido", "month").alias(ARRIVAL_MONTH),
     )
 
 
 def merge_payment_batch(table_path: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Insert the slips of a raw payment batch that the typed table does not hold yet."""
-    return insert_new_keys(table_path, typed_payment_rows(batch), batch_id, ["folio"])
+    """Insert the slips of a raw payment batch that the typed table does not hold yet.
+
+    Only the table's slips of the batch's own months of arrival are read.
+    """
+    return insert_new_keys(table_path, typed_payment_rows(batch), batch_id, ["folio"], ARRIVAL_MONTH)
 
 
 def merged_payments(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed payment table: one row per slip merged so far."""
-    return read_batches(spark, table_path).drop(BATCH)
+    return read_batches(spark, table_path).drop(BATCH, ARRIVAL_MONTH)
 
 
 def merge_borrower_extract(table_path: str, extract: DataFrame, extract_id: int) -> None:

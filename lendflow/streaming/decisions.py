@@ -2,23 +2,32 @@
 
 Decisions arrive as files; applications are a complete table known before
 the stream starts. Each micro-batch of decisions is cleaned and joined to
-the curated applications (a stream-static left join), producing exactly the
-rows of the batch enrichment, and appended to a curated table through the
-file sink's commit log.
+the applications that it names, producing exactly the rows of the batch
+enrichment. A batch has a folder of its own in the curated table, which is
+replaced if the batch is run again, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendflow.operators.joins import broadcast_if_small
+from lendflow.operators.merge import BATCH, read_batches
 from lendflow.plans.curate import clean_applications, clean_decisions
 from lendflow.plans.enrich import applications_expanded
-from lendflow.streaming.feed import append_files, read_table_stream
+from lendflow.streaming.feed import read_table_stream, run_to_completion, write_changes
 
 
-def enriched_decisions_stream(decisions: DataFrame, applications: DataFrame) -> DataFrame:
-    """Raw decision stream joined to raw applications, both cleaned on the way."""
-    return applications_expanded(clean_decisions(decisions), clean_applications(applications))
+def enriched_decisions(decisions: DataFrame, applications: DataFrame) -> DataFrame:
+    """A batch of raw decisions joined to raw applications, both cleaned on the way.
+
+    Applications are first cut to those that the batch names; a batch with few
+    ids has them broadcast, so the large table is read but never shuffled.
+    """
+    cleaned = clean_decisions(decisions)
+    named = broadcast_if_small(cleaned.select(F.col("SOLICITUD_ID").alias("ID")).distinct())
+    return applications_expanded(cleaned, clean_applications(applications).join(named, "ID", "left_semi"))
 
 
 def land_enriched_decisions(
@@ -30,5 +39,8 @@ def land_enriched_decisions(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append enriched decisions as they arrive; returns the curated table."""
+    write = write_changes(sink_dir)
     stream = read_table_stream(spark, source_dir, "solicitudes_procesadas", max_files_per_trigger)
-    return append_files(enriched_decisions_stream(stream, applications), sink_dir, checkpoint_dir)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write(enriched_decisions(batch, applications), batch_id))
+    run_to_completion(writer, checkpoint_dir)
+    return read_batches(spark, sink_dir).drop(BATCH)

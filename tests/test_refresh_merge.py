@@ -53,3 +53,24 @@ def test_latest_versions_prefers_newest_batch(spark, scratch):
     append_versions(table, spark.createDataFrame([(1, "new"), (3, "added")], "k long, v string"), 2)
     got = sorted(tuple(r) for r in latest_versions(spark, table, ["k"]).collect())
     assert got == [(1, "new"), (2, "same"), (3, "added")]
+
+
+def test_payment_merge_keeps_slips_by_month_of_arrival(spark, scratch):
+    """Made-up slips: folio 1 is delivered again later, together with a new slip of its month."""
+    import datetime as dt
+
+    from lendflow.plans.merges import merge_payment_batch, merged_payments
+    from lendflow.sources.tables import RAW_SCHEMAS
+
+    def slips(*rows):
+        full = [(folio, "2019-01-01", 5.0, "[3]", "cajero", dt.datetime(2019, month, 2)) for folio, month in rows]
+        return spark.createDataFrame(full, RAW_SCHEMAS["pagos"])
+
+    table = f"{scratch}/payments"
+    merge_payment_batch(table, slips((1, 1), (2, 2)), 1)
+    february = spark.read.parquet(f"{table}/batch=1").filter("folio = 2").inputFiles()[0]
+    assert "arrival_month=2019-02-01" in february
+    for _ in range(2):
+        merge_payment_batch(table, slips((1, 1), (3, 1)), 2)
+    assert sorted(r.folio for r in merged_payments(spark, table).collect()) == [1, 2, 3]
+    assert [r.folio for r in spark.read.parquet(f"{table}/batch=2").collect()] == [3]
