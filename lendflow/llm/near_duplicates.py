@@ -290,11 +290,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     )
 
 
-def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of near copies: the one with the smallest id. Rows without words all stay."""
-    place = new_workspace(docs.sparkSession, "near-duplicates")
-    near_duplicates(docs).filter(F.col("group_key").isNotNull()).write.parquet(place)
-    rows = docs.sparkSession.read.parquet(place).groupBy("group_key", "doc_id", "text_key").count()
+def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group that ``near_duplicates`` found: the one with the smallest id."""
+    rows = groups.filter(F.col("group_key").isNotNull()).groupBy("group_key", "doc_id", "text_key").count()
     key = F.struct("doc_id", "text_key")
     crowded = rows.groupBy("group_key").agg(F.min(key).alias("first"), F.sum("count").alias("rows")).filter("rows > 1")
     members = rows.join(crowded, "group_key").withColumn("is_first", key.eqNullSafe(F.col("first")))
@@ -302,6 +300,13 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     return keep_one_row(single, members.filter(F.col("is_first") & (F.col("count") > 1)))
 
 
+def keep_one_per_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near copies: the one with the smallest id. Rows without words all stay."""
+    place = new_workspace(docs.sparkSession, "near-duplicates")
+    near_duplicates(docs).filter(F.col("group_key").isNotNull()).write.parquet(place)
+    return one_per_group(docs, docs.sparkSession.read.parquet(place))
+
+
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return near_duplicates(read_raw(spark, root, "documents")).drop("text_key", "group_key")

@@ -7,7 +7,8 @@ broadcast at any corpus size. A document's perplexity per letter or digit is
 compared with the band of its language: text far above it is noise or spends
 its surprise on symbols, far below it is repetition or boilerplate. Bands are
 the median plus and minus a multiple of the median deviation, so a language
-without odd documents loses none.
+without odd documents loses none. Near copies count once in the model and in
+the bands, so a text copied many times does not become the measure of others.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from lendflow.llm.batches import map_batches
 from lendflow.llm.byte_model import BackoffModel, context_of, count_grams, last_bytes
 from lendflow.llm.encode import utf8
+from lendflow.llm.near_duplicates import near_duplicates, one_per_group
 from lendflow.llm.words import chunks, hash_words, windows
 from lendflow.sources.parquet import new_workspace, read_raw
 
@@ -30,6 +32,7 @@ HELD_SHARE = 1_000_000  # grams and contexts rarer than one in so many are not h
 BAND_WIDTH = 6.0  # median deviations on either side
 SHORT_BYTES = 2000  # bands widen for texts shorter than this
 LEAST_DEVIATION = 0.004
+UPPER_HALF = 0.5001  # of an even number of deviations the larger middle one, so two texts are in each other's band
 
 SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))
@@ -124,6 +127,24 @@ def measure_texts(docs: DataFrame, model: BackoffModel, keys: list[str]) -> Data
     return map_batches(docs.select(*keys, "text"), measure, f"{fields}, {MEASURES}")
 
 
+def language_bands(usable: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(lang, middle, spread)`` of the measured texts, each group of near copies counted once in its language.
+
+    A group stands at one of its texts, and deviates as far as the farthest.
+    """
+    texts = usable.groupBy("lang", "text_key").agg(F.min("log_perplexity").alias("level"))
+    grouped = (
+        texts.join(groups.select("text_key", "group_key").distinct(), "text_key").groupBy("lang", "group_key")
+        .agg(F.min_by("level", "text_key").alias("level"), F.min("level").alias("lowest"), F.max("level").alias("highest"))
+    )
+    middle = grouped.groupBy("lang").agg(F.percentile_approx("level", 0.5).alias("middle"))
+    away = F.greatest(F.col("highest") - F.col("middle"), F.col("middle") - F.col("lowest"))
+    return (
+        grouped.alias("g").join(F.broadcast(middle).alias("b"), F.col("g.lang").eqNullSafe(F.col("b.lang"))).groupBy("b.lang")
+        .agg(F.first("middle").alias("middle"), F.percentile_approx(away, UPPER_HALF).alias("spread"))
+    )
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Measures and verdict of every document.
 
@@ -134,21 +155,17 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     place = new_workspace(spark, "perplexity")
-    count_grams(docs.select("text"), ORDER, bytes).write.parquet(f"{place}/grams")
+    near_duplicates(docs).select("doc_id", "text_key", "group_key").write.parquet(f"{place}/groups")
+    groups = spark.read.parquet(f"{place}/groups")
+    count_grams(one_per_group(docs.select("doc_id", "text"), groups).select("text"), ORDER, bytes).write.parquet(f"{place}/grams")
     model = kneser_ney(spark.read.parquet(f"{place}/grams"))
     keyed = docs.select("doc_id", "lang", F.xxhash64("text").alias("text_key"), "text")
     measure_texts(keyed, model, ["doc_id", "lang", "text_key"]).write.parquet(f"{place}/measures")
     measured = spark.read.parquet(f"{place}/measures").withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     )
-    usable = measured.filter(~F.col("base_failed"))
-    middle = usable.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5).alias("middle"))
+    spread = language_bands(measured.filter(~F.col("base_failed")), groups)
     own_language = F.col("m.lang").eqNullSafe(F.col("b.lang"))
-    away = F.abs(F.col("log_perplexity") - F.col("middle"))
-    spread = (
-        usable.alias("m").join(middle.alias("b"), own_language).groupBy("b.lang")
-        .agg(F.first("middle").alias("middle"), F.percentile_approx(away, 0.5).alias("spread"))
-    )
     short = F.sqrt(1 + F.lit(float(SHORT_BYTES)) / F.greatest(F.col("n_bytes"), F.lit(1)))
     width = BAND_WIDTH * F.greatest(F.col("spread"), F.lit(LEAST_DEVIATION)) * short
     return (

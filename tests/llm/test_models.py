@@ -24,6 +24,16 @@ def test_quality_counts_and_bands(spark):
     assert (got[951].n_words, got[951].word_chars, got[951].n_symbols, got[951].n_dup_lines) == (8, 31, 3, 1)
 
 
+def test_quality_bands_count_copies_once(spark):
+    clean = [(k, " ".join(words(k, 120 + k)), "aa") for k in range(150)]
+    copied = words(5000, 400)
+    copies = [(1000 + k, " ".join(copied), "aa") for k in range(300)]
+    near = [(2000 + k, " ".join([*copied[:399], f"end{k}"]), "aa") for k in range(300)]
+    pair = [(3000 + k, " ".join(words(7000 + min(k, 1), 200)), "bb") for k in range(20)]  # two texts, one of them copied
+    got = perplexity.judge_quality(table(spark, [*clean, *copies, *near, *pair])).collect()
+    assert len(got) == 770 and [r.doc_id for r in got if not r.kept] == []
+
+
 def test_quality_of_odd_rows(spark):
     got = perplexity.judge_quality(table(spark, odd_rows())).collect()
     assert len(got) == len(odd_rows())
