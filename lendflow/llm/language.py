@@ -8,12 +8,14 @@ its words' chances. Chains run over spans of at most ``SPAN_WORDS`` words, all
 spans of a batch side by side.
 
 Training sees a bounded number of documents per language (``DOCS_PER_LANGUAGE``)
-and joins passages of them into texts that switch languages.
+and joins passages of them into texts that switch languages. All languages are
+learnt. Where they are many, each epoch deals them anew into groups that learn
+to tell their own languages apart, so that only one group's texts are in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +24,20 @@ from pyspark.sql import functions as F
 
 from lendflow.llm.batches import map_batches
 from lendflow.llm.folds import fold
-from lendflow.llm.words import chunks
-from lendflow.sources.parquet import read_raw
+from lendflow.llm.words import CHUNK_BYTES, chunks
+from lendflow.sources.parquet import new_workspace, read_raw
 
 SPAN_WORDS = 64
 DOCS_PER_LANGUAGE = 300
 PASSAGE_LETTERS = 2000  # of each training document, from a place picked by hash
-MOST_LANGUAGES = 100
+GROUP_LANGUAGES = 32  # told apart at once in training
 TABLE_BITS = 18
+MOST_WEIGHTS = 1 << 25  # the feature table has fewer rows where languages are many
 GRAMS = (1, 2, 3, 4)
 EPOCHS = 8
 BATCH_SPANS = 192
 CACHED_WORDS = 400_000
+CACHED_SCORES = 40_000_000
 UNKNOWN = "und"
 
 # Every ASCII byte that is no letter separates words.
@@ -95,20 +99,73 @@ def chances(scores: np.ndarray, moves: np.ndarray, filled: np.ndarray, count_pai
         ahead = local[:, t] * after[:, t]
         here = filled[:, t]
         if count_pairs:
-            joint = before[here, t - 1, :, None] * step * ahead[here, None, :]
-            pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+            left, right = before[here, t - 1], ahead[here]
+            pairs += step * ((left / (left @ step * right).sum(axis=1, keepdims=True)).T @ right)
         after[:, t - 1] = np.where(here[:, None], ahead @ step.T, 1)
         after[:, t - 1] /= after[:, t - 1].sum(axis=1, keepdims=True)
     both = before * after
     return both / both.sum(axis=2, keepdims=True), pairs
 
 
+def word_scores(weights: np.ndarray, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Score of each language for each word."""
+    if not len(first):
+        return np.empty((0, weights.shape[1]), np.float32)
+    return np.add.reduceat(weights[features & np.uint32(len(weights) - 1)], first, axis=0)
+
+
+class Sample:
+    """Features and labels of all words of texts of one language each."""
+
+    def __init__(self, texts: list[bytes], labels: np.ndarray):
+        words = [words_of(t) for t in texts]
+        self.features, first = word_features([w for own in words for w in own])
+        self.known = np.repeat(labels, [len(own) for own in words])
+        self.ends = np.append(first, len(self.features))
+
+
+def learn(
+    sample: Sample, weights: np.ndarray, power: np.ndarray, moves: np.ndarray, move_power: np.ndarray, random: np.random.Generator
+) -> None:
+    """One pass over the sample, cut into pieces and joined at random; changes the arrays in place."""
+    features, known, ends = sample.features, sample.known, sample.ends
+    piece = SPAN_WORDS // 4
+    pieces = np.arange(len(known) // piece * piece).reshape(-1, piece)
+    # Three in four pieces keep their place, so that most neighbours share a language.
+    order = np.arange(len(pieces))
+    moved = np.flatnonzero(random.random(len(order)) < 0.25)
+    order[moved] = random.permutation(moved)
+    spans = pieces[order[: len(order) // 4 * 4]].reshape(-1, SPAN_WORDS)
+    for batch in np.array_split(random.permutation(len(spans)), max(1, len(spans) // BATCH_SPANS)):
+        if not len(batch):
+            continue
+        own = spans[batch].ravel()
+        counts = ends[own + 1] - ends[own]
+        starts = np.cumsum(counts) - counts
+        used = features[np.repeat(ends[own] - starts, counts) + np.arange(counts.sum())] & np.uint32(len(weights) - 1)
+        scores = word_scores(weights, used, starts).reshape(len(batch), SPAN_WORDS, -1)
+        chance, pairs = chances(scores, moves, np.ones(scores.shape[:2], bool), True)
+        truth = known[own].reshape(len(batch), SPAN_WORDS)
+        error = -chance
+        np.put_along_axis(error, truth[..., None], 1 + np.take_along_axis(error, truth[..., None], 2), 2)
+        error = np.repeat(error.reshape(len(own), -1), counts, axis=0)
+        for label in range(weights.shape[1]):
+            slope = np.bincount(used, error[:, label], minlength=len(weights)).astype(np.float32)
+            power[:, label] += slope**2
+            weights[:, label] += 0.1 * slope / np.sqrt(power[:, label])
+        seen = np.zeros_like(pairs)
+        np.add.at(seen, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
+        move_power += (seen - pairs) ** 2
+        moves += 0.1 * (seen - pairs) / np.sqrt(move_power)
+
+
 class LanguageModel:
     """Feature weights and transitions of the field."""
 
     def __init__(self, languages: list[str]):
         self.languages = languages
-        self.weights = np.zeros((1 << TABLE_BITS, len(languages)), np.float32)
+        bits = min(TABLE_BITS, max(1, (MOST_WEIGHTS // len(languages)).bit_length() - 1))
+        self.weights = np.zeros((1 << bits, len(languages)), np.float32)
         self.moves = np.zeros((len(languages), len(languages)))
         self.places: dict[bytes, int] = {}  # rows of known words in ``known``
         self.known = np.empty((0, len(languages)), np.float32)
@@ -116,56 +173,31 @@ class LanguageModel:
     def scores_of(self, words: list[bytes]) -> np.ndarray:
         """Score of each language for each word; words seen before are remembered, up to a limit."""
         new = list(set(words) - self.places.keys())
-        if len(self.places) + len(new) > CACHED_WORDS:
+        if len(self.places) + len(new) > min(CACHED_WORDS, CACHED_SCORES // len(self.languages)):
             self.places, self.known, new = {}, self.known[:0], list(set(words))
         if new:
             self.places.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.known = np.concatenate((self.known, self.word_scores(*word_features(new))))
+            self.known = np.concatenate((self.known, word_scores(self.weights, *word_features(new))))
         return self.known[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))]
 
-    def word_scores(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Score of each language for each word."""
-        if not len(first):
-            return np.empty((0, len(self.languages)), np.float32)
-        return np.add.reduceat(self.weights[features], first, axis=0)
-
-    def fit(self, texts: list[bytes], labels: list[int]) -> None:
-        """Learns from texts of one language each, cut into pieces and joined at random."""
-        words = [words_of(t) for t in texts]
-        features, first = word_features([w for own in words for w in own])
-        known = np.repeat(labels, [len(own) for own in words])
-        ends = np.append(first, len(features))
-        random = np.random.default_rng(1)
-        piece = SPAN_WORDS // 4
-        pieces = np.arange(len(known) // piece * piece).reshape(-1, piece)
+    def fit(self, texts_of: Callable[[np.ndarray], tuple[list[bytes], list[int]]]) -> None:
+        """Learns from texts of one language each, which ``texts_of`` returns with their labels for a group of labels."""
+        random, deal = np.random.default_rng(1), np.random.default_rng(2)
         power, move_power = np.full_like(self.weights, 1e-3), np.full_like(self.moves, 1.0)
+        met = np.zeros(self.moves.shape, bool)
+        n_groups, sample = -(-len(self.languages) // GROUP_LANGUAGES), None
         for _ in range(EPOCHS):
-            # Three in four pieces keep their place, so that most neighbours share a language.
-            order = np.arange(len(pieces))
-            moved = np.flatnonzero(random.random(len(order)) < 0.25)
-            order[moved] = random.permutation(moved)
-            spans = pieces[order[: len(order) // 4 * 4]].reshape(-1, SPAN_WORDS)
-            for batch in np.array_split(random.permutation(len(spans)), max(1, len(spans) // BATCH_SPANS)):
-                if not len(batch):
-                    continue
-                own = spans[batch].ravel()
-                counts = ends[own + 1] - ends[own]
-                starts = np.cumsum(counts) - counts
-                used = features[np.repeat(ends[own] - starts, counts) + np.arange(counts.sum())]
-                scores = self.word_scores(used, starts).reshape(len(batch), SPAN_WORDS, -1)
-                chance, pairs = chances(scores, self.moves, np.ones(scores.shape[:2], bool), True)
-                truth = known[own].reshape(len(batch), SPAN_WORDS)
-                error = -chance
-                np.put_along_axis(error, truth[..., None], 1 + np.take_along_axis(error, truth[..., None], 2), 2)
-                error = np.repeat(error.reshape(len(own), -1), counts, axis=0)
-                for label in range(len(self.languages)):
-                    slope = np.bincount(used, error[:, label], minlength=1 << TABLE_BITS).astype(np.float32)
-                    power[:, label] += slope**2
-                    self.weights[:, label] += 0.1 * slope / np.sqrt(power[:, label])
-                seen = np.zeros_like(pairs)
-                np.add.at(seen, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
-                move_power += (seen - pairs) ** 2
-                self.moves += 0.1 * (seen - pairs) / np.sqrt(move_power)
+            for group in map(np.sort, np.array_split(deal.permutation(len(self.languages)), n_groups)):
+                if sample is None or n_groups > 1:
+                    texts, labels = texts_of(group)
+                    sample = Sample(texts, np.searchsorted(group, labels))
+                pairs = np.ix_(group, group)
+                state = self.weights[:, group], power[:, group], self.moves[pairs], move_power[pairs]
+                learn(sample, *state, random)
+                self.weights[:, group], power[:, group], self.moves[pairs], move_power[pairs] = state
+                met[pairs] = True
+        if not met.all():  # languages that shared no group switch as often as others do
+            self.moves[~met] = self.moves[met & ~np.eye(len(met), dtype=bool)].mean()
 
     def label_texts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Chances of each language for every word, and where each text's words begin."""
@@ -180,27 +212,36 @@ class LanguageModel:
         filled = np.zeros(table.shape[:2], bool)
         table[row, inside % SPAN_WORDS] = scores
         filled[row, inside % SPAN_WORDS] = True
-        chance = chances(table, self.moves, filled)[0] if len(table) else table
-        return chance[row, inside % SPAN_WORDS], words
+        for part in np.array_split(np.arange(len(table)), -(-table.size // CACHED_SCORES)) if len(table) else []:
+            table[part] = chances(table[part], self.moves, filled[part])[0]
+        return table[row, inside % SPAN_WORDS], words
 
 
 def train_language(docs: DataFrame) -> LanguageModel | None:
-    """Learns the languages named in ``lang``, from up to ``DOCS_PER_LANGUAGE`` documents each, picked by hash.
+    """Learns all languages named in ``lang``, from up to ``DOCS_PER_LANGUAGE`` documents each, picked by hash.
 
-    The most frequent ``MOST_LANGUAGES`` are learnt. None without a labelled text.
+    None without a labelled text.
     """
     labelled = docs.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    sizes = labelled.groupBy("lang").count()
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     picked = labelled.join(F.broadcast(sizes), "lang").filter(draw * F.col("count") < DOCS_PER_LANGUAGE)
     start = F.pmod(F.xxhash64("text", "doc_id"), F.greatest(F.length("text") - PASSAGE_LETTERS, F.lit(1))) + 1
     passage = F.substr("text", start.cast("int"), F.lit(PASSAGE_LETTERS))
-    rows = picked.select("lang", passage.alias("text")).orderBy(draw).collect()
-    if not rows:
+    place = new_workspace(docs.sparkSession, "language")
+    picked.select("lang", passage.alias("text"), draw.alias("draw")).write.parquet(place)
+    passages = docs.sparkSession.read.parquet(place)
+    languages = sorted(r["lang"] for r in passages.select("lang").distinct().collect())
+    if not languages:
         return None
-    languages = sorted({r["lang"] for r in rows})
+    label_of = {lang: k for k, lang in enumerate(languages)}
+
+    def texts_of(group: np.ndarray) -> tuple[list[bytes], list[int]]:
+        rows = passages.filter(F.col("lang").isin([languages[k] for k in group])).orderBy("draw").collect()
+        return [r["text"].lower().encode() for r in rows], [label_of[r["lang"]] for r in rows]
+
     model = LanguageModel(languages)
-    model.fit([r["text"].lower().encode() for r in rows], [languages.index(r["lang"]) for r in rows])
+    model.fit(texts_of)
     return model
 
 
@@ -217,7 +258,8 @@ def detect_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             lowered = [t.lower() if t else "" for t in batch.column(1).to_pylist()]
             lettered = [model is not None and any(map(str.isalpha, t)) for t in lowered]
             found: list[tuple[str, float]] = []
-            for texts in chunks([t.encode() for t in lowered]):
+            size = CHUNK_BYTES if model is None else CHUNK_BYTES * GROUP_LANGUAGES // max(GROUP_LANGUAGES, len(model.languages))
+            for texts in chunks([t.encode() for t in lowered], size):
                 if model is None:
                     found += [(UNKNOWN, 0.0)] * len(texts)
                     continue

@@ -123,6 +123,19 @@ def test_languages_of_documents_and_of_words_in_mixed_texts(spark):
     assert [model.languages[k] for k in chance.argmax(axis=1)] == ["xx"] * 20 + ["zz"] * 20
 
 
+def test_every_one_of_many_languages_is_learnt(spark):
+    def text(lang: int, seed: int) -> str:
+        random_ = random.Random(1000 * lang + seed)
+        own = ["".join(random.Random(f"{lang} {k}").choices("abcdefghijklmnopqrstuvwxyz", k=3)) for k in range(12)]
+        return " ".join("".join(random_.choices(own, k=random_.randint(1, 3))) for _ in range(60))
+
+    rows = [(10 * lang + k, text(lang, k), f"l{lang}") for lang in range(130) for k in range(6)]
+    docs = table(spark, rows)
+    model = language.train_language(docs.filter(F.col("doc_id") % 10 > 0))
+    got = language.detect_language(docs.filter(F.col("doc_id") % 10 == 0), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {10 * lang: f"l{lang}" for lang in range(130)}
+
+
 def test_languages_without_labels(spark):
     docs = table(spark, [(1, "a b", None), (2, None, "xx")])
     assert {r.lang_pred for r in language.detect_language(docs, language.train_language(docs)).collect()} == {"und"}
