@@ -21,6 +21,7 @@ from lendflow.llm.words import chunks
 
 MERGED_GRAMS = 2_000_000
 COUNTED_BYTES = 2 << 20
+PAIRS = 1 << 16  # values of two bytes
 
 
 def pack_grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,9 +93,14 @@ class BackoffModel:
     probability of their last byte, and the log10 weight of falling back from
     a context of n - 1 bytes. A context that is not held falls back for free.
     A byte that no level holds has the same probability as any other.
+
+    A model too large for one task comes in parts. All that is looked up for a
+    byte shares the two bytes before it, so each part knows all about the bytes
+    after its own range of pairs, and adds nothing for others.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, pairs: tuple[int, int] = (0, PAIRS)) -> None:
+        self.pairs = pairs
         self.levels: list[tuple[HashArray, HashArray]] = []
         self.unseen = -np.log10(256)
 
@@ -122,6 +128,12 @@ class BackoffModel:
         return out
 
     def texts(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each whole text and its end."""
+        """log10 probability of each whole text and its end, or this part's share of it."""
         grams, starts = pack_grams(texts, len(self.levels))
-        return np.add.reduceat(self.score(grams), starts)
+        if self.pairs == (0, PAIRS):
+            return np.add.reduceat(self.score(grams), starts)
+        pair = (grams >> np.uint64(8)) & np.uint64(PAIRS - 1)
+        own = (pair >= self.pairs[0]) & (pair < self.pairs[1])
+        scores = np.zeros(len(grams))
+        scores[own] = self.score(grams[own])
+        return np.add.reduceat(scores, starts)

@@ -1,9 +1,9 @@
 """Rejects documents whose n-gram perplexity lies outside their language's band.
 
 A modified Kneser-Ney model of byte n-grams is counted by Spark over all
-documents. Grams below a share of one in a million are left to the shorter
-ones, so each level holds a million grams at most and the model can be
-broadcast at any corpus size. A document's perplexity per letter or digit is
+documents. Grams seen fewer than ``LEAST_COUNT`` times are left to the shorter
+ones, whatever the size of the corpus. A model too large to be broadcast at
+once is broadcast in parts, each in a pass of its own over the texts. A document's perplexity per letter or digit is
 compared with the band of its language: text far above it is noise or spends
 its surprise on symbols, far below it is repetition or boilerplate. Bands are
 the median plus and minus a multiple of the median deviation, so a language
@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.llm.batches import map_batches
-from lendflow.llm.byte_model import BackoffModel, context_of, count_grams, last_bytes
+from lendflow.llm.byte_model import PAIRS, BackoffModel, context_of, count_grams, last_bytes
 from lendflow.llm.encode import utf8
 from lendflow.llm.near_duplicates import near_duplicates, one_per_group
 from lendflow.llm.words import chunks, hash_words, windows
 from lendflow.sources.parquet import new_workspace, read_raw
 
 ORDER = 5
-HELD_SHARE = 1_000_000  # grams and contexts rarer than one in so many are not held
+LEAST_COUNT = 4  # occurrences of a gram or context that is held
+MOST_GRAMS = 4_000_000  # of a part of the model
 BAND_WIDTH = 6.0  # median deviations on either side
 SHORT_BYTES = 2000  # bands widen for texts shorter than this
 LEAST_DEVIATION = 0.004
@@ -40,36 +41,53 @@ _BLANK_OR_CONTINUATION = bytes([0x20, *range(0x09, 0x0E)]) + _CONTINUATION
 _NOT_LETTERS = bytes(b for b in range(0x80) if not chr(b).isalnum()) + _CONTINUATION
 
 
-def kneser_ney(grams: DataFrame, order: int = ORDER, held_share: int = HELD_SHARE) -> BackoffModel:
-    """Interpolated modified Kneser-Ney estimates from counts of grams of ``order`` bytes.
+def kneser_ney(grams: DataFrame, place: str, order: int = ORDER) -> Iterator[BackoffModel]:
+    """Interpolated modified Kneser-Ney estimates from counts of grams of ``order`` bytes, in parts.
 
     Shorter grams count by how many different bytes precede them, and the three
-    discounts of each level follow from its counts of counts.
+    discounts of each level follow from its counts of counts. ``seen`` is how
+    often a gram occurs, and decides alone whether it is held. The tables are
+    kept below ``place``.
     """
-    tables = []
+    spark, discounts = grams.sparkSession, {}
+    grams = grams.withColumn("seen", F.col("c"))
+    often = F.col("seen") >= LEAST_COUNT
     for n in range(order, 0, -1):
-        sizes = grams.agg(F.sum("c"), *[F.count_if(F.col("c") == k) for k in (1, 2, 3, 4)]).first()
-        total, n1, n2, n3, n4 = (float(x or 0) for x in sizes)
+        n1, n2, n3, n4 = (float(x or 0) for x in grams.agg(*[F.count_if(F.col("c") == k) for k in (1, 2, 3, 4)]).first())
         y = n1 / (n1 + 2 * n2) if n1 and n2 and n3 and n4 else 0.5
-        discounts = [k - (k + 1) * y * b / a if y != 0.5 else 0.5 for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        found = [k - (k + 1) * y * b / a if y != 0.5 else 0.5 for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        discounts[n] = np.clip(found, 0.05, None)
         contexts = grams.groupBy(context_of(F.col("gram")).alias("gram")).agg(
-            F.sum("c").alias("c"), *[F.count_if(x).alias(name) for name, x in
+            F.sum("c").alias("c"), F.sum("seen").alias("seen"), *[F.count_if(x).alias(name) for name, x in
                                      (("one", F.col("c") == 1), ("two", F.col("c") == 2), ("more", F.col("c") > 2))]
         )
-        frequent = F.col("c") * held_share >= total
-        tables.append((grams.filter(frequent).toArrow(), contexts.filter(frequent).toArrow(), np.clip(discounts, 0.05, None)))
-        grams = grams.groupBy(last_bytes(F.col("gram"), n - 1).alias("gram")).agg(F.count("*").alias("c"))
-
-    model = BackoffModel()
-    for held, contexts, discounts in reversed(tables):
+        pair = last_bytes(context_of(F.col("gram")), 2)
+        grams.filter(often).select("gram", "c", pair.alias("pair")).write.parquet(f"{place}/grams{n}")
+        contexts.filter(often).withColumn("pair", last_bytes(F.col("gram"), 2)).write.parquet(f"{place}/contexts{n}")
+        grams = grams.groupBy(last_bytes(F.col("gram"), n - 1).alias("gram")).agg(F.count("*").alias("c"), F.sum("seen").alias("seen"))
+
+    longer = spark.read.parquet(*[f"{place}/grams{n}" for n in range(min(3, order), order + 1)])
+    sizes = longer.groupBy("pair").count().orderBy("pair").toArrow()
+    part = np.cumsum(sizes.column("count").to_numpy()) // MOST_GRAMS
+    begins = sizes.column("pair").to_numpy()[1:][part[1:] != part[:-1]].tolist()
+    for pairs in zip([0, *begins], [*begins, PAIRS], strict=True):
+        yield _part(spark, place, discounts, pairs)
+
+
+def _part(spark: SparkSession, place: str, discounts: dict[int, np.ndarray], pairs: tuple[int, int]) -> BackoffModel:
+    """The part of the model for bytes after ``pairs``; grams of one and two bytes are in every part."""
+    model = BackoffModel(pairs)
+    for n in sorted(discounts):
+        own = F.col("pair").between(pairs[0], pairs[1] - 1) if n > 2 else F.lit(True)
+        held, contexts = (spark.read.parquet(f"{place}/{kind}{n}").filter(own).toArrow() for kind in ("grams", "contexts"))
         gram, c = (held.column(x).to_numpy() for x in ("gram", "c"))
         context = contexts.column("gram").to_numpy()
         totals, one, two, more = (contexts.column(x).to_numpy() for x in ("c", "one", "two", "more"))
-        freed = (discounts[0] * one + discounts[1] * two + discounts[2] * more) / np.maximum(totals, 1)
+        freed = (discounts[n][0] * one + discounts[n][1] * two + discounts[n][2] * more) / np.maximum(totals, 1)
         by_key = np.argsort(context)
         at = by_key[np.searchsorted(context, gram >> 8, sorter=by_key)] if len(gram) else np.empty(0, int)
-        own = (c - discounts[np.minimum(c, 3) - 1]) / totals[at]
-        model.add_level(gram, own + freed[at] * model.shorter(gram), context, freed)
+        discount = discounts[n][np.minimum(c, 3) - 1]
+        model.add_level(gram, (c - discount) / totals[at] + freed[at] * model.shorter(gram), context, freed)
     return model
 
 
@@ -127,6 +145,39 @@ def measure_texts(docs: DataFrame, model: BackoffModel, keys: list[str]) -> Data
     return map_batches(docs.select(*keys, "text"), measure, f"{fields}, {MEASURES}")
 
 
+def further_perplexity(docs: DataFrame, model: BackoffModel) -> DataFrame:
+    """``(text_key, further)``: what a further part of the model adds to the log10 perplexity per letter of each text."""
+    held = docs.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            further = []
+            for texts in chunks(utf8(batch.column(1))):
+                letters = np.array([len(t.translate(None, _NOT_LETTERS)) for t in texts])
+                further.append(-held.value.texts(texts) / (letters + 1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.empty(0), *further]))], ["text_key", "further"])
+
+    measured = map_batches(docs.select("text_key", "text"), measure, "text_key bigint, further double")
+    return measured.groupBy("text_key").agg(F.min("further").alias("further"))
+
+
+def measure_in_parts(docs: DataFrame, models: Iterator[BackoffModel], keys: list[str], place: str) -> DataFrame:
+    """``measure_texts`` by a model in parts, one pass over the texts for each; ``text_key`` is among ``keys``."""
+    spark = docs.sparkSession
+    measure_texts(docs, next(models), keys).write.parquet(f"{place}/measures")
+    measured, others = spark.read.parquet(f"{place}/measures"), []
+    for model in models:
+        others.append(f"{place}/further{len(others)}")
+        further_perplexity(docs, model).write.parquet(others[-1])
+    if not others:
+        return measured
+    further = spark.read.parquet(*others).groupBy("text_key").agg(F.sum("further").alias("further"))
+    return (
+        measured.join(further, "text_key").withColumn("log_perplexity", F.col("log_perplexity") + F.col("further"))
+        .select(measured.columns)
+    )
+
+
 def language_bands(usable: DataFrame, groups: DataFrame) -> DataFrame:
     """``(lang, middle, spread)`` of the measured texts, each group of near copies counted once in its language.
 
@@ -158,10 +209,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     near_duplicates(docs).select("doc_id", "text_key", "group_key").write.parquet(f"{place}/groups")
     groups = spark.read.parquet(f"{place}/groups")
     count_grams(one_per_group(docs.select("doc_id", "text"), groups).select("text"), ORDER, bytes).write.parquet(f"{place}/grams")
-    model = kneser_ney(spark.read.parquet(f"{place}/grams"))
+    models = kneser_ney(spark.read.parquet(f"{place}/grams"), f"{place}/model")
     keyed = docs.select("doc_id", "lang", F.xxhash64("text").alias("text_key"), "text")
-    measure_texts(keyed, model, ["doc_id", "lang", "text_key"]).write.parquet(f"{place}/measures")
-    measured = spark.read.parquet(f"{place}/measures").withColumn(
+    measured = measure_in_parts(keyed, models, ["doc_id", "lang", "text_key"], place).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     )
     spread = language_bands(measured.filter(~F.col("base_failed")), groups)

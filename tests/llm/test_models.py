@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,29 @@ def test_quality_bands_count_copies_once(spark):
     assert len(got) == 770 and [r.doc_id for r in got if not r.kept] == []
 
 
+def test_quality_model_holds_grams_by_count_and_works_in_parts(spark, scratch, monkeypatch):
+    common = int.from_bytes(b"aaaaa", "big")
+    grams = [(common, 50_000_000), *[(int.from_bytes(bytes([p]) + b"hing", "big"), 10) for p in b"tsw"]]
+    table_ = spark.createDataFrame(grams, "gram bigint, c bigint")
+    (whole,) = perplexity.kneser_ney(table_, f"{scratch}/whole")
+    assert whole.score(np.array([g for g, _ in grams[1:]], np.uint64)).min() > -0.1
+    monkeypatch.setattr(perplexity, "MOST_GRAMS", 2)
+    parts = list(perplexity.kneser_ney(table_, f"{scratch}/parts"))
+    texts = [b"a thing", b"", b"aaaaaaa swing"]
+    assert len(parts) > 1 and np.allclose(sum(p.texts(texts) for p in parts), whole.texts(texts))
+
+
+def test_quality_is_the_same_in_parts(spark, monkeypatch):
+    docs = table(spark, [*[(k, " ".join(words(k, 60)), "aa") for k in range(40)], *odd_rows()])
+
+    def measures() -> list[tuple]:
+        return sorted((str(r.doc_id), r.n_bytes, round(r.log_perplexity, 5), r.kept) for r in perplexity.judge_quality(docs).collect())
+
+    whole = measures()
+    monkeypatch.setattr(perplexity, "MOST_GRAMS", 3000)
+    assert measures() == whole
+
+
 def test_quality_of_odd_rows(spark):
     got = perplexity.judge_quality(table(spark, odd_rows())).collect()
     assert len(got) == len(odd_rows())
