@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendflow.operators.joins import broadcast_if_small
+from lendflow.sources.parquet import cut_lineage
 
 BATCH = "batch"
 # Batch keys are broadcast to filter the table's keys when there are at most
@@ -56,16 +57,18 @@ def insert_new_keys(
     ``period`` names a column, such as the month of arrival, that is the same
     in all rows of a key and has few values. The table is then laid out by it,
     and only folders of the batch's own periods are read.
+
+    The batch is computed once, to the checkpoint folder.
     """
     spark = batch.sparkSession
     keys = list(keys)
-    fresh = batch.dropDuplicates(keys)
+    fresh = cut_lineage(batch.dropDuplicates(keys))
     existing = read_batches(spark, table_path)
     if existing is not None:
         batch_keys = broadcast_if_small(fresh.select(*keys), MAX_BROADCAST_KEYS)
         others = existing.filter(F.col(BATCH) != F.lit(int(batch_id)))
         if period:
-            periods = [r[0] for r in batch.select(period).distinct().collect()]
+            periods = [r[0] for r in fresh.select(period).distinct().collect()]
             others = others.filter(F.col(period).isin(periods) | F.col(period).isNull())
         held = others.select(*keys).join(batch_keys, keys, "left_semi")
         fresh = fresh.join(held, keys, "left_anti")
@@ -80,15 +83,13 @@ def append_versions(table_path: str, batch: DataFrame, batch_id: int) -> None:
 
 
 def latest_versions(
-    spark: SparkSession, table_path: str, keys: Sequence[str], tiebreak: Sequence[Column] = ()
+    spark: SparkSession, table_path: str, keys: Sequence[str], order: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per key: the row from the newest batch holding it.
+    """One row per key: the first in ``order``, by default the row from the newest batch holding it.
 
-    Rows of one key within one batch are ordered by ``tiebreak`` (first wins).
     Planned as a per-key top-1, which Spark limits within each task before
     the shuffle.
     """
-    versions = read_batches(spark, table_path)
-    order = [F.col(BATCH).desc(), *tiebreak]
+    versions, order = read_batches(spark, table_path), order or [F.desc(BATCH)]
     ranked = versions.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.filter(F.col("__rn") == 1).drop("__rn", BATCH)

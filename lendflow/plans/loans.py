@@ -38,7 +38,7 @@ DEFAULT_AS_OF = dt.date(2021, 12, 31)
 
 
 def granted_loans(decisions: DataFrame) -> DataFrame:
-    """Per granted loan: the largest approved amount and the latest approved limit date.
+    """Per granted loan: the largest approved amount, the latest approved limit date and the first approval date.
 
     A loan is granted when a decision approves it with a non-NULL amount.
     """
@@ -48,6 +48,7 @@ def granted_loans(decisions: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(approved & F.col("monto_aprobado").isNotNull(), F.col("monto_aprobado"))).alias("approved"),
             F.max(F.when(approved, parse_date("fecha_limite"))).alias("limit_date"),
+            F.min(F.when(approved, parse_date("fecha_aprobado"))).alias("start_date"),
         )
         .filter(F.col("approved").isNotNull())
     )

@@ -8,8 +8,10 @@ five are held out), so every row of an application falls on the same side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,9 +19,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.functions.convert import parse_date
 from lendflow.functions.text import normalize_product
 from lendflow.plans.borrowers import application_borrower_link
-from lendflow.plans.payments import loan_payment_totals, smallest_text
+from lendflow.plans.loans import DEFAULT_AS_OF, granted_loans
+from lendflow.plans.payments import distinct_payments, has_loan_and_date, loan_payment_totals, smallest_text
 from lendflow.sources.parquet import cut_lineage, read_raw
 from lendflow.sources.tables import APPLICATIONS, BORROWERS, DECISIONS, PAYMENTS
 
@@ -156,6 +160,76 @@ def borrower_segments(
     return model.transform(behaviour).select("borrower_id", F.col("segment").cast("int"), *SEGMENT_FEATURES)
 
 
+REPAYMENT_FEATURES = (
+    "term", "wait", "limit_month", "log_approved", "granted_share", "rate", "log_requested", "decisions", "product_index",
+)
+
+
+def repayment_examples(
+    applications: DataFrame, decisions: DataFrame, payments: DataFrame, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Granted loans past their limit date, with what was known when they were granted and whether they were repaid in time.
+
+    ``repaid`` compares payments up to the limit date with the approved amount,
+    in cents. Features come from applications and decisions only; a missing one
+    is -1, which lies outside all real values.
+    """
+    loans = granted_loans(decisions).filter(F.col("limit_date") <= F.lit(as_of))
+    daily = (
+        distinct_payments(payments, has_loan_and_date()).groupBy(F.col("loan_id").cast("long").alias("loan_id"), "paid_on")
+        .agg(F.sum(F.round(F.col("amount") * 100)).alias("cents"))
+    )
+    in_time = (
+        daily.join(loans.select("loan_id", "limit_date"), "loan_id").filter(F.col("paid_on") <= F.col("limit_date"))
+        .groupBy("loan_id").agg(F.sum("cents").alias("cents"))
+    )
+    desk = decisions.groupBy(F.col("solicitud_id").alias("loan_id")).agg(
+        F.min(parse_date("fecha_solicitud")).alias("asked_on"), F.count(F.lit(1)).cast("double").alias("decisions")
+    )
+    asked = application_features(applications).withColumnRenamed("id", "loan_id")
+    known = loans.join(desk, "loan_id").join(asked, "loan_id", "left").join(in_time, "loan_id", "left")
+    missing = F.lit(-1.0)
+    return known.select(
+        "loan_id",
+        (F.coalesce("cents", F.lit(0.0)) >= F.round(F.col("approved") * 100)).alias("repaid"),
+        F.coalesce(F.datediff("limit_date", "start_date").cast("double"), missing).alias("term"),
+        F.coalesce(F.datediff("start_date", "asked_on").cast("double"), missing).alias("wait"),
+        F.months_between("limit_date", F.lit("2000-01-01").cast("date")).alias("limit_month"),
+        F.log1p(F.greatest("approved", F.lit(0.0))).alias("log_approved"),
+        F.coalesce(F.col("approved") / F.nullif(F.expm1("log_monto"), F.lit(0.0)), missing).alias("granted_share"),
+        F.coalesce("taza", missing).alias("rate"),
+        F.coalesce("log_monto", missing).alias("log_requested"),
+        "decisions",
+        F.coalesce("product", F.lit(NO_PRODUCT)).alias("product"),
+    )
+
+
+def repayment_model(
+    applications: DataFrame, decisions: DataFrame, payments: DataFrame, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Score from 0 to 1 of each held-out loan for being repaid by its limit date, by boosted trees.
+
+    Where the training loans all ended alike, every loan gets that outcome as score.
+    """
+    examples = cut_lineage(repayment_examples(applications, decisions, payments, as_of))
+    train = examples.filter(~held_out("loan_id")).withColumn("label", F.col("repaid").cast("double"))
+    outcomes = [r.label for r in train.select("label").distinct().collect()]
+    tested = examples.filter(held_out("loan_id"))
+    if len(outcomes) < 2:
+        return tested.select("loan_id", "repaid", F.lit(outcomes[0] if outcomes else 0.5).alias("score"))
+    stages = [
+        StringIndexer(inputCol="product", outputCol="product_index", handleInvalid="keep"),
+        VectorAssembler(inputCols=list(REPAYMENT_FEATURES), outputCol="features"),
+        GBTClassifier(maxIter=20, maxDepth=4, seed=SEED),
+    ]
+    scored = Pipeline(stages=stages).fit(train).transform(tested)
+    return scored.select("loan_id", "repaid", vector_to_array("probability")[1].alias("score"))
+
+
+def run_repayment_model(spark: SparkSession, root: str) -> DataFrame:
+    return repayment_model(*[read_raw(spark, root, t) for t in (APPLICATIONS, DECISIONS, PAYMENTS)])
+
+
 def run_approval_model(spark: SparkSession, root: str) -> DataFrame:
     return approval_model(read_raw(spark, root, DECISIONS), read_raw(spark, root, APPLICATIONS))
 

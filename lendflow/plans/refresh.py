@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.plans import curate, enrich
-from lendflow.sources.csv import read_csv
+from lendflow.sources.csv import NULL_WORDS, apply_types, column_types, read_csv
 from lendflow.sources.parquet import (
     new_workspace,
     publish,
@@ -100,6 +100,28 @@ def stage_sources(spark: SparkSession, source_files: Mapping[str, str], lake_roo
     return row_counts(spark, {table: stage_path(lake_root, table) for table in source_files})
 
 
+def stage_undeclared_sources(spark: SparkSession, source_files: Mapping[str, str], lake_root: str) -> DataFrame:
+    """Write CSV sources without declared schemas to the stage layer, typed by all their values.
+
+    Returns ``(table, column, type, nulls)``. Encodings and multi-line fields
+    are handled as in :func:`stage_sources`.
+    """
+
+    def stage_one(table: str, path: str) -> Callable[[], list[tuple]]:
+        def run() -> list[tuple]:
+            texts = read_csv(
+                spark, path, multiline=table in MULTILINE_SOURCES, encoding=CSV_ENCODINGS.get(table, "UTF-8"), null_tokens=NULL_WORDS
+            )
+            types = column_types(texts)
+            apply_types(texts, types).write.mode("overwrite").parquet(stage_path(lake_root, table))
+            return [(table, *column) for column in types]
+
+        return run
+
+    rows = [row for found in run_together(stage_one(t, path) for t, path in source_files.items()) for row in found]
+    return spark.createDataFrame(rows, "table string, column string, type string, nulls bigint")
+
+
 def curate_all_tables(spark: SparkSession, stage_root: str, lake_root: str) -> DataFrame:
     """Clean the six raw tables under ``stage_root`` into the curated layer, each with a sample.
 

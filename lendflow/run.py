@@ -27,9 +27,9 @@ import sys
 
 
 def find_job(name: str):
-    from lendflow.plans import borrowers, curate, enrich, loans, models, payments, quality, refresh
+    from lendflow.plans import borrowers, curate, enrich, history, loans, matching, models, payments, portfolio, quality, refresh
 
-    for module in (curate, enrich, payments, loans, borrowers, quality, models, refresh):
+    for module in (curate, enrich, payments, loans, portfolio, borrowers, history, matching, quality, models, refresh):
         job = getattr(module, f"run_{name}", None)
         if callable(job):
             return job

@@ -124,6 +124,49 @@ def infer_numbers(df: DataFrame) -> DataFrame:
     ])
 
 
+# Fields that mean NULL in files without a declared schema, compared with the whole field.
+NULL_WORDS = (
+    "", "NA", "N/A", "n/a", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
+INFINITY_TEXT = r"^[+-]?Infinity\z"
+
+
+def column_types(df: DataFrame) -> list[tuple[str, str, int]]:
+    """Name, type and number of NULLs of each text column, from one pass over all its values.
+
+    The type is the first that fits every value: boolean, bigint, double,
+    string. Numbers may have outer spaces; a column of NULLs is double.
+    """
+    checks = []
+    for name in df.columns:
+        value = F.col(f"`{name}`")
+        number = F.trim(value)
+        checks += [
+            F.coalesce(F.bool_and(F.when(value.isNotNull(), fits)), F.lit(True))
+            for fits in (
+                F.lower(value).isin("true", "false"),
+                number.rlike(INTEGER_TEXT) & number.try_cast("bigint").isNotNull(),
+                number.rlike(DECIMAL_TEXT) | number.rlike(INFINITY_TEXT),
+            )
+        ] + [F.count_if(value.isNull())]
+    found = list(df.agg(*[c.alias(str(k)) for k, c in enumerate(checks)]).first())
+    out = []
+    for k, name in enumerate(df.columns):
+        boolean, whole, decimal, nulls = found[4 * k : 4 * k + 4]
+        empty = boolean and whole
+        out.append((name, "double" if empty else "boolean" if boolean else "bigint" if whole else "double" if decimal else "string", nulls))
+    return out
+
+
+def apply_types(df: DataFrame, types: Iterable[tuple[str, str, int]]) -> DataFrame:
+    """Text columns cast to the types that :func:`column_types` found."""
+    return df.select(*[
+        (F.col(f"`{name}`") if kind == "string" else F.trim(F.col(f"`{name}`")).try_cast(kind)).alias(name) for name, kind, _ in types
+    ])
+
+
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", single_file: bool = False) -> str:
     """Write headed CSV that :func:`read_csv` reads back to the same rows.
 

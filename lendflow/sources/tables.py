@@ -20,6 +20,8 @@ BORROWERS = "destinatarios"
 APPLICATIONS = "solicitudes"
 DECISIONS = "solicitudes_procesadas"
 PAYMENTS = "pagos"
+# Borrower records as saved by the registration desk, delivered in monthly extracts.
+BORROWER_EXTRACTS = "extractos_destinatarios"
 
 RAW_TABLES = (BANKS, PLAZAS, BORROWERS, APPLICATIONS, DECISIONS, PAYMENTS)
 
@@ -37,6 +39,7 @@ BORROWERS_EXPANDED = "prestamos_destinatarios_expandida"
 APPLICATIONS_EXPANDED = "prestamos_solicitudes_expandida"
 PAYMENTS_TYPED = "prestamos_pagos_formato"
 PRODUCT_RATES = "prestamos_productos_tasa"
+LOAN_BOOK = "prestamos_cartera"
 
 STAGE = "stage"
 CURATED = "curated"

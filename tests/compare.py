@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-LENDING_TABLES = ("bancos", "plazas", "destinatarios", "solicitudes", "solicitudes_procesadas", "pagos")
+LENDING_TABLES = ("bancos", "plazas", "destinatarios", "solicitudes", "solicitudes_procesadas", "pagos", "extractos_destinatarios")
 
 
 def duck_rows(root: str, query: str, tables=LENDING_TABLES):

@@ -61,3 +61,27 @@ def test_borrower_segments_cover_every_borrower(spark, sf001):
     assert sorted(r["borrower_id"] for r in rows) == sorted(i[0] for i in ids)
     assert {r["segment"] for r in rows} <= {0, 1, 2, 3}
     assert len({r["segment"] for r in rows}) > 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_repayment_model_quality(spark, data_dir, folder):
+    rows = models.run_repayment_model(spark, f"{data_dir}/{folder}").collect()
+    assert all(r.loan_id % 5 == 0 and 0 <= r.score <= 1 for r in rows)
+    assert len({r.loan_id for r in rows}) == len(rows)
+    if len(rows) >= 500:
+        assert auc([(r.score, r.repaid) for r in rows]) >= 0.85
+
+
+def test_repayment_counts_payments_up_to_the_limit_date(spark):
+    """Made-up loans: paid in time, a cent short, too late, and without application or limit date."""
+    decision = "fecha_aprobado string, fecha_solicitud string, fecha_limite string, monto_solicitado double, monto_aprobado double, solicitud_id bigint, respuesta boolean"
+    granted = [("2020-01-02", "2020-01-01", limit, 10.1, 10.1, loan, True) for loan, limit in [(0, "2020-03-01"), (5, "2020-03-01"), (10, "2020-03-01"), (15, None)]]
+    paid = [(1, "2020-02-01", 5.05, "[0]"), (2, "2020-03-01", 5.05, "[0]"), (3, "2020-02-01", 10.09, "[5]"), (4, "2020-03-02", 10.1, "[10]"), (5, "2020-02-01", 10.1, "[15]")]
+    tables = [
+        spark.createDataFrame([(0, 10, "auto", 5.0)], "id bigint, monto bigint, producto string, taza double"),
+        spark.createDataFrame(granted, decision),
+        spark.createDataFrame(paid, "folio bigint, fecha string, cantidad double, prestamo string"),
+    ]
+    examples = models.repayment_examples(*tables)
+    assert sorted((r.loan_id, r.repaid) for r in examples.collect()) == [(0, True), (5, False), (10, False)]
+    assert {r.score for r in models.repayment_model(*tables).collect()} == {0.5}

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from lendflow.sources import csv
 from lendflow.sources.csv import read_csv, write_csv
 from lendflow.sources.parquet import publish, read_sample
 from lendflow.sources.tables import RAW_SCHEMAS, schema_of
@@ -86,3 +87,25 @@ def test_csv_type_inference(spark, scratch):
     got = read_csv(spark, f"{scratch}/csv", null_tokens=["NA"], infer=True)
     assert [t for _, t in got.dtypes] == ["bigint", "double", "string", "string", "string"]
     assert {r.a for r in got.collect()} == {1, None, -7}
+
+
+def test_undeclared_columns_are_typed_by_all_values(spark, scratch):
+    """Null words, also quoted ones, change no type; values made up for the test."""
+    columns = {
+        "whole": ("007", "NA", " -5 ", '"NULL"'), "large": ("9223372036854775808", "1", "", "2"), "flag": ("TRUE", "false", "nan", "N/A"),
+        "number": ("1.5", "-2E3", "Infinity", "4"), "text": ("true", "1", "-", "null"), "empty": ("", '""', "#N/A N/A", "None"),
+        "day": ("2020-01-01", "NaN", "2020-01-02", "2020-01-03"),
+    }
+    lines = [",".join(columns), *(",".join(v[k] for v in columns.values()) for k in range(4))]
+    with open(f"{scratch}/source.csv", "w", encoding="utf-8") as file:
+        file.write("\n".join(lines) + "\n")
+    texts = csv.read_csv(spark, f"{scratch}/source.csv", null_tokens=csv.NULL_WORDS)
+    types = csv.column_types(texts)
+    assert types == [
+        ("whole", "bigint", 2), ("large", "double", 1), ("flag", "boolean", 2), ("number", "double", 0),
+        ("text", "string", 1), ("empty", "double", 4), ("day", "string", 1),
+    ]
+    typed = csv.apply_types(texts, types).collect()
+    assert [r.whole for r in typed] == [7, None, -5, None]
+    assert [r.flag for r in typed] == [True, False, None, None]
+    assert [r.number for r in typed] == [1.5, -2000.0, float("inf"), 4.0]
