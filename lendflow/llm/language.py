@@ -7,8 +7,9 @@ sums give each word's chances; a document's language is the one with most of
 its words' chances. Chains run over spans of at most ``SPAN_WORDS`` words, all
 spans of a batch side by side.
 
-Training sees a bounded number of documents per language (``DOCS_PER_LANGUAGE``)
-and joins passages of them into texts that switch languages. All languages are
+Training sees the whole texts of a bounded number of documents per language
+(``DOCS_PER_LANGUAGE``) and joins pieces of them into texts that switch
+languages. All languages are
 learnt. Where they are many, each epoch deals them anew into groups that learn
 to tell their own languages apart, so that only one group's texts are in memory.
 """
@@ -28,8 +29,7 @@ from lendflow.llm.words import CHUNK_BYTES, chunks
 from lendflow.sources.parquet import new_workspace, read_raw
 
 SPAN_WORDS = 64
-DOCS_PER_LANGUAGE = 300
-PASSAGE_LETTERS = 2000  # of each training document, from a place picked by hash
+DOCS_PER_LANGUAGE = 120
 GROUP_LANGUAGES = 32  # told apart at once in training
 TABLE_BITS = 18
 MOST_WEIGHTS = 1 << 25  # the feature table has fewer rows where languages are many
@@ -218,26 +218,25 @@ class LanguageModel:
 
 
 def train_language(docs: DataFrame) -> LanguageModel | None:
-    """Learns all languages named in ``lang``, from up to ``DOCS_PER_LANGUAGE`` documents each, picked by hash.
+    """Learns all languages named in ``lang``, from about ``DOCS_PER_LANGUAGE`` documents each, picked by hash.
 
-    None without a labelled text.
+    Repeated rows are picked together. None without a labelled text, as with an
+    empty table.
     """
     labelled = docs.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
     sizes = labelled.groupBy("lang").count()
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     picked = labelled.join(F.broadcast(sizes), "lang").filter(draw * F.col("count") < DOCS_PER_LANGUAGE)
-    start = F.pmod(F.xxhash64("text", "doc_id"), F.greatest(F.length("text") - PASSAGE_LETTERS, F.lit(1))) + 1
-    passage = F.substr("text", start.cast("int"), F.lit(PASSAGE_LETTERS))
     place = new_workspace(docs.sparkSession, "language")
-    picked.select("lang", passage.alias("text"), draw.alias("draw")).write.parquet(place)
-    passages = docs.sparkSession.read.parquet(place)
-    languages = sorted(r["lang"] for r in passages.select("lang").distinct().collect())
+    picked.select("lang", "text", draw.alias("draw")).write.parquet(place)
+    sample = docs.sparkSession.read.parquet(place)
+    languages = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
     if not languages:
         return None
     label_of = {lang: k for k, lang in enumerate(languages)}
 
     def texts_of(group: np.ndarray) -> tuple[list[bytes], list[int]]:
-        rows = passages.filter(F.col("lang").isin([languages[k] for k in group])).orderBy("draw").collect()
+        rows = sample.filter(F.col("lang").isin([languages[k] for k in group])).orderBy("draw").collect()
         return [r["text"].lower().encode() for r in rows], [label_of[r["lang"]] for r in rows]
 
     model = LanguageModel(languages)
@@ -248,7 +247,8 @@ def train_language(docs: DataFrame) -> LanguageModel | None:
 def detect_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``(doc_id, lang_pred, score)``: each document's main language and its share of the words' chances.
 
-    Texts that are null or have no letter are ``und`` with score 0.
+    Texts that are null or have no letter are ``und`` with score 0. Ties go to
+    the language first in alphabetical order.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -37,7 +37,7 @@ SHINGLE_WORDS = 5
 PERCENT = 85  # least similarity of a link: shared shingles in a hundred of both texts' shingles
 BANDS, BAND_ROWS = 25, 5  # two texts at the least similarity meet in no band once in a million
 SKETCH_WORDS = 8  # 512 parities
-BUCKET_NODES = 2048
+BUCKET_NODES = 2048  # sets of a bucket's part; two parts meet at a time
 ZONE_NODES = 1024
 
 _SAMPLERS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -123,13 +123,20 @@ def likely_forest(sketches: np.ndarray, most_bits: int) -> list[tuple[int, int]]
 
 
 def likely_links(nodes: DataFrame, most_bits: int) -> DataFrame:
-    """``(src, dst)`` of nodes that share a band key and have close sketches: enough of them to join what is joined."""
+    """``(src, dst)`` of nodes that share a band key and have close sketches: enough of them to join what is joined.
+
+    A crowded bucket is divided into parts, and every two parts of it meet in a
+    task of their own.
+    """
     keys = nodes.select("node", F.explode("bands").alias("key"))
     crowded = keys.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    part = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("size") / BUCKET_NODES))
+    parts = F.ceil(F.col("size") / BUCKET_NODES).cast("int")
+    members = keys.join(crowded, "key").select(
+        "node", "key", F.pmod(F.xxhash64("node", "key"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
+    )
     buckets = (
-        keys.join(crowded, "key").join(nodes.select("node", "sketch"), "node")
-        .groupBy("key", part.alias("part")).agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
+        members.join(nodes.select("node", "sketch"), "node").groupBy("key", F.least("part", "other"), F.greatest("part", "other"))
+        .agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,10 @@
 
 A modified Kneser-Ney model of byte n-grams is counted by Spark over all
 documents. Grams seen fewer than ``LEAST_COUNT`` times are left to the shorter
-ones, whatever the size of the corpus. A model too large to be broadcast at
-once is broadcast in parts, each in a pass of its own over the texts. A document's perplexity per letter or digit is
-compared with the band of its language: text far above it is noise or spends
+ones, whatever the size of the corpus, and their chances pass to these. A model
+too large to be broadcast at once is broadcast in parts, each in a pass of its
+own over the texts. A document's perplexity per letter or digit is compared
+with the band of its language: text far above it is noise or spends
 its surprise on symbols, far below it is repetition or boilerplate. Bands are
 the median plus and minus a multiple of the median deviation, so a language
 without odd documents loses none. Near copies count once in the model and in
@@ -46,8 +47,9 @@ def kneser_ney(grams: DataFrame, place: str, order: int = ORDER) -> Iterator[Bac
 
     Shorter grams count by how many different bytes precede them, and the three
     discounts of each level follow from its counts of counts. ``seen`` is how
-    often a gram occurs, and decides alone whether it is held. The tables are
-    kept below ``place``.
+    often a gram occurs, and decides alone whether it is held. What the held
+    grams of a context leave of its chances, by discounts or because others are
+    not held, goes to the shorter grams. The tables are kept below ``place``.
     """
     spark, discounts = grams.sparkSession, {}
     grams = grams.withColumn("seen", F.col("c"))
@@ -57,10 +59,7 @@ def kneser_ney(grams: DataFrame, place: str, order: int = ORDER) -> Iterator[Bac
         y = n1 / (n1 + 2 * n2) if n1 and n2 and n3 and n4 else 0.5
         found = [k - (k + 1) * y * b / a if y != 0.5 else 0.5 for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
         discounts[n] = np.clip(found, 0.05, None)
-        contexts = grams.groupBy(context_of(F.col("gram")).alias("gram")).agg(
-            F.sum("c").alias("c"), F.sum("seen").alias("seen"), *[F.count_if(x).alias(name) for name, x in
-                                     (("one", F.col("c") == 1), ("two", F.col("c") == 2), ("more", F.col("c") > 2))]
-        )
+        contexts = grams.groupBy(context_of(F.col("gram")).alias("gram")).agg(F.sum("c").alias("c"), F.max("seen").alias("seen"))
         pair = last_bytes(context_of(F.col("gram")), 2)
         grams.filter(often).select("gram", "c", pair.alias("pair")).write.parquet(f"{place}/grams{n}")
         contexts.filter(often).withColumn("pair", last_bytes(F.col("gram"), 2)).write.parquet(f"{place}/contexts{n}")
@@ -81,13 +80,12 @@ def _part(spark: SparkSession, place: str, discounts: dict[int, np.ndarray], pai
         own = F.col("pair").between(pairs[0], pairs[1] - 1) if n > 2 else F.lit(True)
         held, contexts = (spark.read.parquet(f"{place}/{kind}{n}").filter(own).toArrow() for kind in ("grams", "contexts"))
         gram, c = (held.column(x).to_numpy() for x in ("gram", "c"))
-        context = contexts.column("gram").to_numpy()
-        totals, one, two, more = (contexts.column(x).to_numpy() for x in ("c", "one", "two", "more"))
-        freed = (discounts[n][0] * one + discounts[n][1] * two + discounts[n][2] * more) / np.maximum(totals, 1)
+        context, totals = (contexts.column(x).to_numpy() for x in ("gram", "c"))
         by_key = np.argsort(context)
         at = by_key[np.searchsorted(context, gram >> 8, sorter=by_key)] if len(gram) else np.empty(0, int)
-        discount = discounts[n][np.minimum(c, 3) - 1]
-        model.add_level(gram, (c - discount) / totals[at] + freed[at] * model.shorter(gram), context, freed)
+        own = (c - discounts[n][np.minimum(c, 3) - 1]) / totals[at]
+        left = 1 - np.bincount(at, own, minlength=len(context))
+        model.add_level(gram, own + left[at] * model.shorter(gram), context, left)
     return model
 
 
@@ -202,7 +200,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``base_failed``: under ten words, or over a fifth of the words repeated in
     runs. ``kept``: neither that nor a perplexity outside the language's band.
     A null text has no words and fails; a null language has a band of its own.
-    ``text_key`` tells texts of equal ids apart.
+    Repeated rows get the same verdict and count once in the model. An empty
+    table gives no rows. ``text_key`` tells texts of equal ids apart.
     """
     spark = docs.sparkSession
     place = new_workspace(spark, "perplexity")

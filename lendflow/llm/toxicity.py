@@ -27,7 +27,8 @@ from lendflow.llm.folds import fold
 from lendflow.sources.parquet import read_raw
 
 MOST_LABELLED = 20_000  # labelled documents that the classifier is fitted on
-MOST_FEATURES = 1024
+MOST_FEATURES = 1024  # size of the classifier
+BLOCK_ROWS = 512  # labelled texts that are a dense matrix at a time, 2 MB
 LEAST_CHI_SQUARE = 11.0  # of a feature and the label; chance reaches it once in a thousand features
 BEGINNINGS = (4, 5)  # letters of a word's beginning that count as features
 THRESHOLD = 0.3
@@ -77,18 +78,46 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-self.start - sum(self.weights[f] for f in sorted(found)))))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, swaps: np.ndarray, ridge: float, penalty: float) -> np.ndarray:
-    """Newton's method on the logistic loss, with ``penalty`` on each row of ``swaps`` that changes the score.
+class FeatureRows:
+    """Which features each text has, as lists of places; only ``BLOCK_ROWS`` texts are a dense matrix at a time."""
 
-    The last column of ``x`` is the start value, which is not shrunk.
+    def __init__(self, lists: pa.ListArray, features: int):
+        self.places, self.ends = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+        self.features = features
+
+    def dense(self, rows: np.ndarray, start: float) -> np.ndarray:
+        """Ones where a text has a feature, and ``start`` in a last column."""
+        out = np.zeros((len(rows), self.features + 1), np.float32)
+        counts = self.ends[rows + 1] - self.ends[rows]
+        at = np.repeat(self.ends[rows] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        out[np.repeat(np.arange(len(rows)), counts), self.places[at]] = 1
+        out[:, -1] = start
+        return out
+
+
+def fit_logistic(own: FeatureRows, y: np.ndarray, copies: FeatureRows, copied: np.ndarray, ridge: float, penalty: float) -> np.ndarray:
+    """Newton's method on the logistic loss, with ``penalty`` on the score change between a text and its copy.
+
+    ``copied`` names the texts that have a copy. The last weight is the start
+    value, which is not shrunk.
     """
-    weights = np.zeros(x.shape[1])
-    fixed = ridge * np.eye(x.shape[1]) + penalty * swaps.T @ swaps
-    fixed[-1, -1] += 1e-6 - ridge
+
+    def blocks(rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[at : at + BLOCK_ROWS] for at in range(0, len(rows), BLOCK_ROWS)]
+
+    fixed = ridge * np.eye(own.features + 1)
+    fixed[-1, -1] = 1e-6
+    for rows in blocks(copied):
+        change = copies.dense(rows, 0) - own.dense(rows, 0)
+        fixed += penalty * (change.T @ change)
+    weights = np.zeros(own.features + 1)
     for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (chance - y) + fixed @ weights
-        bend = (x * (chance * (1 - chance))[:, None].astype(x.dtype)).T @ x + fixed
+        slope, bend = fixed @ weights, fixed.copy()
+        for rows in blocks(np.arange(len(y))):
+            x = own.dense(rows, 1)
+            chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope += x.T @ (chance - y[rows])
+            bend += (x * (chance * (1 - chance))[:, None].astype(x.dtype)).T @ x
         step = np.linalg.solve(bend, slope)
         weights -= step
         if np.abs(step).max() < 1e-4:
@@ -100,7 +129,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, penalty: float = SWAP_PEN
     """Fits the classifier on up to ``MOST_LABELLED`` documents, picked by a hash of their ids.
 
     Labels without a value or document are ignored; a document labelled twice
-    is toxic if any label says so. Without labels every text scores one half.
+    is toxic if any label says so, and repeated rows of it each count. Without
+    labels, as with an empty table, every text scores one half.
     """
     known = labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
@@ -143,27 +173,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, penalty: float = SWAP_PEN
             if rows:
                 yield pa.RecordBatch.from_arrays(columns, ["toxic", "own", "copy"])
 
-    rows = map_batches(texts, encode, "toxic int, own array<int>, copy array<int>").toArrow().to_pylist()
-    x = np.zeros((len(rows), len(features) + 1), np.float32)
-    x[:, -1] = 1
-    swaps = []
-    for i, row in enumerate(rows):
-        x[i, row["own"]] = 1
-        if row["copy"] is not None:
-            change = x[i].copy()
-            change[:-1] = 0
-            change[row["copy"]] = 1
-            change[:-1] -= x[i, :-1]
-            change[-1] = 0
-            if change.any():
-                swaps.append(change)
-    changes = np.array(swaps, np.float32).reshape(-1, len(features) + 1)
-    weights = fit_logistic(x, np.array([r["toxic"] for r in rows]), changes, RIDGE, penalty)
+    rows = map_batches(texts, encode, "toxic int, own array<int>, copy array<int>").toArrow().combine_chunks()
+    toxic, own, copy = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in rows.columns)
+    copied = np.flatnonzero(copy.is_valid().to_numpy(zero_copy_only=False))
+    parts = [FeatureRows(lists, len(features)) for lists in (own, copy)]
+    weights = fit_logistic(parts[0], toxic.to_numpy(), parts[1], copied, RIDGE, penalty)
     return ToxicityModel(features, weights[:-1], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, score)`` of every whole text; null and empty texts get the start value's score."""
+    """``(doc_id, score)`` of every row's whole text; null and empty texts get the start value's score."""
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

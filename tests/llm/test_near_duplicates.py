@@ -32,15 +32,25 @@ def rows() -> list[tuple]:
     return out + [r for r in odd_rows() if r[0] is not None]
 
 
-def expected(rows: list[tuple]) -> set[tuple]:
-    sets = [shingles(r[1]) for r in rows]
-    label = list(range(len(rows)))
+def groups_of(sets: list[frozenset]) -> list[int]:
+    label = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j in range(i):
             shared = len(a & sets[j])
             if shared and 100 * shared >= 85 * (len(a) + len(sets[j]) - shared) and label[i] != label[j]:
                 old, new = label[i], label[j]
                 label = [new if x == old else x for x in label]
+    return label
+
+
+def number_of_groups(rows: list[tuple]) -> int:
+    """Groups of texts with words; different texts may share an id."""
+    return len(set(groups_of([s for r in rows if (s := shingles(r[1]))])))
+
+
+def expected(rows: list[tuple]) -> set[tuple]:
+    sets = [shingles(r[1]) for r in rows]
+    label = groups_of(sets)
     first = {x: min(r[0] for r, y in zip(rows, label, strict=True) if y == x) for x in set(label)}
     return {(r[0], len(s), first[x], r[0] == first[x]) for r, s, x in zip(rows, sets, label, strict=True)}
 
@@ -60,9 +70,9 @@ def test_one_row_of_each_group_stays(spark):
     documents = [*rows(), (None, " ".join(words(1, 150))), (900, "only here"), (900, "only here")]
     kept = near_duplicates.keep_one_per_group(table(spark, documents))
     assert kept.columns == table(spark, []).columns
-    groups = {r[2] for r in expected(rows()) if r[1]} | {900}
+    groups = number_of_groups(documents)
     texts = [r for r in kept.collect() if shingles(r.text)]
-    assert len(texts) == len(groups)
+    assert len(texts) == groups
     assert len([r for r in kept.collect() if not shingles(r.text)]) == 3
 
 
@@ -76,3 +86,14 @@ def test_sketches_estimate_high_similarity():
     sketches = near_duplicates.sample([a, np.unique(np.append(a[50:], a[:50] + np.uint64(1))), random_.integers(0, 2**63, 1000, np.uint64)])[1]
     bits = [int(np.bitwise_count(sketches[0] ^ sketches[k]).sum()) for k in (1, 2)]
     assert bits[0] < 40 < near_duplicates.most_differing_bits(85) < 80 < bits[1]
+
+
+def test_parts_of_a_crowded_bucket_meet(spark, monkeypatch):
+    """All nodes share one band key and are far apart, but for planted pairs that lie in different parts."""
+    monkeypatch.setattr(near_duplicates, "BUCKET_NODES", 8)
+    random_ = np.random.default_rng(2)
+    sketches = random_.integers(-(2**63), 2**63, (200, near_duplicates.SKETCH_WORDS))
+    sketches[100:120] = sketches[:20] ^ 1
+    nodes = spark.createDataFrame([(k, [7], s.tolist()) for k, s in enumerate(sketches)], "node bigint, bands array<bigint>, sketch array<bigint>")
+    links = near_duplicates.likely_links(nodes, near_duplicates.most_differing_bits(85)).collect()
+    assert {tuple(sorted(r)) for r in links} == {(k, 100 + k) for k in range(20)}
