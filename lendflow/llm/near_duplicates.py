@@ -104,21 +104,20 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def likely_forest(sketches: np.ndarray, most_bits: int) -> list[tuple[int, int]]:
-    """A spanning forest of the closest pairs of sketches, without pairs that differ in more bits."""
-    nearest = np.bitwise_count(sketches ^ sketches[0]).sum(axis=1).astype(np.int64)
-    parent, far = np.zeros(len(sketches), np.int64), np.iinfo(np.int64).max
-    nearest[0], links = far, []
-    done = np.zeros(len(sketches), bool)
-    done[0] = True
-    for _ in range(len(sketches) - 1):
-        i = int(np.argmin(nearest))
-        if nearest[i] <= most_bits:
-            links.append((i, int(parent[i])))
-        done[i] = True
-        bits = np.bitwise_count(sketches ^ sketches[i]).sum(axis=1).astype(np.int64)
-        closer = ~done & (bits < nearest)
-        nearest[closer], parent[closer] = bits[closer], i
-        nearest[i] = far
+    """A spanning forest of the pairs of sketches that differ in at most ``most_bits`` bits.
+
+    Each sketch is compared only with those not reached yet, so a dense family
+    takes little more than one comparison per member.
+    """
+    links, reached, rest = [], [], np.arange(len(sketches))
+    while len(rest):
+        if not reached:
+            reached, rest = [int(rest[0])], rest[1:]
+        i = reached.pop()
+        near = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64) <= most_bits
+        found, rest = rest[near].tolist(), rest[~near]
+        links += [(j, i) for j in found]
+        reached += found
     return links
 
 
