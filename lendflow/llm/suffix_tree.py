@@ -7,10 +7,11 @@ goes to the suffix's chances, normalised. Each word is predicted by the longest
 state that ends before it; the root holds smoothed word frequencies.
 
 All training texts are counted, one context length after the other: a run of
-words can only be frequent if its parts are, so each pass counts runs of parts
-already held. Runs below a share of one in two million are left to shorter
-contexts, which bounds the tree and lets it be broadcast at any corpus size.
-Words too rare for that are looked up by a join.
+words seen ``LEAST_COUNT`` times has parts seen as often, so each pass counts
+runs of parts already found, known by a filter of fixed size. The tree lies in
+Parquet tables that Spark joins to test contexts. Its most frequent states are
+broadcast for scoring. Positions where a rarer state may apply, by a filter
+again, are looked up by a join, as are words too rare to be broadcast.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ from lendflow.llm.words import chunks, hash_words, mix
 from lendflow.sources.parquet import new_workspace, read_raw
 
 ORDER = 4  # contexts of up to three words and the word that follows
+LEAST_COUNT = 8  # occurrences of a run of words that the tree can hold, at any corpus size
 ROOT_SHARE = 4_000_000  # words rarer than one in so many are joined, not broadcast
-HELD_SHARE = 2_000_000
+MOST_HELD = 3_000_000  # states and chances that are broadcast, about 60 MB
+FILTER_BITS = 21  # a filter has 2**21 words of 64 bits, 16 MB
 DIVERGENCE = 8.0  # least log-likelihood gain, in nats, that makes a context a state
 DISCOUNT = 0.7
 COUNTED_BYTES = 32 << 20  # texts whose counts a task adds up before it passes them on
@@ -50,34 +53,51 @@ def join_runs(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return mix(context * np.uint64(3) + suffix)
 
 
-def runs_of(tokens: np.ndarray, first: np.ndarray, held: list[HashArray]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For runs of two words, three words, and so on, one longer than ``held`` has lengths.
+def run_keys(tokens: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of two words, three words, and so on: positions of last words, and keys of the run before each and of its last words.
 
-    Yields the positions of last words whose run up to the word before is held,
-    the keys of that run and of the run's last words, and whether the latter is held.
+    No run crosses the border of a text.
     """
-    inside = np.ones(len(tokens), bool)
-    inside[first[:-1]] = False
-    keys, known = tokens, held[0].find(tokens)[0]
-    for longer in [*held[1:], None]:
-        at = np.flatnonzero(inside[1:] & known[:-1]) + 1
-        yield at, keys[at - 1], keys[at], known[at]
-        if longer is not None:
-            both = at[known[at]]
-            keys = np.append(np.uint64(0), join_runs(keys[:-1], keys[1:]))
-            known = np.zeros(len(tokens), bool)
-            known[both] = longer.find(keys[both])[0]
-
-
-def count_runs(docs: DataFrame, held: list[HashArray]) -> DataFrame:
-    """``(context, suffix, c)``: runs one word longer than the longest in ``held``, both of whose parts are held."""
-    shorter = docs.sparkSession.sparkContext.broadcast(held)
+    keys, inside = tokens, np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    for length in range(2, ORDER + 1):
+        at = np.flatnonzero(inside >= length - 1)
+        yield at, keys[at - 1], keys[at]
+        keys = np.append(np.uint64(0), join_runs(keys[:-1], keys[1:]))
+
+
+class KeyFilter:
+    """Tells for sure which keys are not in a set; others are in it, or rarely not. Two bits of one word stand for a key."""
+
+    def __init__(self, keys: DataFrame):
+        """``keys`` has one column of 64-bit keys."""
+        key = F.col(keys.columns[0])
+        bit = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key, shift).bitwiseAND(63).cast("int")) for shift in (0, 6)]
+        word = F.shiftrightunsigned(key, 64 - FILTER_BITS)
+        table = keys.groupBy(word.alias("word")).agg(F.bit_or(bit[0].bitwiseOR(bit[1])).alias("bits")).toArrow()
+        self.words = np.zeros(1 << FILTER_BITS, np.uint64)
+        self.words[table.column("word").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
+        self.empty = table.num_rows == 0
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys may be in the set."""
+        if self.empty:
+            return np.zeros(len(keys), bool)
+        bits = np.uint64(1) << (keys & np.uint64(63)) | np.uint64(1) << (keys >> np.uint64(6) & np.uint64(63))
+        return self.words[keys >> np.uint64(64 - FILTER_BITS)] & bits == bits
+
+
+def count_runs(docs: DataFrame, length: int, parts: KeyFilter) -> DataFrame:
+    """``(run, context, suffix, c)``: runs of ``length`` words whose parts, one word shorter, are in ``parts``, seen often enough."""
+    held = docs.sparkSession.sparkContext.broadcast(parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in chunks((t for batch in batches for t in utf8(batch.column(0))), COUNTED_BYTES):
             pairs = []
             for part in chunks(texts):
-                *_, (_, context, suffix, known) = runs_of(*tokens_of(part), shorter.value)
+                _, context, suffix = list(run_keys(*tokens_of(part)))[length - 2]
+                known = held.value.may_hold(context)
+                context, suffix = context[known], suffix[known]
+                known = held.value.may_hold(suffix)
                 pairs.append(np.stack([context[known], suffix[known]]))
             context, suffix = np.concatenate(pairs, axis=1)
             order = np.lexsort((suffix, context))
@@ -88,64 +108,100 @@ def count_runs(docs: DataFrame, held: list[HashArray]) -> DataFrame:
             columns = [pa.array(context[new].view(np.int64)), pa.array(suffix[new].view(np.int64)), pa.array(counts)]
             yield pa.RecordBatch.from_arrays(columns, ["context", "suffix", "c"])
 
-    counted = map_batches(docs, count, "context bigint, suffix bigint, c bigint")
-    return counted.groupBy("context", "suffix").agg(F.sum("c").alias("c"))
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, suffix = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(join_runs(context, suffix).view(np.int64)), *batch.columns], ["run", "context", "suffix", "c"])
 
+    counted = map_batches(docs, count, "context bigint, suffix bigint, c bigint").groupBy("context", "suffix").agg(F.sum("c").alias("c"))
+    return map_batches(counted.filter(F.col("c") >= LEAST_COUNT), name, "run bigint, context bigint, suffix bigint, c bigint")
 
-class SuffixTree:
-    """States with the chances of the words after them; the root has those of single words.
 
-    ``roots`` maps frequent words to their counts; ``size`` divides a count plus
-    one half into a chance.
+def grow_tree(docs: DataFrame, words: DataFrame, size: float, place: str) -> None:
+    """Writes the states of each length, with the log10 share that falls back, and the log10 chances of the words after them.
+
+    ``docs`` has one column of texts, ``words`` their ``(word, c)``, and ``size``
+    divides a count plus one half into a chance.
     """
+    spark = docs.sparkSession
+    shorter = words.filter(F.col("c") >= LEAST_COUNT).select(F.col("word").alias("run"), "c", ((F.col("c") + 0.5) / size).alias("chance"))
+    for length in range(2, ORDER + 1):
+        count_runs(docs, length, KeyFilter(shorter.select("run"))).write.parquet(f"{place}/runs{length}")
+        runs = spark.read.parquet(f"{place}/runs{length}")
+        before = shorter.select(F.col("run").alias("context"), F.col("c").alias("seen"))
+        tested = (
+            runs.join(before, "context").join(shorter.select(F.col("run").alias("suffix"), F.col("chance").alias("less")), "suffix")
+            .withColumn("own", (F.col("c") - DISCOUNT) / F.col("seen"))
+        )
+        gain = F.sum(F.col("c") * F.log(F.col("c") / F.col("seen") / F.col("less")))
+        rest = [F.greatest(1 - F.sum(x), F.lit(1e-6)) for x in ("own", "less")]
+        contexts = tested.groupBy("context").agg(F.first("seen").alias("seen"), gain.alias("gain"), F.log10(rest[0] / rest[1]).alias("value"))
+        states = contexts.filter(F.col("gain") >= DIVERGENCE)
+        states.select("context", "seen", "value").write.parquet(f"{place}/tree/length={length}/kind=state")
+        split = spark.read.parquet(f"{place}/tree/length={length}/kind=state").select("context", F.lit(True).alias("stays"))
+        tested.join(split, "context", "left").select(
+            "run", "c", F.when(F.col("stays"), F.col("own")).otherwise(F.col("less")).alias("chance"), "seen", F.coalesce("stays", F.lit(False)).alias("stays")
+        ).write.parquet(f"{place}/level{length}")
+        shorter = spark.read.parquet(f"{place}/level{length}")
+        shorter.filter("stays").select(F.col("run").alias("context"), "seen", F.log10("chance").alias("value")).write.parquet(
+            f"{place}/tree/length={length}/kind=chance"
+        )
+
 
-    def __init__(self, roots: HashArray, size: float):
-        self.held = [roots]
-        self.chances = roots.map(lambda c: (c + 0.5) / size)
-        self.states: list[tuple[HashArray, HashArray]] = []
-
-    def grow(self, context: np.ndarray, suffix: np.ndarray, c: np.ndarray) -> None:
-        """Adds the states one word longer than before, from the counts of their runs."""
-        order = np.argsort(context)
-        context, suffix, c = context[order], suffix[order], c[order]
-        first = np.flatnonzero(np.append(True, context[1:] != context[:-1])[: len(c)])
-        group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(c))))
-        seen, shorter = self.held[-1].find(context)[1], self.chances.find(suffix)[1]
-        own = (c - DISCOUNT) / seen
-
-        def total(x: np.ndarray) -> np.ndarray:
-            return np.bincount(group, x, minlength=len(first))
-
-        splits = total(c * np.log(c / seen / shorter)) >= DIVERGENCE
-        left = np.clip(1 - total(own), 1e-6, 1) / np.clip(1 - total(shorter), 1e-6, 1)
-        runs, stays = join_runs(context, suffix), splits[group]
-        states = HashArray(context[first][splits], np.log10(left[splits]))
-        self.states.append((states, HashArray(runs[stays], np.log10(own[stays]))))
-        self.chances = HashArray(runs, np.where(stays, own, shorter))
-        self.held.append(HashArray(runs, c))
-
-    def gains(self, tokens: np.ndarray, first: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """log10 chance of each token after its longest state, less ``roots``, that at the root."""
-        gain = np.zeros(len(tokens))
-        for (at, context, suffix, _), (states, chances) in zip(
-            runs_of(tokens, first, self.held[: len(self.states)]), self.states, strict=True
-        ):
+class SuffixTree:
+    """The most frequent states for each length of context, with the chances of the words after them, and a filter of the others."""
+
+    def __init__(self, tree: DataFrame):
+        """``tree`` has ``(length, kind, context, seen, value)``; all chances of a state are held with it, or none."""
+        entries, least = tree.count(), 0
+        if entries > MOST_HELD:
+            least = tree.agg(F.percentile_approx("seen", 1 - 0.9 * MOST_HELD / entries, 10_000)).first()[0] + 1
+        self.levels = []
+        for length in range(2, ORDER + 1):
+            own = tree.filter(F.col("length") == length)
+            held = own.filter(F.col("seen") >= least)
+            tables = [held.filter(F.col("kind") == kind).select("context", "value").toArrow() for kind in ("state", "chance")]
+            maps = [HashArray(t.column("context").to_numpy().view(np.uint64), t.column("value").to_numpy()) for t in tables]
+            self.levels.append((*maps, KeyFilter(own.filter((F.col("seen") < least) & (F.col("kind") == "state")).select("context"))))
+
+    def gains(self, tokens: np.ndarray, first: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 chance of each token after its longest state, less ``roots``, that at the root; and where a rarer state may apply."""
+        gain, open_ = np.zeros(len(tokens)), np.zeros(len(tokens), bool)
+        for (at, context, suffix), (states, chances, others) in zip(run_keys(tokens, first), self.levels, strict=True):
             inside, fallback = states.find(context)
+            open_[at[~inside]] |= others.may_hold(context[~inside])
             at = at[inside]
             known, chance = chances.find(join_runs(context[inside], suffix[inside]))
             gain[at] = np.where(known, chance - roots[at], gain[at] + fallback[inside])
-        return gain
-
-
-def suffix_tree(docs: DataFrame, roots: HashArray, tokens: int, size: float) -> SuffixTree:
-    """The tree of the only column of ``docs``, which has ``tokens`` tokens."""
-    tree = SuffixTree(roots, size)
-    least = max(3, -(-tokens // HELD_SHARE))
-    for _ in range(ORDER - 1):
-        table = count_runs(docs, tree.held).filter(F.col("c") >= least).toArrow()
-        context, suffix = (table.column(x).to_numpy().view(np.uint64) for x in ("context", "suffix"))
-        tree.grow(context, suffix, table.column("c").to_numpy())
-    return tree
+        return np.where(open_, 0, gain), np.flatnonzero(open_)
+
+
+def open_positions(at: np.ndarray, tokens: np.ndarray, first: np.ndarray, roots: np.ndarray) -> list[np.ndarray]:
+    """``(position, length, context, run, root)`` of each context of the positions ``at``."""
+    found = []
+    wanted = np.zeros(len(tokens), bool)
+    wanted[at] = True
+    for length, (places, context, suffix) in enumerate(run_keys(tokens, first), 2):
+        own = wanted[places]
+        places, context, suffix = places[own], context[own], suffix[own]
+        found.append((places, np.full(len(places), length), context.view(np.int64), join_runs(context, suffix).view(np.int64), roots[places]))
+    return [np.concatenate(x) for x in zip(*found, strict=True)]
+
+
+def joined_gains(scored: DataFrame, tree: DataFrame) -> DataFrame:
+    """``(row, more_gain)``: gains of the positions that were left open, from all states."""
+    positions = scored.select("row", F.explode("open").alias("o")).select("row", "o.*")
+    kinds = [
+        tree.filter(F.col("kind") == kind).select("length", F.col("context").alias(key), F.col("value").alias(kind))
+        for kind, key in (("state", "context"), ("chance", "run"))
+    ]
+    found = positions.join(kinds[0], ["length", "context"]).join(kinds[1], ["length", "run"], "left")
+    steps = F.array_sort(F.collect_list(F.struct("length", "state", (F.col("chance") - F.col("root")).alias("gain"))))
+    gain = F.aggregate("steps", F.lit(0.0), lambda gain, step: F.coalesce(step["gain"], gain + step["state"]))
+    return (
+        found.groupBy("row", "position").agg(steps.alias("steps")).select("row", gain.alias("gain"))
+        .groupBy("row").agg(F.sum("gain").alias("more_gain"))
+    )
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -161,8 +217,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 SCORES = (
-    "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, gain double, known bigint, logs double, rare array<bigint>"
+    "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, gain double, known bigint, logs double, rare array<bigint>, "
+    "open array<struct<position: int, length: int, context: bigint, run: bigint, root: double>>"
 )
+NAMES = ["row", "doc_id", "held_out", "n_tokens", "gain", "known", "logs", "rare", "open"]
+OPEN = dict(zip(("position", "length", "context", "run", "root"), (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64()), strict=True))
 
 
 def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
@@ -170,7 +229,9 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
 
     ``score`` is the log10 probability of the text by the tree, ``base_score``
     by its root alone, the smoothed word frequencies. Tokens are lower-case
-    words and one end per text; a null or empty text has only its end.
+    words and one end per text; a null or empty text has only its end. Repeated
+    rows are scored and counted like any other. Without training texts all
+    scores are those of unknown words; an empty table gives no rows.
     """
     spark = docs.sparkSession
     place, texts = new_workspace(spark, "suffix-tree"), train.select("text")
@@ -180,16 +241,22 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     size = total + 0.5 * (kinds + 1)
     frequent = words.filter(F.col("c") * ROOT_SHARE >= total).toArrow()
     roots = HashArray(frequent.column("word").to_numpy().view(np.uint64), frequent.column("c").to_numpy())
-    known_tree = spark.sparkContext.broadcast(suffix_tree(texts, roots, total, size))
+    grow_tree(texts, words, size, place)
+    tree = spark.read.parquet(f"{place}/tree")
+    held_tree = spark.sparkContext.broadcast((roots, SuffixTree(tree)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, tree = TaskContext.get().partitionId() << 33, known_tree.value
+        row, (roots, tree) = TaskContext.get().partitionId() << 33, held_tree.value
         for batch in batches:
             at = 0
             for part in chunks(utf8(batch.column(2))):
                 tokens, first = tokens_of(part)
-                held, counts = tree.held[0].find(tokens)
+                held, counts = roots.find(tokens)
                 logs = np.log10(counts + 0.5)
+                gains, left = tree.gains(tokens, first, logs - np.log10(size))
+                places = open_positions(left, tokens, first, logs - np.log10(size))
+                by_text = np.argsort(places[0], kind="stable")
+                places = [p[by_text] for p in places]
                 rare = np.append(0, np.cumsum(~held))[first]
                 n, begins = len(part), first[:-1]
                 columns = [
@@ -197,12 +264,16 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
                     batch.column(0)[at : at + n],
                     batch.column(1)[at : at + n],
                     pa.array(np.diff(first)),
-                    pa.array(np.add.reduceat(tree.gains(tokens, first, logs - np.log10(size)), begins)),
+                    pa.array(np.add.reduceat(gains, begins)),
                     pa.array(np.diff(first) - np.diff(rare)),
                     pa.array(np.add.reduceat(np.where(held, logs, 0), begins)),
                     pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~held].view(np.int64))),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.searchsorted(places[0], first), pa.int32()),
+                        pa.StructArray.from_arrays([pa.array(p, t) for p, t in zip(places, OPEN.values(), strict=True)], list(OPEN)),
+                    ),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in SCORES.split(", ")])
+                yield pa.RecordBatch.from_arrays(columns, NAMES)
                 row, at = row + n, at + n
 
     map_batches(docs.select("doc_id", "held_out", "text"), score, SCORES).write.parquet(f"{place}/scores")
@@ -212,14 +283,15 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
         .groupBy("row").agg(F.count("c").alias("more_known"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("more_logs"))
     )
     base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(size))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    gain = F.col("gain") + F.coalesce("more_gain", F.lit(0.0))
+    return scored.drop("rare", "open").join(rare, "row", "left").join(joined_gains(scored, tree), "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + gain).alias("score"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import product
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +125,63 @@ def test_suffix_tree_beats_word_frequencies_it_counts_exactly(spark):
     assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
+def brute_force_scores(texts: list[str]) -> list[float]:
+    """The tree by its definition, over all runs of words of the texts."""
+    lists = [[*t.lower().split(), None] for t in texts]
+    runs = {n: Counter(tuple(t[k : k + n]) for t in lists for k in range(len(t) - n + 1)) for n in range(1, 5)}
+    size = runs[1].total() + 0.5 * (len(runs[1]) + 1)
+    chance = {r: (c + 0.5) / size for r, c in runs[1].items()}
+    states, after = {}, {}
+    for n in range(2, 5):
+        by_context: dict = {}
+        for run, c in runs[n].items():
+            if c >= suffix_tree.LEAST_COUNT:
+                by_context.setdefault(run[:-1], []).append((run, c))
+        for context, own in by_context.items():
+            seen = runs[n - 1][context]
+            split = sum(c * log(c / seen / chance[r[1:]]) for r, c in own) >= suffix_tree.DIVERGENCE
+            chances = {r: (c - suffix_tree.DISCOUNT) / seen for r, c in own}
+            if split:
+                rest = [max(1e-6, 1 - sum(x)) for x in (chances.values(), [chance[r[1:]] for r in chances])]
+                states[context] = log10(rest[0] / rest[1])
+                after.update(chances)
+            chance.update(chances if split else {r: chance[r[1:]] for r in chances})
+    out = []
+    for tokens in lists:
+        total = 0.0
+        for k, token in enumerate(tokens):
+            value = log10((runs[1][(token,)] + 0.5) / size)
+            for n in range(1, min(k, 3) + 1):
+                context = tuple(tokens[k - n : k])
+                if context in states:
+                    value = log10(after[(*context, token)]) if (*context, token) in after else value + states[context]
+            total += value
+        out.append(total)
+    return out
+
+
+@pytest.mark.parametrize("held", [3_000_000, 40, 0])
+def test_suffix_tree_equals_its_definition(spark, monkeypatch, held):
+    """Also when most or all states are looked up by a join."""
+    monkeypatch.setattr(suffix_tree, "MOST_HELD", held)
+    texts = [" ".join(x for w in words(k, 60, 40) for x in (w, f"after{w}")) for k in range(60)] + ["", "one two", "one"]
+    docs = table(spark, list(enumerate(texts))).withColumn("held_out", F.lit(False))
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, docs).collect()}
+    assert [got[k] for k in range(len(texts))] == pytest.approx(brute_force_scores(texts), rel=1e-6)
+
+
+def test_other_texts_remove_no_context(spark, scratch):
+    def contexts(rows: list[str], place: str) -> set:
+        docs = spark.createDataFrame([(t,) for t in rows], "text string")
+        found = suffix_tree.count_words(docs)
+        suffix_tree.grow_tree(docs, found, 1e6, place)
+        return {r.context for r in spark.read.parquet(f"{place}/tree").filter("kind = 'state'").collect()}
+
+    own = ["small language here"] * 10
+    alone = contexts(own, f"{scratch}/alone")
+    assert alone and alone <= contexts(own + [" ".join(words(k, 3000)) for k in range(60)], f"{scratch}/many")
+
+
 def test_suffix_tree_without_texts(spark):
     docs = table(spark, [(1, "a b")]).withColumn("held_out", F.lit(True))
     row = suffix_tree.score_texts(docs, docs.limit(0)).first()
