@@ -73,3 +73,41 @@ def gap_days(
         )
         .drop("__first", "__prev_day")
     )
+
+
+def previous_value(
+    df: DataFrame, keys: Sequence[str], day: str, tiebreak: str, value: str, out: str = "previous"
+) -> DataFrame:
+    """Add ``value`` of the previous row of the same key in (``day``, ``tiebreak``) order, NULL for the first.
+
+    The first row of a day takes it from the last row of the key's previous day.
+    """
+    keys = list(keys)
+    lasts = df.groupBy(*keys, day).agg(F.max_by(value, tiebreak).alias("__last"))
+    earlier = F.lag("__last").over(Window.partitionBy(*keys).orderBy(day)).alias("__earlier")
+    within_day = Window.partitionBy(*keys, day).orderBy(tiebreak)
+    return (
+        df.join(lasts.select(*keys, day, earlier), [*keys, day])
+        .withColumn(out, F.when(F.row_number().over(within_day) == 1, F.col("__earlier")).otherwise(F.lag(value).over(within_day)))
+        .drop("__earlier")
+    )
+
+
+def last_open_before(
+    df: DataFrame, keys: Sequence[str], day: str, tiebreak: str, closes: str, out: str = "opened_by"
+) -> DataFrame:
+    """The rows where ``closes`` is true, with the ``tiebreak`` of the row each one closes.
+
+    Going through a key's rows in (``day``, ``tiebreak``) order, a closing row
+    closes the latest earlier opening row that is still open, or none (NULL).
+
+    An opening row raises the number of open rows to a level and its closing
+    row lowers it from there, as with nested brackets. On one level opening and
+    closing rows therefore take turns, so a row closes the one just before it
+    on its level.
+    """
+    level, step = "__level", "__step"
+    steps = df.withColumn(step, F.when(F.col(closes), -1.0).otherwise(1.0))
+    levels = running_total(steps, keys, day, tiebreak, step, level)
+    levels = levels.withColumn(level, (F.col(level) + F.col(closes).cast("int")).cast("long")).drop(step)
+    return previous_value(levels, [*keys, level], day, tiebreak, tiebreak, out).filter(closes).drop(level)

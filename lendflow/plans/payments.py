@@ -22,7 +22,7 @@ from lendflow.functions.convert import month_text, parse_date, parse_loan_id
 from lendflow.functions.text import normalize_product
 from lendflow.operators.aggregates import grouped_quantiles
 from lendflow.operators.joins import broadcast_if_small, join_splitting_hot_keys
-from lendflow.operators.sequences import gap_days, running_total
+from lendflow.operators.sequences import gap_days, last_open_before, running_total
 from lendflow.plans import sql
 from lendflow.sources.parquet import cut_lineage, new_workspace, read_raw, read_table, write_table
 from lendflow.sources.tables import APPLICATIONS, CURATED, PAYMENTS
@@ -108,6 +108,23 @@ def payment_gaps(payments: DataFrame) -> DataFrame:
     return gap_days(dp, ["loan_id"], "paid_on", "folio", "gap_days").select("folio", "loan_id", "paid_on", "gap_days")
 
 
+def reversed_payments(payments: DataFrame) -> DataFrame:
+    """Each reversal (an amount below 0) with the payment it takes back, NULL when there is none.
+
+    A reversal takes back its loan's latest earlier payment of the same amount
+    in cents that no other reversal has taken back. Only amounts that a loan has
+    reversed at all are put in order.
+    """
+    known = has_loan_and_date() & F.col("amount").isNotNull()
+    slips = distinct_payments(payments, known).select(
+        "folio", "loan_id", "paid_on", "amount", F.round(F.abs("amount") * 100).cast("long").alias("cents"), (F.col("amount") < 0).alias("reverses")
+    )
+    reversed_amounts = slips.filter("reverses").select("loan_id", "cents").distinct()
+    candidates = slips.join(reversed_amounts, ["loan_id", "cents"], "left_semi")
+    matched = last_open_before(candidates, ["loan_id", "cents"], "paid_on", "folio", "reverses", "reversed_folio")
+    return matched.select("folio", "loan_id", "paid_on", "amount", "reversed_folio")
+
+
 def payment_counts_per_loan(payments: DataFrame) -> DataFrame:
     """Distinct payments per readable loan id."""
     return (
@@ -279,6 +296,10 @@ def run_cumulative_payments_per_loan(spark: SparkSession, root: str) -> DataFram
     return cumulative_payments_per_loan(read_raw(spark, root, PAYMENTS))
 
 
+def run_reversed_payments(spark: SparkSession, root: str) -> DataFrame:
+    return reversed_payments(read_raw(spark, root, PAYMENTS))
+
+
 def run_payment_gaps(spark: SparkSession, root: str) -> DataFrame:
     return payment_gaps(read_raw(spark, root, PAYMENTS))
 
@@ -415,3 +436,19 @@ mix AS (
     GROUP BY 1, 2, 3
 )
 SELECT *, payments / sum(payments) OVER (PARTITION BY product, year) AS share FROM mix"""
+
+# A reversal's payment is the latest one from which payments and reversals up to the reversal cancel out.
+REVERSED_PAYMENTS_SQL = f"""
+WITH {sql.DISTINCT_PAYMENTS_CTE.strip()},
+slips AS (
+    SELECT folio, loan_id, paid_on, cantidad AS amount, round(abs(cantidad) * 100) AS cents, CASE WHEN cantidad < 0 THEN -1 ELSE 1 END AS step
+    FROM distinct_payments WHERE loan_id IS NOT NULL AND paid_on IS NOT NULL AND cantidad IS NOT NULL
+),
+ordered AS (
+    SELECT *, row_number() OVER w AS n, sum(step) OVER w AS after, sum(step) OVER w - step AS before
+    FROM slips WINDOW w AS (PARTITION BY loan_id, cents ORDER BY paid_on, folio)
+)
+SELECT r.folio, r.loan_id, r.paid_on, r.amount, max_by(p.folio, p.n) AS reversed_folio
+FROM ordered r LEFT JOIN ordered p ON p.loan_id = r.loan_id AND p.cents = r.cents AND p.n < r.n AND p.step = 1 AND p.before = r.after
+WHERE r.step = -1
+GROUP BY 1, 2, 3, 4"""

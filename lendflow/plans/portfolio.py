@@ -49,12 +49,11 @@ def _month_end(month: Column) -> Column:
     return F.last_day(F.make_date(F.floor(month / 12).cast("int"), (month % 12 + 1).cast("int"), F.lit(1)))
 
 
-def month_end_balances(decisions: DataFrame, payments: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """``(month_end, loan_id, owed, bucket)`` for every loan and month end at which it owes money.
+def _balances_until_next_change(decisions: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """``(loan_id, owed, limit_date, first, until)``: what each loan owes at the ends of the months ``first`` to ``until``.
 
-    A loan's balance changes only in months with payments. Each balance is
-    computed once and then repeated for the month ends until the next change,
-    after all shuffles.
+    A loan's rows cover every month from its start to the last one that ends by
+    ``as_of``. Its balance changes only in months with payments.
     """
     day = F.lit(as_of)
     last = F.when(F.last_day(day) == day, _month(day)).otherwise(_month(day) - 1)
@@ -68,7 +67,7 @@ def month_end_balances(decisions: DataFrame, payments: DataFrame, as_of: dt.date
     )
     loan = Window.partitionBy("loan_id")
     by_month = loan.orderBy("month")
-    balances = (
+    return (
         grants.unionByName(paid, allowMissingColumns=True)
         .select(
             "loan_id",
@@ -80,19 +79,49 @@ def month_end_balances(decisions: DataFrame, payments: DataFrame, as_of: dt.date
         )
         .select("loan_id", "owed", "limit_date", F.greatest("month", "start").alias("first"),
                 (F.least(F.coalesce("next", last + 1), last + 1) - 1).alias("until"), "start")
-        .filter(F.col("start").isNotNull() & (F.col("first") <= F.col("until")) & (cents("owed") > 0))
+        .filter(F.col("start").isNotNull() & (F.col("first") <= F.col("until")))
+        .drop("start")
     )
+
+
+def _at_month_ends(balances: DataFrame) -> DataFrame:
+    """``(month_end, loan_id, owed, bucket)``: each balance repeated for its months, after all shuffles."""
     months = balances.withColumn("month", F.explode(F.sequence("first", "until")))
     ends = months.select(_month_end(F.col("month")).alias("month_end"), "loan_id", "owed", "limit_date")
     return ends.select("month_end", "loan_id", "owed", overdue_bucket(F.datediff("month_end", "limit_date")).alias("bucket"))
 
 
+def month_end_balances(decisions: DataFrame, payments: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """``(month_end, loan_id, owed, bucket)`` for every loan and month end at which it owes money."""
+    return _at_month_ends(_balances_until_next_change(decisions, payments, as_of).filter(cents("owed") > 0))
+
+
 def portfolio_aging_monthly(decisions: DataFrame, payments: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Loans that owe money and what they owe, per month end and days overdue."""
     owing = month_end_balances(decisions, payments, as_of)
     return owing.groupBy("month_end", "bucket").agg(F.count(F.lit(1)).alias("loans"), F.sum("owed").alias("balance"))
 
 
+# States of a loan beside the overdue buckets: before its first month end, and at one where it owes nothing.
+NEW, PAID = "new", "paid"
+
+
+def overdue_migration_monthly(decisions: DataFrame, payments: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How many loans moved from each state to each other one between two month ends, and their share of the former.
+
+    A loan's state is its overdue bucket while it owes money, else ``paid``; at
+    its first month end it comes from ``new``. Loans that keep their state are
+    counted too. A loan's month ends are bounded by the calendar and already
+    lie together after its balances are computed.
+    """
+    ends = _at_month_ends(_balances_until_next_change(decisions, payments, as_of))
+    states = ends.select("month_end", "loan_id", F.when(cents("owed") > 0, F.col("bucket")).otherwise(PAID).alias("to_state"))
+    before = F.lag("to_state", 1, NEW).over(Window.partitionBy("loan_id").orderBy("month_end"))
+    moves = states.withColumn("from_state", before).groupBy("month_end", "from_state", "to_state").agg(F.count(F.lit(1)).alias("loans"))
+    share = F.col("loans") / F.sum("loans").over(Window.partitionBy("month_end", "from_state"))
+    return moves.withColumn("share", share)
+
+
 # Loan book.
 
 
@@ -180,6 +209,10 @@ def run_portfolio_aging_monthly(spark: SparkSession, root: str) -> DataFrame:
     return portfolio_aging_monthly(read_raw(spark, root, DECISIONS), read_raw(spark, root, PAYMENTS))
 
 
+def run_overdue_migration_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return overdue_migration_monthly(read_raw(spark, root, DECISIONS), read_raw(spark, root, PAYMENTS))
+
+
 def run_loan_book(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     tables = [read_raw(spark, root, t) for t in (APPLICATIONS, DECISIONS, PAYMENTS)]
     return publish_loan_book(*tables, lake_root or new_workspace(spark, "loan-book"))
@@ -201,8 +234,8 @@ granted AS (
     HAVING approved IS NOT NULL
 )"""
 
-PORTFOLIO_AGING_MONTHLY_SQL = f"""
-WITH {sql.DISTINCT_PAYMENTS_CTE.strip()}, {_GRANTED.strip()},
+_MONTH_ENDS = f"""
+{sql.DISTINCT_PAYMENTS_CTE.strip()}, {_GRANTED.strip()},
 days AS (
     SELECT loan_id, approved, limit_date, CAST(unnest(generate_series(date_trunc('month', start_date), DATE '2021-12-31', INTERVAL 1 MONTH)) AS DATE) AS m
     FROM granted WHERE start_date IS NOT NULL
@@ -216,14 +249,30 @@ owed AS (
     SELECT e.loan_id, e.month_end, e.limit_date, e.approved - coalesce(sum(p.amount), 0) AS owed
     FROM ends e LEFT JOIN monthly p ON p.loan_id = e.loan_id AND p.m <= e.month_end
     GROUP BY e.loan_id, e.month_end, e.limit_date, e.approved
-)
-SELECT month_end,
-       CASE WHEN limit_date IS NULL OR month_end - limit_date <= 0 THEN 'current' WHEN month_end - limit_date <= 30 THEN '1-30'
-            WHEN month_end - limit_date <= 60 THEN '31-60' WHEN month_end - limit_date <= 90 THEN '61-90' ELSE '91+' END AS bucket,
-       count(*) AS loans, sum(owed) AS balance
-FROM owed WHERE round(owed * 100) > 0
+),
+states AS (
+    SELECT *, CASE WHEN round(owed * 100) <= 0 THEN 'paid'
+                   WHEN limit_date IS NULL OR month_end - limit_date <= 0 THEN 'current' WHEN month_end - limit_date <= 30 THEN '1-30'
+                   WHEN month_end - limit_date <= 60 THEN '31-60' WHEN month_end - limit_date <= 90 THEN '61-90' ELSE '91+' END AS state
+    FROM owed
+)"""
+
+PORTFOLIO_AGING_MONTHLY_SQL = f"""
+WITH {_MONTH_ENDS.strip()}
+SELECT month_end, state AS bucket, count(*) AS loans, sum(owed) AS balance
+FROM states WHERE state <> 'paid'
 GROUP BY 1, 2"""
 
+OVERDUE_MIGRATION_MONTHLY_SQL = f"""
+WITH {_MONTH_ENDS.strip()},
+moves AS (
+    SELECT s.month_end, coalesce(b.state, 'new') AS from_state, s.state AS to_state
+    FROM states s LEFT JOIN states b ON b.loan_id = s.loan_id AND b.month_end = last_day(s.month_end - INTERVAL 1 MONTH)
+)
+SELECT m.month_end, m.from_state, m.to_state, count(*) AS loans, count(*) / any_value(t.n) AS share
+FROM moves m JOIN (SELECT month_end, from_state, count(*) AS n FROM moves GROUP BY 1, 2) t USING (month_end, from_state)
+GROUP BY 1, 2, 3"""
+
 LOAN_BOOK_SQL = f"""
 WITH {sql.DISTINCT_PAYMENTS_CTE.strip()}, {_GRANTED.strip()},
 asked AS (SELECT id, max(monto) AS requested, min({sql.product_key('producto')}) AS product FROM solicitudes GROUP BY id),

@@ -27,9 +27,25 @@ import sys
 
 
 def find_job(name: str):
-    from lendflow.plans import borrowers, curate, enrich, history, loans, matching, models, payments, portfolio, quality, refresh
-
-    for module in (curate, enrich, payments, loans, portfolio, borrowers, history, matching, quality, models, refresh):
+    from lendflow.plans import (
+        borrowers,
+        curate,
+        debts,
+        enrich,
+        history,
+        loans,
+        matching,
+        models,
+        payments,
+        people,
+        portfolio,
+        quality,
+        refresh,
+        release,
+    )
+
+    modules = (curate, enrich, payments, loans, debts, portfolio, borrowers, people, history, matching, quality, models, release, refresh)
+    for module in modules:
         job = getattr(module, f"run_{name}", None)
         if callable(job):
             return job

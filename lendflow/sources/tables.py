@@ -1,10 +1,11 @@
 """Table names, declared schemas and the folder layout of the lending lake.
 
-A lake root holds three layers::
+A lake root holds four layers::
 
     <root>/stage/<table>.parquet      raw extracts, one Parquet table per source
     <root>/curated/<table>            cleaned and derived tables
     <root>/samples/<table>            ten-row CSV samples for people to read
+    <root>/release/<table>            tables for analysts, without personal data
 
 Raw tables are addressed by their short names (``pagos``); the curated layer
 uses the ``prestamos_`` names its consumers know.
@@ -40,10 +41,14 @@ APPLICATIONS_EXPANDED = "prestamos_solicitudes_expandida"
 PAYMENTS_TYPED = "prestamos_pagos_formato"
 PRODUCT_RATES = "prestamos_productos_tasa"
 LOAN_BOOK = "prestamos_cartera"
+PEOPLE = "prestamos_personas"
+RELEASED_APPLICATIONS = "solicitudes"
+RELEASED_BORROWERS = "destinatarios"
 
 STAGE = "stage"
 CURATED = "curated"
 SAMPLES = "samples"
+RELEASE = "release"
 
 
 _SIMPLE_TYPES = {

@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows
 
 CASES = {
     "portfolio_aging_monthly": (portfolio.run_portfolio_aging_monthly, portfolio.PORTFOLIO_AGING_MONTHLY_SQL),
+    "overdue_migration_monthly": (portfolio.run_overdue_migration_monthly, portfolio.OVERDUE_MIGRATION_MONTHLY_SQL),
     "loan_book": (portfolio.run_loan_book, portfolio.LOAN_BOOK_SQL),
     "time_to_full_repayment": (portfolio.run_time_to_full_repayment, portfolio.TIME_TO_FULL_REPAYMENT_SQL),
 }
@@ -49,6 +50,19 @@ def test_balances_are_filled_between_payments(spark):
     assert before.agg({"month_end": "max"}).first()[0] == dt.date(2021, 5, 31)
 
 
+def test_loans_move_between_states(spark):
+    """One loan is paid off and reopened by a reversal; one is never paid."""
+    granted = decisions(spark, (1, 100.0, "2021-01-15", "2021-02-28"), (2, 50.0, "2021-02-01", None), (3, 5.0, "2021-06-01", None))
+    paid = payments(spark, (1, 100.0, "2021-02-10"), (1, -5.0, "2021-04-30"), (2, 50.0, "2020-12-01"), (2, -50.0, "2020-12-02"))
+    got = portfolio.overdue_migration_monthly(granted, paid, dt.date(2021, 5, 30)).collect()
+    assert sorted((r.month_end.month, r.from_state, r.to_state, r.loans, r.share) for r in got) == [
+        (1, "new", "current", 1, 1.0),
+        (2, "current", "paid", 1, 1.0), (2, "new", "current", 1, 1.0),
+        (3, "current", "current", 1, 1.0), (3, "paid", "paid", 1, 1.0),
+        (4, "current", "current", 1, 1.0), (4, "paid", "61-90", 1, 1.0),
+    ]
+
+
 def test_last_month_agrees_with_balances(spark, sf001):
     """Payments after the last month end are removed, as balances count them."""
     raw = {t: spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("solicitudes_procesadas", "pagos")}
