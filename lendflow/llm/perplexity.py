@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,9 +115,8 @@ MEASURES = (
 )
 
 
-def measure_texts(docs: DataFrame, model: BackoffModel, keys: list[str]) -> DataFrame:
+def measure_texts(docs: DataFrame, held: Broadcast[BackoffModel], keys: list[str]) -> DataFrame:
     """Word, symbol and repetition counts and the log10 perplexity per letter of each text, beside ``keys``."""
-    held = docs.sparkSession.sparkContext.broadcast(model)
     names = [field.split()[0] for field in MEASURES.split(", ")]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,9 +143,8 @@ def measure_texts(docs: DataFrame, model: BackoffModel, keys: list[str]) -> Data
     return map_batches(docs.select(*keys, "text"), measure, f"{fields}, {MEASURES}")
 
 
-def further_perplexity(docs: DataFrame, model: BackoffModel) -> DataFrame:
+def further_perplexity(docs: DataFrame, held: Broadcast[BackoffModel]) -> DataFrame:
     """``(text_key, further)``: what a further part of the model adds to the log10 perplexity per letter of each text."""
-    held = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,13 +159,20 @@ def further_perplexity(docs: DataFrame, model: BackoffModel) -> DataFrame:
 
 
 def measure_in_parts(docs: DataFrame, models: Iterator[BackoffModel], keys: list[str], place: str) -> DataFrame:
-    """``measure_texts`` by a model in parts, one pass over the texts for each; ``text_key`` is among ``keys``."""
-    spark = docs.sparkSession
-    measure_texts(docs, next(models), keys).write.parquet(f"{place}/measures")
-    measured, others = spark.read.parquet(f"{place}/measures"), []
-    for model in models:
-        others.append(f"{place}/further{len(others)}")
-        further_perplexity(docs, model).write.parquet(others[-1])
+    """``measure_texts`` by a model in parts, one pass over the texts for each; ``text_key`` is among ``keys``.
+
+    Executors let go of each part once what it measured is written.
+    """
+    spark, others = docs.sparkSession, []
+    for number, model in enumerate(models):
+        held = spark.sparkContext.broadcast(model)
+        if number:
+            others.append(f"{place}/further{number}")
+            further_perplexity(docs, held).write.parquet(others[-1])
+        else:
+            measure_texts(docs, held, keys).write.parquet(f"{place}/measures")
+        held.destroy()
+    measured = spark.read.parquet(f"{place}/measures")
     if not others:
         return measured
     further = spark.read.parquet(*others).groupBy("text_key").agg(F.sum("further").alias("further"))
