@@ -28,6 +28,7 @@ from lendflow.sources.parquet import read_raw
 
 MOST_LABELLED = 20_000  # labelled documents that the classifier is fitted on
 MOST_FEATURES = 1024  # size of the classifier
+COUNTED_FEATURES = 50_000  # distinct ones that a task adds up before it passes the counts on
 BLOCK_ROWS = 512  # labelled texts that are a dense matrix at a time, 2 MB
 LEAST_CHI_SQUARE = 11.0  # of a feature and the label; chance reaches it once in a thousand features
 BEGINNINGS = (4, 5)  # letters of a word's beginning that count as features
@@ -138,12 +139,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, penalty: float = SWAP_PEN
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
+
+        def emit() -> pa.RecordBatch:
+            names = sorted(counts[0].keys() | counts[1].keys())
+            columns = [pa.array(names, pa.string()), *[pa.array([c[n] for n in names], pa.int64()) for c in counts]]
+            for c in counts:
+                c.clear()
+            return pa.RecordBatch.from_arrays(columns, ["feature", "clean", "bad"])
+
         for batch in batches:
             for toxic, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 counts[toxic > 0].update(features_of(words_in(text)))
-        names = sorted(counts[0].keys() | counts[1].keys())
-        columns = [pa.array(names, pa.string()), *[pa.array([c[n] for n in names], pa.int64()) for c in counts]]
-        yield pa.RecordBatch.from_arrays(columns, ["feature", "clean", "bad"])
+                if len(counts[0]) + len(counts[1]) > COUNTED_FEATURES:
+                    yield emit()
+        yield emit()
 
     sizes = {bool(r["bad"]): r["count"] for r in texts.groupBy((F.col("toxic") > 0).alias("bad")).count().collect()}
     clean, bad = (float(sizes.get(k, 0)) for k in (False, True))
