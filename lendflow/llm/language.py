@@ -36,6 +36,7 @@ MOST_WEIGHTS = 1 << 25  # the feature table has fewer rows where languages are m
 GRAMS = (1, 2, 3, 4)
 EPOCHS = 8
 BATCH_SPANS = 192
+BLOCK_WORDS = 20_000  # words of the sample whose features are found at once
 CACHED_WORDS = 400_000
 CACHED_SCORES = 40_000_000
 UNKNOWN = "und"
@@ -115,20 +116,25 @@ def word_scores(weights: np.ndarray, features: np.ndarray, first: np.ndarray) ->
 
 
 class Sample:
-    """Features and labels of all words of texts of one language each."""
+    """Labels of all words of texts of one language each, and the features of every distinct word."""
 
     def __init__(self, texts: list[bytes], labels: np.ndarray):
-        words = [words_of(t) for t in texts]
-        self.features, first = word_features([w for own in words for w in own])
+        places: dict[bytes, int] = {}
+        words = [np.array([places.setdefault(w, len(places)) for w in words_of(t)], np.int64) for t in texts]
+        distinct = list(places)
+        blocks = [word_features(distinct[k : k + BLOCK_WORDS]) for k in range(0, len(distinct), BLOCK_WORDS)] or [word_features([])]
+        self.features = np.concatenate([features for features, _ in blocks])
+        sizes = [np.diff(first, append=len(features)) for features, first in blocks]
+        self.ends = np.append(0, np.cumsum(np.concatenate(sizes)))
+        self.words = np.concatenate(words)
         self.known = np.repeat(labels, [len(own) for own in words])
-        self.ends = np.append(first, len(self.features))
 
 
 def learn(
     sample: Sample, weights: np.ndarray, power: np.ndarray, moves: np.ndarray, move_power: np.ndarray, random: np.random.Generator
 ) -> None:
     """One pass over the sample, cut into pieces and joined at random; changes the arrays in place."""
-    features, known, ends = sample.features, sample.known, sample.ends
+    features, words, known, ends = sample.features, sample.words, sample.known, sample.ends
     piece = SPAN_WORDS // 4
     pieces = np.arange(len(known) // piece * piece).reshape(-1, piece)
     # Three in four pieces keep their place, so that most neighbours share a language.
@@ -139,13 +145,14 @@ def learn(
     for batch in np.array_split(random.permutation(len(spans)), max(1, len(spans) // BATCH_SPANS)):
         if not len(batch):
             continue
-        own = spans[batch].ravel()
+        places = spans[batch].ravel()
+        own = words[places]
         counts = ends[own + 1] - ends[own]
         starts = np.cumsum(counts) - counts
         used = features[np.repeat(ends[own] - starts, counts) + np.arange(counts.sum())] & np.uint32(len(weights) - 1)
         scores = word_scores(weights, used, starts).reshape(len(batch), SPAN_WORDS, -1)
         chance, pairs = chances(scores, moves, np.ones(scores.shape[:2], bool), True)
-        truth = known[own].reshape(len(batch), SPAN_WORDS)
+        truth = known[places].reshape(len(batch), SPAN_WORDS)
         error = -chance
         np.put_along_axis(error, truth[..., None], 1 + np.take_along_axis(error, truth[..., None], 2), 2)
         error = np.repeat(error.reshape(len(own), -1), counts, axis=0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import product
 from math import log, log10
@@ -278,6 +279,15 @@ def test_languages_of_documents_and_of_words_in_mixed_texts(spark):
     assert [model.languages[k] for k in chance.argmax(axis=1)] == ["xx"] * 20 + ["zz"] * 20
 
 
+def test_training_sample_needs_little_memory_where_words_repeat():
+    texts = [" ".join(words(k, 2000)).encode() for k in range(100)]
+    tracemalloc.start()
+    sample = language.Sample(texts, np.arange(100) % 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(sample.known) == 200_000 and peak < 8 * sum(map(len, texts))
+
+
 def test_word_chances_equal_a_sum_over_all_label_paths():
     random_ = np.random.default_rng(6)
     scores, moves = random_.normal(size=(2, 5, 3)), random_.normal(size=(3, 3))
