@@ -75,13 +75,17 @@ def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def repeated_keys_of(name: str, df: DataFrame, key: str) -> DataFrame:
-    """Key values of one table that occur on two or more rows; NULL keys are left out."""
+    """Key values of one table that occur on two or more rows; NULL keys are left out.
+
+    Rows are counted by the key as it is, since texts take more of a task's
+    memory than numbers; only repeated keys become text.
+    """
     return (
         df.filter(F.col(key).isNotNull())
-        .groupBy(F.col(key).cast("string").alias("key"))
+        .groupBy(F.col(key).alias("key"))
         .agg(F.count(F.lit(1)).alias("rows"))
         .filter(F.col("rows") >= 2)
-        .select(F.lit(name).alias("table"), "key", "rows")
+        .select(F.lit(name).alias("table"), F.col("key").cast("string").alias("key"), "rows")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from lendflow.plans import borrowers, quality
@@ -95,3 +97,10 @@ def test_profile_counts_nan_once_and_text_exactly(spark):
     assert got == {"amount": (5, 1, 2), "name": (5, 1, 3)}
     dup = quality.duplicate_rows_report({"t": df.union(df.limit(1))}).first()
     assert (dup.rows, dup.distinct_rows, dup.extra_copies) == (6, 5, 1)
+
+
+def test_repeated_keys_are_counted_as_numbers(spark, capsys):
+    keys = quality.repeated_keys_of("t", spark.createDataFrame([(1,), (1,), (2,), (None,)], "id bigint"), "id")
+    assert [tuple(r) for r in keys.collect()] == [("t", "1", 2)]
+    keys.explain()
+    assert re.search(r"keys=\[\w+#\d+L\]", capsys.readouterr().out)
