@@ -167,12 +167,14 @@ def apply_types(df: DataFrame, types: Iterable[tuple[str, str, int]]) -> DataFra
     ])
 
 
-def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", single_file: bool = False, rows_per_file: int = 0) -> str:
     """Write headed CSV that :func:`read_csv` reads back to the same rows.
 
     Text with commas, quotes or line breaks is quoted with inner quotes
     doubled; NULL is an empty unquoted field. ``encoding='cp850'`` writes
-    code page 850 bytes (characters outside it are not representable).
+    code page 850 bytes (characters outside it are not representable). With
+    ``rows_per_file`` no file has more rows, so that files with line breaks in
+    their fields, which cannot be split, are still read in parallel.
     """
     cp850 = encoding.lower() in {"cp850", "ibm850", "850"}
     out = df
@@ -192,6 +194,7 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", single_file: bo
         .option("escape", '"')
         .option("encoding", "ISO-8859-1" if cp850 else encoding)
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -35,6 +35,14 @@ def test_multiline_round_trip(spark, scratch):
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+def test_multiline_files_are_bounded_by_rows(spark, scratch):
+    df = spark.range(1000).selectExpr("id", "concat('line\n', id) AS note").coalesce(1)
+    path = write_csv(df, f"{scratch}/notes", rows_per_file=100)
+    assert len(glob.glob(f"{path}/*.csv")) == 10
+    back = read_csv(spark, path, schema=df.schema, multiline=True)
+    assert _rows(back) == _rows(df)
+
+
 def test_cp850_bytes_decode(spark, scratch):
     folder = f"{scratch}/plazas"
     os.makedirs(folder)
