@@ -37,18 +37,25 @@ def star_links(df: DataFrame, node: str, attribute: Column) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Every larger neighbour of a node linked to the smallest of the node and its neighbours."""
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    """Every larger neighbour of a node linked to the smallest of the node and its neighbours; links may repeat."""
+    ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = links.select(F.inline(ways))
     smallest = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("root"))
     return both.join(smallest, "src").filter(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("root").alias("dst"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Every node and its smaller neighbours linked to the smallest of them."""
+    """Every node and its smaller neighbours linked to the smallest of them; links may repeat."""
     down = links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
     smallest = down.groupBy("src").agg(F.min("dst").alias("root"))
-    moved = down.join(smallest, "src").filter(F.col("dst") != F.col("root")).select(F.col("dst").alias("src"), F.col("root").alias("dst"))
-    return moved.unionByName(smallest.select("src", F.col("root").alias("dst")))
+    moved = F.array(F.struct("src", F.col("root").alias("dst")), F.struct(F.col("dst").alias("src"), F.col("root").alias("dst")))
+    return down.join(smallest, "src").select(F.inline(moved)).filter(F.col("src") != F.col("dst"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """True when every node with a link to a smaller one has no other link."""
+    ends = links.select(F.inline(F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("down")), F.struct(F.col("dst").alias("id"), F.lit(0).alias("down")))))
+    return ends.groupBy("id").agg(F.max("down").alias("down"), F.count("*").alias("links")).filter("down = 1 AND links > 1").isEmpty()
 
 
 def connected_components(nodes: DataFrame, links: Iterable[DataFrame]) -> DataFrame:
@@ -57,13 +64,9 @@ def connected_components(nodes: DataFrame, links: Iterable[DataFrame]) -> DataFr
     ``nodes`` has one column ``id``; each links frame has ``src`` and ``dst``.
     Links from a node to itself or with a NULL end join nothing.
     """
-    stars = reduce(DataFrame.unionByName, [x.select("src", "dst") for x in links]).filter(F.col("src") != F.col("dst"))
-    stars, before = cut_lineage(stars.distinct()), None
-    while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-        stars = cut_lineage(_small_star(_large_star(stars).distinct()).distinct())
+    given = reduce(DataFrame.unionByName, [x.select("src", "dst") for x in links]).filter(F.col("src") != F.col("dst"))
+    stars = cut_lineage(given.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    while not _are_stars(stars):
+        stars = cut_lineage(_small_star(_large_star(stars)).distinct())
     roots = stars.select(F.col("src").alias("id"), F.col("dst").alias("component"))
     return nodes.select("id").distinct().join(roots, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from lendflow.llm import decontaminate
+from lendflow.llm.selection import drop_documents
 from tests.llm.corpora import odd_rows, table, words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -66,3 +67,18 @@ def test_search_stays_inside_the_engine(spark):
     found = decontaminate.find_contamination(table(spark, [(1, "a b c")]), items)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "CartesianProduct" not in plan
+
+
+def test_rejected_documents_are_found_once(spark):
+    docs = table(spark, [(k, f"text {k}") for k in range(6)])
+    found = spark.sparkContext.accumulator(0)
+
+    def reject(batches):
+        for batch in batches:
+            found.add(batch.num_rows)
+            yield batch
+
+    keys = docs.filter("doc_id < 2").select("doc_id", F.xxhash64("text").alias("text_key"))
+    kept = drop_documents(docs, keys.mapInArrow(reject, keys.schema))
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
+    assert found.value == 2

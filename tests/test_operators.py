@@ -8,8 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lendflow.operators import components
 from lendflow.operators.components import connected_components, star_links
 from lendflow.operators.sequences import gap_days, running_total
+from lendflow.sources.parquet import cut_lineage
 
 DAY0 = dt.date(2020, 1, 1)
 
@@ -97,3 +99,12 @@ def test_components_of_a_long_descending_chain(spark):
     links = spark.createDataFrame(list(zip(ids, ids[1:])), "src bigint, dst bigint")
     got = connected_components(spark.range(152).toDF("id"), [links]).collect()
     assert {r.id: r.component for r in got} == {k: 0 if k < 151 else k for k in range(152)}
+
+
+def test_components_of_finished_stars_take_no_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "cut_lineage", lambda df: written.append(df) or cut_lineage(df))
+    links = spark.createDataFrame([(1, 2), (3, 1), (5, 4)], "src bigint, dst bigint")
+    got = connected_components(spark.range(7).toDF("id"), [links]).collect()
+    assert {r.id: r.component for r in got} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6}
+    assert len(written) == 1
