@@ -48,3 +48,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -
     tmp = "__keep_first_rn"
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn(tmp, F.row_number().over(w)).filter(F.col(tmp) == 1).drop(tmp)
+
+
+PART_ROWS = 100_000
+
+
+def in_bounded_parts(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df``, of at most ``rows`` rows, dealt out by ``key`` with about ``PART_ROWS`` of them in a part.
+
+    Windows and sorts by ``key`` that follow then need the same memory per task
+    however large the table is, whatever number of parts the session is set to.
+    """
+    return df.repartition(max(1, -(-rows // PART_ROWS)), key)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendflow.functions.convert import parse_date
 from lendflow.functions.text import person_key
+from lendflow.operators.windows import in_bounded_parts
 from lendflow.plans import sql
 from lendflow.plans.loans import granted_loans
 from lendflow.plans.payments import distinct_payments, has_loan_and_date, smallest_text
@@ -38,7 +39,7 @@ def daily_debt_changes(decisions: DataFrame, payments: DataFrame) -> DataFrame:
     grants = loans.select("loan_id", F.col("start_date").alias("paid_on"), F.col("approved").alias("change"), "start_date")
     start = F.max("start_date").over(Window.partitionBy("loan_id"))
     days = (
-        grants.unionByName(paid, allowMissingColumns=True)
+        in_bounded_parts(grants.unionByName(paid, allowMissingColumns=True), "loan_id", decisions.count() + payments.count())
         .withColumn("start_date", start)
         .filter(F.col("start_date").isNotNull())
         .groupBy("loan_id", F.greatest("paid_on", "start_date").alias("day"))
@@ -72,6 +73,7 @@ def debt_at_application(applications: DataFrame, decisions: DataFrame, payments:
         changes.filter(F.col("person").isNotNull()).select("person", "day", "loans", "owed").unionByName(asked)
         .groupBy("person", "day").agg(F.sum("loans").alias("loans"), F.sum("owed").alias("owed"))
     )
+    per_day = in_bounded_parts(per_day, "person", applications.count() + decisions.count() + payments.count())
     so_far = Window.partitionBy("person").orderBy("day")
     totals = per_day.select("person", F.col("day").alias("filed_on"), F.sum("loans").over(so_far).alias("loans"), F.sum("owed").over(so_far).alias("owed"))
 

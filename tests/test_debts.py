@@ -6,7 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from lendflow.operators import windows
 from lendflow.operators.sequences import last_open_before
 from lendflow.plans import debts, payments
 from lendflow.sources.tables import RAW_SCHEMAS
@@ -75,3 +77,12 @@ def test_later_events_and_own_loan_change_nothing(spark):
 
     assert owed(paid) == {1: (0, 0.0), 3: (2, 50.01), 4: (None, None), 5: (0, 0.0)}
     assert owed([*paid, (1, 0.01, "2021-03-01")]) == {1: (0, 0.0), 3: (1, 50.0), 4: (None, None), 5: (0, 0.0)}
+
+
+def test_tasks_get_a_bounded_part_of_the_changes(spark, monkeypatch):
+    """Sixty loans in parts of about four rows take more tasks than the eight that the session is set to."""
+    monkeypatch.setattr(windows, "PART_ROWS", 4)
+    decisions = spark.createDataFrame([("2021-01-01", "2021-01-01", None, 5.0, 5.0, k, True) for k in range(60)], RAW_SCHEMAS["solicitudes_procesadas"])
+    changes = debts.daily_debt_changes(decisions, slips(spark, (1, 5.0, "2021-01-02")))
+    assert changes.select(F.spark_partition_id()).distinct().count() > 8
+    assert changes.count() == 61
