@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from lendflow.operators import windows
 from lendflow.plans import loans, portfolio
 from lendflow.sources.tables import RAW_SCHEMAS
 from tests.compare import assert_same_rows
@@ -82,3 +84,12 @@ def test_unpaid_loans_leave_the_risk_set(spark):
     got = portfolio.time_to_full_repayment(applications, granted, paid, dt.date(2021, 1, 31)).orderBy("days").collect()
     assert [(r.days, r.at_risk, r.repaid) for r in got] == [(2, 4, 1), (10, 2, 1)]
     assert [r.unpaid_share for r in got] == pytest.approx([0.75, 0.375])
+
+
+def test_tasks_get_a_bounded_part_of_the_loans(spark, monkeypatch):
+    """Sixty loans in parts of about four rows take more tasks than the eight that the session is set to."""
+    monkeypatch.setattr(windows, "PART_ROWS", 4)
+    made = decisions(spark, *[(k, 5.0, "2021-10-05", None) for k in range(60)])
+    ends = portfolio.month_end_balances(made, payments(spark, (1, 5.0, "2021-11-02")))
+    assert ends.select(F.spark_partition_id()).distinct().count() > 8
+    assert ends.count() == 59 * 3 + 1
