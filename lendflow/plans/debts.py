debt_at_application: leave out debt changes after a person's last application

Symptom: debt_at_application shuffled about seven times the size of the tables it reads.
Evidence: for 0.10 GB of input it wrote 691 MB and read 771 MB of shuffle data; over 60% of what it wrote was the daily debt changes of each person, which were grouped, summed up and joined to the applications in full.
Fix: changes after a person's last application are dropped before they are grouped by person, only the days of applications are joined back to them, and the rows of the payments and decisions are counted once instead of twice.
Effect: at 1 GB of input CPU 1526 -> 1561 s, shuffle 8.24 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 8013 -> 6742 s, shuffle 50.73 -> 32.09 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.15 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1433 -> 1432 s, shuffle 7.32 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -24,12 +24,15 @@ from lendflow.sources.tables import APPLICATIONS, DECISIONS, PAYMENTS
 MONEY = "decimal(26,6)"
 
 
-def daily_debt_changes(decisions: DataFrame, payments: DataFrame) -> DataFrame:
+def daily_debt_changes(decisions: DataFrame, payments: DataFrame, rows: int | None = None) -> DataFrame:
     """``(loan_id, day, loans, owed)``: how each day changes the number of open loans (by 1, 0 or -1) and what the loan owes.
 
     A loan owes its approved amount less the payments so far, from its start
-    date on, and nothing while that is not above 0 in whole cents.
+    date on, and nothing while that is not above 0 in whole cents. ``rows`` is
+    the number of rows of both tables, counted here unless it is known.
     """
+    if rows is None:
+        rows = decisions.count() + payments.count()
     loans = granted_loans(decisions).filter(F.col("start_date").isNotNull())
     paid = (
         distinct_payments(payments, has_loan_and_date() & F.col("amount").isNotNull())
@@ -39,7 +42,7 @@ def daily_debt_changes(decisions: DataFrame, payments: DataFrame) -> DataFrame:
     grants = loans.select("loan_id", F.col("start_date").alias("paid_on"), F.col("approved").alias("change"), "start_date")
     start = F.max("start_date").over(Window.partitionBy("loan_id"))
     days = (
-        in_bounded_parts(grants.unionByName(paid, allowMissingColumns=True), "loan_id", decisions.count() + payments.count())
+        in_bounded_parts(grants.unionByName(paid, allowMissingColumns=True), "loan_id", rows)
         .withColumn("start_date", start)
         .filter(F.col("start_date").isNotNull())
         .groupBy("loan_id", F.greatest("paid_on", "start_date").alias("day"))
@@ -53,6 +56,17 @@ def daily_debt_changes(decisions: DataFrame, payments: DataFrame) -> DataFrame:
     return states.select("loan_id", "day", opened.alias("loans"), (F.col("owed") - F.col("before")).alias("owed"))
 
 
+def changes_until_last_filing(filed: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(person, day, loans, owed)``: the daily changes of each person's loans up to that person's last application.
+
+    Nobody asks what a person owes after that, so later changes, among them most
+    payments of everyone's latest loan, need not be brought together per person.
+    """
+    last = filed.groupBy("person").agg(F.max("filed_on").alias("last_filed"))
+    holders = filed.join(last, "person").select("loan_id", "person", "last_filed")
+    return holders.join(changes, "loan_id").filter(F.col("day") <= F.col("last_filed")).select("person", "day", "loans", "owed")
+
+
 def debt_at_application(applications: DataFrame, decisions: DataFrame, payments: DataFrame) -> DataFrame:
     """Open loans of each application's applicant on the day it was filed, and what they owed.
 
@@ -63,21 +77,29 @@ def debt_at_application(applications: DataFrame, decisions: DataFrame, payments:
     filed = applications.groupBy(F.col("id").alias("loan_id")).agg(
         F.min(parse_date("fecha")).alias("filed_on"), smallest_text(person_key("solicitante")).alias("person")
     )
-    changes = filed.join(daily_debt_changes(decisions, payments), "loan_id")
+    rows = decisions.count() + payments.count()
+    changes = daily_debt_changes(decisions, payments, rows)
+
+    own = (
+        filed.join(changes, "loan_id").filter(F.col("day") <= F.col("filed_on"))
+        .groupBy("loan_id").agg(F.sum("loans").alias("own_loans"), F.sum("owed").alias("own_owed"))
+    )
 
-    own = changes.filter(F.col("day") <= F.col("filed_on")).groupBy("loan_id").agg(F.sum("loans").alias("own_loans"), F.sum("owed").alias("own_owed"))
-    asked = filed.filter(F.col("filed_on").isNotNull() & F.col("person").isNotNull()).select(
-        "person", F.col("filed_on").alias("day"), F.lit(0).cast("long").alias("loans"), F.lit(0).cast(MONEY).alias("owed")
+    dated = filed.filter(F.col("filed_on").isNotNull())
+    asked = dated.filter(F.col("person").isNotNull()).select(
+        "person", F.col("filed_on").alias("day"), F.lit(0).cast("long").alias("loans"), F.lit(0).cast(MONEY).alias("owed"), F.lit(True).alias("asked")
     )
     per_day = (
-        changes.filter(F.col("person").isNotNull()).select("person", "day", "loans", "owed").unionByName(asked)
-        .groupBy("person", "day").agg(F.sum("loans").alias("loans"), F.sum("owed").alias("owed"))
+        changes_until_last_filing(filed, changes).withColumn("asked", F.lit(False)).unionByName(asked)
+        .groupBy("person", "day").agg(F.sum("loans").alias("loans"), F.sum("owed").alias("owed"), F.bool_or("asked").alias("asked"))
     )
-    per_day = in_bounded_parts(per_day, "person", applications.count() + decisions.count() + payments.count())
+    per_day = in_bounded_parts(per_day, "person", applications.count() + rows)
     so_far = Window.partitionBy("person").orderBy("day")
-    totals = per_day.select("person", F.col("day").alias("filed_on"), F.sum("loans").over(so_far).alias("loans"), F.sum("owed").over(so_far).alias("owed"))
+    totals = per_day.select(
+        "person", F.col("day").alias("filed_on"), "asked", F.sum("loans").over(so_far).alias("loans"), F.sum("owed").over(so_far).alias("owed")
+    ).filter("asked").drop("asked")
 
-    joined = filed.filter(F.col("filed_on").isNotNull()).join(totals, ["person", "filed_on"], "left").join(own, "loan_id", "left")
+    joined = dated.join(totals, ["person", "filed_on"], "left").join(own, "loan_id", "left")
     return joined.select(
         F.col("loan_id").alias("solicitud_id"),
         "filed_on",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,31 @@ def test_tasks_get_a_bounded_part_of_the_changes(spark, monkeypatch):
     changes = debts.daily_debt_changes(decisions, slips(spark, (1, 5.0, "2021-01-02")))
     assert changes.select(F.spark_partition_id()).distinct().count() > 8
     assert changes.count() == 61
+
+
+def test_changes_after_the_last_application_are_left_out(spark):
+    """Ana applies on days 1 and 5, Eva on day 2 only; nobody has filed Leo's or the nameless application on a known day."""
+    day = lambda d: d and dt.date(2021, 1, d)
+    filed = [(1, day(1), "ana"), (2, day(5), "ana"), (3, day(2), "eva"), (4, None, "leo"), (5, day(9), None), (None, day(7), "ana")]
+    changes = [(loan, day(d), 1, Decimal(d)) for loan in (1, 2, 3, 4, 5) for d in (2, 5, 6, 8)]
+    got = debts.changes_until_last_filing(
+        spark.createDataFrame(filed, "loan_id bigint, filed_on date, person string"),
+        spark.createDataFrame(changes, "loan_id bigint, day date, loans bigint, owed decimal(26,6)"),
+    )
+    assert sorted((r.person, r.day.day) for r in got.collect()) == [("ana", d) for d in (2, 2, 5, 5, 6, 6)] + [("eva", 2)]
+
+
+def test_odd_applications_keep_their_debts(spark):
+    """Repeated and missing ids, an applicant who never filed on a valid date, and empty tables."""
+    rows = [(1, "2021-01-01", "Ana"), (1, "2021-01-09", "Zoe"), (None, "2021-02-01", "Ana"), (3, "2021-03-01", "ana"), (3, "2021-03-01", "ana")]
+    rows += [(4, "2021-02-30", "Leo"), (5, None, "Leo"), (6, "2021-03-01", None)]
+    applications = spark.createDataFrame(rows, "id bigint, fecha string, solicitante string")
+    decisions = spark.createDataFrame([("2021-01-05", "2021-01-05", None, 9.0, 9.0, k, True) for k in (1, 3, 4, 5, 6, None)], RAW_SCHEMAS["solicitudes_procesadas"])
+    payments_made = slips(spark, (1, 2.0, "2021-02-15"), (1, 7.0, "2021-03-02"), (3, None, "2021-01-06"))
+
+    def owed(*tables):
+        return sorted((r.solicitud_id or 0, r.open_loans, r.owed) for r in debts.debt_at_application(*tables).collect())
+
+    assert owed(applications, decisions, payments_made) == [(0, 2, 18.0), (1, 0, 0.0), (3, 1, 7.0), (6, None, None)]
+    assert owed(applications, decisions.limit(0), payments_made) == [(0, 0, 0.0), (1, 0, 0.0), (3, 0, 0.0), (6, None, None)]
+    assert owed(applications.limit(0), decisions, payments_made) == []
