stage_undeclared_sources: find column types while the stage tables are written

Symptom: stage_undeclared_sources read and parsed every source file twice, once to find the column types and once to write the typed table.
Evidence: for 0.11 GB of input it read 17.6 million rows and used 847 CPU seconds a GB; the pass over the payments that only looked for types was the longest stage of the job.
Fix: the table is written with the types that fit the first 1,000 rows, and all values are checked in the same pass. If a later value does not fit, the source is read and written a second time with the right types, so the types still rest on all values.
Effect: at 1 GB of input CPU 1411 -> 900 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.23 -> 6.16 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6319 -> 4032 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 67.89 -> 37.20 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1202 -> 916 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.17 -> 6.12 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.plans import curate, enrich
-from lendflow.sources.csv import NULL_WORDS, apply_types, column_types, read_csv
+from lendflow.sources.csv import NULL_WORDS, read_csv, write_typed
 from lendflow.sources.parquet import (
     new_workspace,
     publish,
@@ -112,9 +112,7 @@ def stage_undeclared_sources(spark: SparkSession, source_files: Mapping[str, str
             texts = read_csv(
                 spark, path, multiline=table in MULTILINE_SOURCES, encoding=CSV_ENCODINGS.get(table, "UTF-8"), null_tokens=NULL_WORDS
             )
-            types = column_types(texts)
-            apply_types(texts, types).write.mode("overwrite").parquet(stage_path(lake_root, table))
-            return [(table, *column) for column in types]
+            return [(table, *column) for column in write_typed(texts, stage_path(lake_root, table))]
 
         return run
 

@@ -15,9 +15,9 @@ row and no session setting is needed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,30 +133,36 @@ NULL_WORDS = (
 INFINITY_TEXT = r"^[+-]?Infinity\z"
 
 
-def column_types(df: DataFrame) -> list[tuple[str, str, int]]:
+def _type_checks(df: DataFrame) -> dict[str, Column]:
+    """The aggregates that tell the types of text columns, by name: whether all values fit a type, and the number of NULLs."""
+    checks = {}
+    for i, name in enumerate(df.columns):
+        value = F.col(f"`{name}`")
+        number = F.trim(value)
+        fits = {
+            "boolean": F.lower(value).isin("true", "false"),
+            "bigint": number.rlike(INTEGER_TEXT) & number.try_cast("bigint").isNotNull(),
+            "double": number.rlike(DECIMAL_TEXT) | number.rlike(INFINITY_TEXT),
+        }
+        checks |= {f"{i} {kind}": F.coalesce(F.bool_and(F.when(value.isNotNull(), fit)), F.lit(True)) for kind, fit in fits.items()}
+        checks[f"{i} nulls"] = F.count_if(value.isNull())
+    return {key: check.alias(key) for key, check in checks.items()}
+
+
+def column_types(df: DataFrame, found: Mapping[str, bool | int] | None = None) -> list[tuple[str, str, int]]:
     """Name, type and number of NULLs of each text column, from one pass over all its values.
 
     The type is the first that fits every value: boolean, bigint, double,
-    string. Numbers may have outer spaces; a column of NULLs is double.
+    string. Numbers may have outer spaces; a column of NULLs is double. No pass
+    is made when ``found`` holds the results of the checks.
     """
-    checks = []
-    for name in df.columns:
-        value = F.col(f"`{name}`")
-        number = F.trim(value)
-        checks += [
-            F.coalesce(F.bool_and(F.when(value.isNotNull(), fits)), F.lit(True))
-            for fits in (
-                F.lower(value).isin("true", "false"),
-                number.rlike(INTEGER_TEXT) & number.try_cast("bigint").isNotNull(),
-                number.rlike(DECIMAL_TEXT) | number.rlike(INFINITY_TEXT),
-            )
-        ] + [F.count_if(value.isNull())]
-    found = list(df.agg(*[c.alias(str(k)) for k, c in enumerate(checks)]).first())
+    if found is None:
+        found = df.agg(*_type_checks(df).values()).first().asDict()
     out = []
-    for k, name in enumerate(df.columns):
-        boolean, whole, decimal, nulls = found[4 * k : 4 * k + 4]
-        empty = boolean and whole
-        out.append((name, "double" if empty else "boolean" if boolean else "bigint" if whole else "double" if decimal else "string", nulls))
+    for i, name in enumerate(df.columns):
+        fitting = [kind for kind in ("boolean", "bigint", "double") if found[f"{i} {kind}"]]
+        empty = len(fitting) == 3
+        out.append((name, "double" if empty else fitting[0] if fitting else "string", found[f"{i} nulls"]))
     return out
 
 
@@ -167,6 +173,29 @@ def apply_types(df: DataFrame, types: Iterable[tuple[str, str, int]]) -> DataFra
     ])
 
 
+FIRST_ROWS = 1000
+
+
+def write_typed(df: DataFrame, path: str) -> list[tuple[str, str, int]]:
+    """Replace the Parquet table at ``path`` with the text columns of ``df``, typed as :func:`column_types` says; returns the types.
+
+    The table is written with the types that fit the first rows, and all values
+    are checked on the way, so that ``df`` is read once. Types that the first
+    rows rule out need no further check. Only when a later value does not fit
+    is ``df`` read and written again, with the types that fit them all.
+    """
+    checks = _type_checks(df)
+    first = df.sparkSession.createDataFrame(df.take(FIRST_ROWS), df.schema).agg(*checks.values()).first().asDict()
+    seen = Observation()
+    checked = df.observe(seen, *[check for key, check in checks.items() if first[key] is not False])
+    expected = column_types(df, first)
+    apply_types(checked, expected).write.mode("overwrite").parquet(path)
+    types = column_types(df, first | seen.get)
+    if [kind for _, kind, _ in types] != [kind for _, kind, _ in expected]:
+        apply_types(df, types).write.mode("overwrite").parquet(path)
+    return types
+
+
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", single_file: bool = False, rows_per_file: int = 0) -> str:
     """Write headed CSV that :func:`read_csv` reads back to the same rows.
 

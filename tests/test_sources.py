@@ -117,3 +117,38 @@ def test_undeclared_columns_are_typed_by_all_values(spark, scratch):
     assert [r.whole for r in typed] == [7, None, -5, None]
     assert [r.flag for r in typed] == [True, False, None, None]
     assert [r.number for r in typed] == [1.5, -2000.0, float("inf"), 4.0]
+
+
+LATE = [(str(k), "5", None, None, None, "x") for k in range(1500)] + [("-1", " 2.5", "TRUE", "word", None, "7"), (None, None, None, "7", None, None)]
+LATE_TYPES = [("a", "bigint", 1), ("b", "double", 1), ("c", "boolean", 1501), ("d", "string", 1500), ("e", "double", 1502), ("f", "string", 1)]
+
+
+def test_values_after_the_first_rows_still_decide_the_types(spark, scratch):
+    """Only the last two of 1,502 rows show that b has fractions, c truth values and d words."""
+    texts = spark.createDataFrame(LATE, "a string, b string, c string, d string, e string, f string").coalesce(1)
+    assert csv.write_typed(texts, f"{scratch}/late") == csv.column_types(texts) == LATE_TYPES
+    stored = spark.read.parquet(f"{scratch}/late")
+    assert [t for _, t in stored.dtypes] == [t for _, t, _ in LATE_TYPES]
+    assert tuple(stored.filter("a = -1").first()) == (-1, 2.5, True, "word", None, "7")
+    assert stored.count() == 1502 and stored.filter("d = '7'").count() == 1
+
+
+def test_a_source_without_rows_is_typed(spark, scratch):
+    with open(f"{scratch}/source.csv", "w", encoding="utf-8") as file:
+        file.write("a,b\n")
+    assert csv.write_typed(csv.read_csv(spark, f"{scratch}/source.csv"), f"{scratch}/empty") == [("a", "double", 0), ("b", "double", 0)]
+    assert spark.read.parquet(f"{scratch}/empty").dtypes == [("a", "double"), ("b", "double")]
+
+
+def test_typing_reads_a_source_once(spark, scratch):
+    """Beyond the first rows, each row is read once when they show the types already."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    texts = spark.range(20_000).selectExpr("CAST(id AS string) AS a").mapInArrow(counted, "a string")
+    assert csv.write_typed(texts, f"{scratch}/once") == [("a", "bigint", 0)]
+    assert 20_000 <= read.value < 40_000
